@@ -45,6 +45,10 @@ def repair_geometry_udf(geom: pd.Series) -> pd.DataFrame:
 
 
 EDGES_TYPE = T.StructType([
+    T.StructField("xmin", T.DoubleType()),
+    T.StructField("ymin", T.DoubleType()),
+    T.StructField("xmax", T.DoubleType()),
+    T.StructField("ymax", T.DoubleType()),
     T.StructField("ex1", T.ArrayType(T.DoubleType())),
     T.StructField("ey1", T.ArrayType(T.DoubleType())),
     T.StructField("ex2", T.ArrayType(T.DoubleType())),
@@ -57,10 +61,11 @@ def edges_udf(geom: pd.Series) -> pd.DataFrame:
     rows = []
     for g in geom:
         if g is None:
-            rows.append(([], [], [], []))
+            rows.append((None, None, None, None, [], [], [], []))
         else:
-            rows.append(G.edges(G.decode_wkb(g)))
-    return pd.DataFrame(rows, columns=["ex1", "ey1", "ex2", "ey2"])
+            shape = G.decode_wkb(g)
+            rows.append((*G.bounds(shape), *G.edges(shape)))
+    return pd.DataFrame(rows, columns=[f.name for f in EDGES_TYPE.fields])
 
 
 @F.pandas_udf(T.StringType())
@@ -71,6 +76,33 @@ def geojson_geometry_udf(geom: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+def _closest(sm: difflib.SequenceMatcher, t, options, cutoff: float):
+    best, best_score = None, -1.0
+    if t:
+        sm.set_seq2(t)
+        for o in options:
+            sm.set_seq1(o)
+            if sm.real_quick_ratio() < cutoff or sm.quick_ratio() < cutoff:
+                continue
+            r = sm.ratio()
+            if r >= cutoff and r >= best_score:
+                best, best_score = o, r
+    return best
+
+
+def make_grouped_fuzzy_udf(options_by_group: dict, cutoff: float):
+    """As :func:`make_fuzzy_udf`, with the options chosen by a second column."""
+    groups = {k: sorted(v) for k, v in options_by_group.items()}
+
+    @F.pandas_udf(T.StringType())
+    def fuzzy(names: pd.Series, group: pd.Series) -> pd.Series:
+        sm = difflib.SequenceMatcher(autojunk=False)
+        return pd.Series([_closest(sm, t, groups.get(g, []), cutoff)
+                          for t, g in zip(names, group)], dtype=object)
+
+    return fuzzy
+
+
 def make_fuzzy_udf(options: list[str], cutoff: float):
     """Closest option by Ratcliff-Obershelp ratio (option first, query second),
     at or above the cutoff, ties to the greatest option; None if none."""
@@ -78,20 +110,7 @@ def make_fuzzy_udf(options: list[str], cutoff: float):
 
     @F.pandas_udf(T.StringType())
     def fuzzy(names: pd.Series) -> pd.Series:
-        out = []
         sm = difflib.SequenceMatcher(autojunk=False)
-        for t in names:
-            best, best_score = None, -1.0
-            if t:
-                sm.set_seq2(t)
-                for o in opts:
-                    sm.set_seq1(o)
-                    if sm.real_quick_ratio() < cutoff or sm.quick_ratio() < cutoff:
-                        continue
-                    r = sm.ratio()
-                    if r >= cutoff and r >= best_score:
-                        best, best_score = o, r
-            out.append(best)
-        return pd.Series(out, dtype=object)
+        return pd.Series([_closest(sm, t, opts, cutoff) for t in names], dtype=object)
 
     return fuzzy

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cauce.operators import clean, merge, status
+from cauce.session import materialize
 from cauce.sources import tables
 
 # Reporting instant of the packaged jobs, Lima wall clock. Pass ``as_of`` to override.
@@ -116,3 +117,105 @@ def list_provinces(spark, folder, as_of=REPORT_AS_OF, scoped=False):
 
 def list_districts(spark, folder, as_of=REPORT_AS_OF, province=None):
     return status.list_districts(current_outages(spark, folder, as_of), province)
+
+
+# ---------------------------------------------------------------- lookup
+def _lookup_inputs(spark, folder, as_of):
+    from cauce.operators import lookup
+
+    outages = materialize(current_outages(spark, folder, as_of))
+    requests = tables.place_requests(spark, folder)
+    locations = materialize(lookup.request_locations(requests, outages))
+    return outages, requests, locations
+
+
+def in_coverage(spark, folder):
+    from cauce.operators import geo
+
+    return geo.in_coverage(tables.place_requests(spark, folder))
+
+
+def locate_points(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import geo
+
+    return geo.locate_points(tables.place_requests(spark, folder),
+                             current_outages(spark, folder, as_of))
+
+
+def modal_district(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import geo
+
+    return geo.modal_district(locate_points(spark, folder, as_of))
+
+
+def district_anchor(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import geo
+
+    return geo.district_anchor(current_outages(spark, folder, as_of))
+
+
+def resolve_names(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import places
+
+    return places.resolve_names(tables.place_requests(spark, folder),
+                                materialize(current_outages(spark, folder, as_of)))
+
+
+def locate_districts(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import places
+
+    return places.locate_districts(tables.place_requests(spark, folder),
+                                   materialize(current_outages(spark, folder, as_of)))
+
+
+def locate_requests(spark, folder, as_of=REPORT_AS_OF):
+    _, _, locations = _lookup_inputs(spark, folder, as_of)
+    return locations.select("request_id", "path", "outcome", "matches", "district")
+
+
+def status_counts(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import lookup
+
+    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
+    m = lookup.key_matches(requests, outages, locations)
+    return lookup.status_counts(locations, m, as_of).drop("outcome")
+
+
+def traffic_light(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import lookup
+
+    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
+    m = lookup.key_matches(requests, outages, locations)
+    return lookup.traffic_light(lookup.status_counts(locations, m, as_of))
+
+
+def current_details(spark, folder, as_of=REPORT_AS_OF, k=5):
+    from cauce.operators import lookup
+
+    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
+    m = lookup.key_matches(requests, outages, locations)
+    return lookup.current_details(locations, m, as_of, k)
+
+
+def planned_details(spark, folder, as_of=REPORT_AS_OF, k=5):
+    from cauce.operators import lookup
+
+    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
+    m = lookup.key_matches(requests, outages, locations)
+    return lookup.planned_details(locations, m, as_of, k)
+
+
+def tanker_mentions(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import lookup
+
+    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
+    m = lookup.key_matches(requests, outages, locations)
+    return lookup.tanker_mentions(locations, m, as_of)
+
+
+def map_layers(spark, folder, as_of=REPORT_AS_OF, k=50):
+    from cauce.operators import geo, lookup
+
+    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
+    m = lookup.key_matches(requests, outages, locations)
+    return lookup.map_layers(locations, m, geo.district_anchor(outages), as_of, k)

@@ -56,3 +56,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
     path = base.rstrip("/") + "/" + name
     return path
+
+
+def materialize(df):
+    """Reliable checkpoint into ``spark.checkpoint.dir`` so that several actions
+    over one intermediate table compute it once and survive executor loss."""
+    work_dir(df.sparkSession, "checkpoints")
+    return df.checkpoint(eager=True)
