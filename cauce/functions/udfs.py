@@ -114,3 +114,70 @@ def make_fuzzy_udf(options: list[str], cutoff: float):
         return pd.Series([_closest(sm, t, opts, cutoff) for t in names], dtype=object)
 
     return fuzzy
+
+
+EXTRACTION_TYPE = T.StructType([
+    T.StructField("valid", T.BooleanType()),
+    T.StructField("intent", T.StringType()),
+    T.StructField("district", T.StringType()),
+    T.StructField("address", T.StringType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("vulnerable", T.BooleanType()),
+])
+
+# Intents a structured reading may carry.
+INTENTS = {"corte_actual", "corte_programado", "cisternas", "ubicacion", "saludo", "otro"}
+
+
+def _number(v):
+    if v is None:
+        return True, None
+    if isinstance(v, bool):
+        return False, None
+    if isinstance(v, (int, float)):
+        return True, float(v)
+    if isinstance(v, str):
+        try:
+            return True, float(v)
+        except ValueError:
+            return False, None
+    return False, None
+
+
+def check_extraction(payload):
+    """Validate a model's JSON reading of a message against the request schema."""
+    bad = (False, None, None, None, None, None, None)
+    if payload is None:
+        return bad
+    try:
+        obj = json.loads(payload.strip())
+    except ValueError:
+        return bad
+    if not isinstance(obj, dict):
+        return bad
+    intent = obj.get("tipo_consulta")
+    if not isinstance(intent, str) or intent not in INTENTS:
+        return bad
+    text = {}
+    for key in ("distrito", "direccion"):
+        v = obj.get(key)
+        if v is not None and not isinstance(v, str):
+            return bad
+        text[key] = v
+    nums = {}
+    for key in ("lat", "lon"):
+        ok, v = _number(obj.get(key))
+        if not ok:
+            return bad
+        nums[key] = v
+    vul = obj.get("caso_vulnerable", False)
+    if not isinstance(vul, bool):
+        return bad
+    return True, intent, text["distrito"], text["direccion"], nums["lat"], nums["lon"], vul
+
+
+@F.pandas_udf(EXTRACTION_TYPE)
+def extraction_udf(payload: pd.Series) -> pd.DataFrame:
+    rows = [check_extraction(p) for p in payload]
+    return pd.DataFrame(rows, columns=[f.name for f in EXTRACTION_TYPE.fields])

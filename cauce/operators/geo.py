@@ -214,3 +214,20 @@ def district_anchor(outages: DataFrame, cell: float = config.GRID_CELL) -> DataF
         ok.alias("inside_centroid"),
         "area",
     )
+
+
+def locate_coordinates(coords: DataFrame, outages: DataFrame, key: str = "message_id") -> DataFrame:
+    """Coordinates typed in messages located against outage polygons: coverage,
+    match count and modal district (null counts outside coverage)."""
+    flagged = coords.withColumn("in_coverage", coverage_flag(F.col("lat"), F.col("lon")))
+    pts = flagged.filter(F.col("in_coverage")).select(
+        key, F.col("lon").alias("x"), F.col("lat").alias("y"))
+    polys = polygon_edges(outages).select("objectid", "district_key", "xmin", "ymin",
+                                          "xmax", "ymax", "edges")
+    stats = modal_district(contains_join(pts, polys), key)
+    j = flagged.join(stats, key, "left")
+    return j.select(
+        key, "lat", "lon", "in_coverage",
+        F.when(F.col("in_coverage"), F.coalesce(F.col("hits"), F.lit(0))).cast("bigint")
+        .alias("matches"),
+        F.when(F.col("in_coverage"), F.col("district")).alias("district"))

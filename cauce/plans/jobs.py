@@ -219,3 +219,145 @@ def map_layers(spark, folder, as_of=REPORT_AS_OF, k=50):
     outages, requests, locations = _lookup_inputs(spark, folder, as_of)
     m = lookup.key_matches(requests, outages, locations)
     return lookup.map_layers(locations, m, geo.district_anchor(outages), as_of, k)
+
+
+# ---------------------------------------------------------------- messages
+def _district_keys(spark, folder, as_of):
+    from cauce.operators import places
+
+    return places.gazetteer(current_outages(spark, folder, as_of))
+
+
+def extract_coordinates(spark, folder):
+    from cauce.operators import text
+
+    return text.extract_coordinates(tables.chat_messages(spark, folder))
+
+
+def extract_address(spark, folder):
+    from cauce.operators import text
+
+    return text.extract_address(tables.chat_messages(spark, folder))
+
+
+def flag_vulnerable(spark, folder):
+    from cauce.operators import text
+
+    return text.flag_vulnerable(tables.chat_messages(spark, folder))
+
+
+def route_overview(spark, folder):
+    from cauce.operators import text
+
+    return text.route_overview(tables.chat_messages(spark, folder))
+
+
+def message_text(spark, folder):
+    from cauce.operators import text
+
+    return text.message_text(tables.chat_messages(spark, folder))
+
+
+def find_place_mentions(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import text
+
+    return text.find_place_mentions(tables.chat_messages(spark, folder),
+                                    _district_keys(spark, folder, as_of))
+
+
+def classify_intent(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import text
+
+    return text.classify_intent(tables.chat_messages(spark, folder),
+                                _district_keys(spark, folder, as_of))
+
+
+def parse_requests(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import text
+
+    return text.parse_requests(tables.chat_messages(spark, folder),
+                               _district_keys(spark, folder, as_of))
+
+
+def merge_extractions(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import text
+
+    parsed = parse_requests(spark, folder, as_of)
+    return text.merge_extractions(parsed, tables.model_extractions(spark, folder))
+
+
+def locate_message_coordinates(spark, folder, as_of=REPORT_AS_OF):
+    from pyspark.sql import functions as F
+
+    from cauce.operators import geo, text
+
+    coords = text.extract_coordinates(tables.chat_messages(spark, folder)).filter(
+        F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return geo.locate_coordinates(coords, current_outages(spark, folder, as_of))
+
+
+# ---------------------------------------------------------------- reply audit
+def _turns(spark, folder):
+    from cauce.operators import audit
+
+    return audit.turns(tables.chat_messages(spark, folder))
+
+
+def pair_tool_calls(spark, folder):
+    from cauce.operators import audit
+
+    return audit.pair_tool_calls(tables.chat_messages(spark, folder))
+
+
+def attach_evidence(spark, folder):
+    from cauce.operators import audit
+
+    return audit.attach_evidence(tables.chat_messages(spark, folder))
+
+
+def flag_empty(spark, folder):
+    from cauce.operators import audit
+
+    return audit.flag_empty(_turns(spark, folder))
+
+
+def flag_unsupported(spark, folder):
+    from cauce.operators import audit
+
+    return audit.flag_unsupported(_turns(spark, folder))
+
+
+def unverified_phones(spark, folder):
+    from cauce.operators import audit
+
+    return audit.unverified_phones(_turns(spark, folder))
+
+
+def unverified_dates(spark, folder):
+    from cauce.operators import audit
+
+    return audit.unverified_dates(_turns(spark, folder))
+
+
+def add_priority_notice(spark, folder):
+    from cauce.operators import audit
+
+    return audit.add_priority_notice(_turns(spark, folder))
+
+
+def add_closing(spark, folder):
+    from cauce.operators import audit
+
+    return audit.add_closing(_turns(spark, folder))
+
+
+def review_replies(spark, folder):
+    from cauce.operators import audit
+
+    return audit.review_replies(_turns(spark, folder))
+
+
+def review_report(spark, folder):
+    from cauce.operators import audit
+
+    return audit.review_report(audit.review_replies(_turns(spark, folder)))
