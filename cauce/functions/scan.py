@@ -19,17 +19,17 @@ def carry_last(df: DataFrame, keys: list[str], order: str, value: str, out: str,
                inclusive: bool = True, chunk: int = CHUNK) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at or before (``inclusive``) or
     strictly before each row, within ``keys``, by ``order`` (unique per group)."""
-    d = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)))
+    d = df.withColumn("_sc_chunk", F.floor(F.col(order) / F.lit(chunk)))
     end = Window.currentRow if inclusive else -1
-    w = (Window.partitionBy(*keys, "_chunk").orderBy(order)
+    w = (Window.partitionBy(*keys, "_sc_chunk").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, end))
-    d = d.withColumn("_local", F.last(value, ignorenulls=True).over(w))
-    summary = (d.filter(F.col(value).isNotNull()).groupBy(*keys, "_chunk")
-               .agg(F.max_by(F.col(value), F.col(order)).alias("_last")))
-    chunks = d.select(*keys, "_chunk").distinct().join(summary, [*keys, "_chunk"], "left")
-    wc = (Window.partitionBy(*keys).orderBy("_chunk")
+    d = d.withColumn("_sc_local", F.last(value, ignorenulls=True).over(w))
+    summary = (d.filter(F.col(value).isNotNull()).groupBy(*keys, "_sc_chunk")
+               .agg(F.max_by(F.col(value), F.col(order)).alias("_sc_last")))
+    chunks = d.select(*keys, "_sc_chunk").distinct().join(summary, [*keys, "_sc_chunk"], "left")
+    wc = (Window.partitionBy(*keys).orderBy("_sc_chunk")
           .rowsBetween(Window.unboundedPreceding, -1))
-    chunks = chunks.withColumn("_prev", F.last("_last", ignorenulls=True).over(wc))
-    d = d.join(chunks.select(*keys, "_chunk", "_prev"), [*keys, "_chunk"], "left")
-    return d.withColumn(out, F.coalesce(F.col("_local"), F.col("_prev"))).drop(
-        "_chunk", "_local", "_prev")
+    chunks = chunks.withColumn("_sc_prev", F.last("_sc_last", ignorenulls=True).over(wc))
+    d = d.join(chunks.select(*keys, "_sc_chunk", "_sc_prev"), [*keys, "_sc_chunk"], "left")
+    return d.withColumn(out, F.coalesce(F.col("_sc_local"), F.col("_sc_prev"))).drop(
+        "_sc_chunk", "_sc_local", "_sc_prev")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cauce import config
 from cauce.functions.text import place_key
 from cauce.functions.udfs import make_fuzzy_udf, make_grouped_fuzzy_udf
-from cauce.session import ship_package
+from cauce.session import materialize, ship_package
 
 
 def gazetteer(outages: DataFrame, column: str = "district_key",
@@ -60,7 +60,9 @@ def resolve(names: DataFrame, text_col: str, options: list[str],
     t = place_key(F.col(text_col))
     opts = F.lit(options) if options else F.array().cast("array<string>")
     resolved, method = _strict_tiers(F.col("_t"), opts)
-    staged = names.withColumn("_t", t).withColumn("_r", resolved).withColumn("_m", method)
+    # The folded key is checkpointed so the per-option lambdas read it, not refold it.
+    staged = materialize(names.withColumn("_t", t))
+    staged = staged.withColumn("_r", resolved).withColumn("_m", method)
     fuzzy = make_fuzzy_udf(options, cutoff)
     strict = staged.filter(F.col("_m").isNotNull())
     rest = staged.filter(F.col("_m").isNull()).withColumn("_r", fuzzy(F.col("_t")))
@@ -100,7 +102,7 @@ def resolve_places(requests: DataFrame, outages: DataFrame,
             if by_province else F.create_map().cast("map<string,array<string>>"))
     opts = F.coalesce(F.try_element_at(pmap, F.col("province_used")), F.lit(all_districts))
     t = place_key(F.col("district_text"))
-    staged = with_prov.withColumn("_t", t).withColumn("_o", opts)
+    staged = materialize(with_prov.withColumn("_t", t)).withColumn("_o", opts)
     resolved, method = _strict_tiers(F.col("_t"), F.col("_o"))
     staged = staged.withColumn("_r", resolved).withColumn("_m", method)
     fuzzy_all = make_fuzzy_udf(all_districts, cutoff)

@@ -84,13 +84,21 @@ def mention_names(district_keys: list[str]) -> list[str]:
     return sorted(names, key=len, reverse=True)
 
 
+def mention_pattern(names: list[str]) -> str:
+    """Zero-width lookahead that, at every position, captures the longest name
+    starting there (alternatives are tried longest first)."""
+    return "(?=(" + "|".join("\\Q" + n + "\\E" for n in names) + "))"
+
+
 def place_mention(text: Column, names: list[str]) -> Column:
-    """Longest known district name inside the folded text, upper-cased."""
+    """Longest known district name inside the folded text (ties to the first by
+    code point), upper-cased. One regex pass per row."""
     if not names:
         return F.lit(None).cast("string")
-    folded = fold_lower(text)
-    found = F.filter(F.lit(names), lambda n: F.instr(folded, n) > 0)
-    return F.upper(F.get(found, 0))
+    found = F.regexp_extract_all(fold_lower(text), F.lit(mention_pattern(names)), 1)
+    best = F.array_min(F.transform(found, lambda n: F.struct(
+        (-F.length(n)).alias("neg_len"), n.alias("name"))))
+    return F.upper(best["name"])
 
 
 def intent(text: Column, lat: Column, district: Column, addr: Column) -> Column:

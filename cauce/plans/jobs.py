@@ -361,3 +361,30 @@ def review_report(spark, folder):
     from cauce.operators import audit
 
     return audit.review_report(audit.review_replies(_turns(spark, folder)))
+
+
+# ---------------------------------------------------------------- sessions
+def location_changes(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import sessions
+
+    return sessions.location_changes(tables.place_requests(spark, folder),
+                                     traffic_light(spark, folder, as_of))
+
+
+def carry_location(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import sessions
+
+    requests = tables.place_requests(spark, folder)
+    changes = sessions.location_changes(requests)
+    return sessions.carry_location(requests, tables.chat_messages(spark, folder),
+                                   _district_keys(spark, folder, as_of), changes)
+
+
+def turn_location_status(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import sessions
+
+    messages = tables.chat_messages(spark, folder)
+    carried = carry_location(spark, folder, as_of)
+    versions = materialize(sessions.record_versions(tables.outage_raw(spark, folder),
+                                                    tables.extract_runs(spark, folder)))
+    return sessions.turn_location_status(carried, messages, versions)
