@@ -388,3 +388,99 @@ def turn_location_status(spark, folder, as_of=REPORT_AS_OF):
     versions = materialize(sessions.record_versions(tables.outage_raw(spark, folder),
                                                     tables.extract_runs(spark, folder)))
     return sessions.turn_location_status(carried, messages, versions)
+
+
+# ---------------------------------------------------------------- profile and publishing
+def timezone_canary(spark, folder):
+    from cauce.operators import profile
+
+    return profile.timezone_canary(prepare_outages(spark, folder),
+                                   tables.extract_runs(spark, folder))
+
+
+def ingest_profile(spark, folder):
+    from cauce.operators import profile
+
+    return profile.ingest_profile(prepare_outages(spark, folder),
+                                  tables.extract_runs(spark, folder))
+
+
+def write_clean(spark, folder, path=None):
+    """Prepare, write table and profile to ``path`` (a job folder by default) and
+    return the table as read back."""
+    from cauce.operators import profile
+    from cauce.session import work_dir
+    from cauce.sources import store
+
+    path = path or work_dir(spark, "clean")
+    prepared = prepare_outages(spark, folder)
+    prof = profile.ingest_profile(prepared, tables.extract_runs(spark, folder))
+    store.write_clean(prepared, prof, path)
+    return store.read_clean(spark, path)
+
+
+def run_snapshots(spark, folder):
+    """Rows of every 'ok' run's snapshot: windowed, cleaned, tagged with the run."""
+    from pyspark.sql import functions as F
+
+    runs = tables.extract_runs(spark, folder)
+    ok = runs.filter(F.col("status") == "ok").select("run_id")
+    rows = merge.rolling_extract(tables.outage_raw(spark, folder), runs).join(ok, "run_id")
+    return rows.select(F.col("run_id").alias("snapshot_run_id"), *clean.CLEAN_COLUMNS)
+
+
+def refresh_publish_snapshot(spark, folder, root=None):
+    """The refresh job: publish every 'ok' run's snapshot (newest 30 kept) with its
+    profile, and return the rows of all snapshots before retention."""
+    from pyspark.sql import functions as F
+
+    from cauce.operators import profile
+    from cauce.session import work_dir
+    from cauce.sources import store
+
+    root = root or work_dir(spark, "store")
+    runs = tables.extract_runs(spark, folder)
+    snaps = materialize(run_snapshots(spark, folder))
+    prof = profile.ingest_profile(snaps.drop("snapshot_run_id"),
+                                  runs.filter(F.col("status") == "ok"))
+    store.write_snapshots(snaps, prof, runs, root)
+    return snaps
+
+
+def publish_snapshot(spark, folder, root=None, keep=30):
+    """Publish each 'ok' run's prepared rows as a dated version in fetch order and
+    report the retained versions."""
+    from pyspark.sql import functions as F
+
+    from cauce.session import work_dir
+    from cauce.sources import store
+
+    root = root or work_dir(spark, "published")
+    runs = tables.extract_runs(spark, folder)
+    ok = runs.filter(F.col("status") == "ok")
+    # Versions older than the newest ``keep`` would be published and then expire,
+    # so only the newest ``keep`` are written, oldest first.
+    newest = (ok.orderBy(F.col("fetched_at").desc(), F.col("run_id").desc()).limit(keep)
+              .select("run_id", F.date_format("fetched_at", "yyMMdd_HHmm").alias("stamp"))
+              .collect())
+    prepared = materialize(prepare_outages(spark, folder))
+    retained = []
+    for run_id, stamp in reversed(newest):
+        retained = store.publish_snapshot(prepared.filter(F.col("run_id") == run_id), None,
+                                          root, stamp, run_id, keep)
+    counts = prepared.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+    manifest = store.read_manifest(spark, root)
+    latest = retained[0] if retained else None
+    listed = spark.createDataFrame(
+        [(v["stamp"], v["run_id"], k == latest) for k, v in manifest.items()],
+        "stamp string, run_id bigint, is_latest boolean")
+    return listed.join(counts, "run_id", "left").select(
+        "stamp", "run_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        "is_latest")
+
+
+def overview_per_snapshot(spark, folder):
+    from cauce.operators import history
+
+    return history.overview_per_run(tables.outage_raw(spark, folder),
+                                    tables.extract_runs(spark, folder))
