@@ -435,11 +435,18 @@ def is_valid(shape: Shape) -> bool:
                             + (far[1] - shared[1]) * (other[1] - shared[1])) > 0:
                         return False
                 continue
-            if _intersection(a, b, c, d) is not None:
-                return False
-            if _cross(a, b, c) == 0 and _cross(a, b, d) == 0 and (
-                    _on_segment(c, a, b) or _on_segment(d, a, b) or _on_segment(a, c, d)):
+            hit = _intersection(a, b, c, d)
+            if hit is not None:
+                # different rings may touch at a shared vertex, never cross
+                if (pi, ri) != (pj, rj) and hit in (a, b) and hit in (c, d):
+                    continue
                 return False
+            if _cross(a, b, c) == 0 and _cross(a, b, d) == 0:
+                axis = 0 if abs(b[0] - a[0]) >= abs(b[1] - a[1]) else 1
+                lo = max(min(a[axis], b[axis]), min(c[axis], d[axis]))
+                hi = min(max(a[axis], b[axis]), max(c[axis], d[axis]))
+                if hi > lo or (hi == lo and (pi, ri) == (pj, rj)):
+                    return False
     for part in shape:
         shell = [(float(x), float(y)) for x, y in part[0]]
         for hole in part[1:]:
