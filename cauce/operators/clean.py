@@ -49,7 +49,9 @@ CLEAN_COLUMNS = [
     "department_key", "geometry",
 ]
 
-_HOURS = F.expr(f"INTERVAL {config.LOCAL_UTC_OFFSET_HOURS} HOURS")
+def _hours() -> Column:
+    """The Lima offset from UTC as an interval."""
+    return F.expr(f"INTERVAL {config.LOCAL_UTC_OFFSET_HOURS} HOURS")
 
 
 def missing_columns(columns: list[str]) -> list[str]:
@@ -93,7 +95,7 @@ def run_flags(runs: DataFrame) -> DataFrame:
 
 def to_local(ts: Column, run_utc: Column) -> Column:
     """Lima wall clock: minus the offset unless the run says times are already local."""
-    shifted = ts - _HOURS
+    shifted = ts - _hours()
     return F.when(run_utc == F.lit(False), ts).otherwise(shifted)
 
 

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from cauce import config
 from cauce.operators.clean import clean_columns, conform_schema, to_local
 
-_HOURS = F.expr(f"INTERVAL {config.LOCAL_UTC_OFFSET_HOURS} HOURS")
+def _hours() -> Column:
+    """The Lima offset from UTC as an interval."""
+    return F.expr(f"INTERVAL {config.LOCAL_UTC_OFFSET_HOURS} HOURS")
 
 
 def as_timestamp(as_of) -> Column:
@@ -33,7 +35,7 @@ def eligible_runs(runs: DataFrame, as_of=None) -> DataFrame:
     """Runs that prepared successfully and were fetched by ``as_of`` (Lima time)."""
     ok = runs.filter(F.col("status") == "ok")
     if as_of is not None:
-        ok = ok.filter(F.col("fetched_at") <= as_timestamp(as_of) + _HOURS)
+        ok = ok.filter(F.col("fetched_at") <= as_timestamp(as_of) + _hours())
     return ok.select("run_id", "fetched_at", F.col("times_in_utc").alias("run_utc"))
 
 
@@ -63,8 +65,8 @@ def rolling_extract(raw: DataFrame, runs: DataFrame) -> DataFrame:
     r = runs.select("run_id", "fetched_at", "window_days",
                     F.col("times_in_utc").alias("run_utc"))
     joined = conf.join(r, "run_id")
-    start_utc = to_local(F.col("start_raw"), F.col("run_utc")) + _HOURS
-    end_utc = to_local(F.col("end_raw"), F.col("run_utc")) + _HOURS
+    start_utc = to_local(F.col("start_raw"), F.col("run_utc")) + _hours()
+    end_utc = to_local(F.col("end_raw"), F.col("run_utc")) + _hours()
     window_start = F.col("fetched_at") - F.make_dt_interval(F.col("window_days"))
     kept = joined.filter(
         F.coalesce(end_utc >= F.col("fetched_at"), F.lit(False))
