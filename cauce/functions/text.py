@@ -97,3 +97,19 @@ def digits_only(c: Column) -> Column:
 def word_count(c: Column) -> Column:
     """Number of whitespace-separated words, as Python's str.split() counts them."""
     return F.regexp_count(c, F.lit(f"(?U)[^\\s{_EXTRA_SPACE}]+"))
+
+
+# DuckDB spellings of the same string rules, for reference SQL over the raw tables.
+_SQL_SPACE = "||".join(f"chr({c})" for c in [
+    9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233,
+    8239, 8287, 12288])
+
+
+def sql_strip(expr: str) -> str:
+    """DuckDB: remove leading and trailing Unicode whitespace."""
+    return f"trim({expr}, {_SQL_SPACE})"
+
+
+def sql_key(expr: str) -> str:
+    """DuckDB: folded, trimmed, upper-cased place key; null gives ''."""
+    return f"upper({sql_strip(f'strip_accents(coalesce({expr}, {chr(39)}{chr(39)}))')})"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cauce import config
-from cauce.functions.text import place_key, strip_ws
+from cauce.functions.text import place_key, sql_key, sql_strip, strip_ws
 from cauce.functions.udfs import repair_geometry_udf
 from cauce.session import ship_package
 
@@ -226,3 +226,79 @@ def prepare_outages(raw: DataFrame, runs: DataFrame) -> DataFrame:
     conf = conform_schema(raw).join(run_flags(runs), "run_id", "left")
     return clean_columns(conf)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_TEXT_SQL = ", ".join(f"{sql_strip(src)} AS {dst}" for src, dst in RENAMES.items())
+_LOCAL_SQL = ("CASE WHEN t.times_in_utc = false THEN {c} "
+              "ELSE {c} - INTERVAL 5 HOUR END")
+_PROVINCE_KEY_SQL = ("CASE WHEN {k} IN ('LIM', 'VILLA EL SALVADOR') THEN 'LIMA' ELSE {k} END"
+                     .format(k=sql_key("provincia")))
+
+# Raw rows renamed, untouched.
+CONFORM_SCHEMA_SQL = (
+    "SELECT objectid, run_id, "
+    + ", ".join(f"{src} AS {dst}" for src, dst in RENAMES.items())
+    + ", fecha_de_inicio AS start_raw, "
+    "coalesce(fecha_estimada_de_restablecimie, fecha_estimada_restablecimiento) AS end_raw, "
+    "departamento AS department FROM outage_raw"
+)
+
+# Start and end in Lima wall clock by each run's time-zone flag.
+LOCALIZE_TIMESTAMPS_SQL = (
+    "SELECT r.objectid, r.run_id, t.times_in_utc AS run_utc, "
+    + _LOCAL_SQL.format(c="r.fecha_de_inicio") + " AS start_at, "
+    + _LOCAL_SQL.format(c="coalesce(r.fecha_estimada_de_restablecimie, "
+                          "r.fecha_estimada_restablecimiento)")
+    + " AS end_at FROM outage_raw r LEFT JOIN extract_runs t ON r.run_id = t.run_id"
+)
+
+# The twelve text columns and the department without edge whitespace.
+CLEAN_TEXT_SQL = (f"SELECT objectid, run_id, {_TEXT_SQL}, {sql_strip('departamento')} "
+                  "AS department FROM outage_raw")
+
+# Search keys for province, district and department.
+PLACE_KEYS_SQL = (f"SELECT objectid, run_id, {_PROVINCE_KEY_SQL} AS province_key, "
+                  f"{sql_key('distrito')} AS district_key, "
+                  f"{sql_key('departamento')} AS department_key FROM outage_raw")
+
+# Affected connections as a plain decimal number.
+COERCE_CONNECTIONS_SQL = (
+    "SELECT objectid, run_id, CASE WHEN regexp_full_match("
+    + sql_strip("n_de_conexiones_afectadas")
+    + ", '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST("
+    + sql_strip("n_de_conexiones_afectadas") + " AS DOUBLE) END AS connections FROM outage_raw"
+)
+
+# Zone label from locality, sector and district.
+ZONE_LABEL_SQL = (
+    "SELECT objectid, run_id, CASE "
+    "WHEN loc <> '' AND NOT regexp_full_match(loc, '[0-9]+') AND {kl} <> {kd} THEN loc "
+    "WHEN sec <> '' AND NOT regexp_full_match(sec, '[0-9]+') AND {ks} <> {kd} THEN sec "
+    "WHEN (regexp_full_match(loc, '[0-9]+') OR regexp_full_match(sec, '[0-9]+')) "
+    "AND dist <> '' THEN 'sector ' || CASE WHEN regexp_full_match(loc, '[0-9]+') THEN loc "
+    "ELSE sec END || ' de ' || dist "
+    "WHEN dist <> '' THEN dist ELSE 'tu zona' END AS zone FROM (SELECT objectid, run_id, "
+    "{sl} AS loc, {ss} AS sec, {sd} AS dist FROM outage_raw)"
+).format(kl=sql_key("loc"), ks=sql_key("sec"), kd=sql_key("dist"),
+         sl=sql_strip("coalesce(localidad, '')"), ss=sql_strip("coalesce(sector, '')"),
+         sd=sql_strip("coalesce(distrito, '')"))
+
+
+def current_outages_sql(as_of: str) -> str:
+    """DuckDB: the current table at ``as_of`` (Lima), without geometry repair, as
+    a sub-query with the clean column names used by status rules."""
+    return (
+        "(SELECT r.objectid, r.run_id, "
+        + ", ".join(f"{sql_strip('r.' + src)} AS {dst}" for src, dst in RENAMES.items())
+        + ", " + _LOCAL_SQL.format(c="r.fecha_de_inicio") + " AS start_at, "
+        + _LOCAL_SQL.format(c="coalesce(r.fecha_estimada_de_restablecimie, "
+                              "r.fecha_estimada_restablecimiento)") + " AS end_at, "
+        + _PROVINCE_KEY_SQL.replace("provincia", "r.provincia") + " AS province_key, "
+        + sql_key("r.distrito") + " AS district_key, "
+        + sql_key("r.departamento") + " AS department_key "
+        "FROM outage_raw r JOIN extract_runs t ON r.run_id = t.run_id "
+        "WHERE t.status = 'ok' AND t.fetched_at <= TIMESTAMP '" + as_of + "' + INTERVAL 5 HOUR "
+        "QUALIFY row_number() OVER (PARTITION BY r.objectid "
+        "ORDER BY t.fetched_at DESC, r.run_id DESC) = 1)"
+    )

@@ -28,6 +28,12 @@ def coverage_flag(lat: Column, lon: Column, lat_box=config.COVERAGE_LAT,
     return lat.between(lat_box[0], lat_box[1]) & lon.between(lon_box[0], lon_box[1])
 
 
+# Coordinate requests flagged by the service box.
+IN_COVERAGE_SQL = (
+    "SELECT request_id, lat, lon, lat BETWEEN -13.6 AND -10.2 AND lon BETWEEN -77.9 AND -76.0 "
+    "AS in_coverage FROM place_requests WHERE channel IN ('gps', 'click')")
+
+
 def in_coverage(requests: DataFrame) -> DataFrame:
     pts = requests.filter(F.col("channel").isin("gps", "click"))
     return pts.select("request_id", "lat", "lon",

@@ -203,3 +203,68 @@ def list_districts(df: DataFrame, province: str | None = None) -> DataFrame:
 
 def fold_key(text: str) -> Column:
     return place_key(F.lit(text))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+def _scoped_sql(as_of: str) -> str:
+    from cauce.operators.clean import current_outages_sql
+
+    cur = current_outages_sql(as_of)
+    return (f"(SELECT c.* FROM {cur} c WHERE NOT (SELECT coalesce(bool_or(department_key <> ''), "
+            f"false) FROM {cur}) OR c.department_key IN ('LIMA', 'CALLAO'))")
+
+
+def _flags_sql(as_of: str) -> dict[str, str]:
+    t = f"TIMESTAMP '{as_of}'"
+    active = (f"state = 'SERVICIO INTERRUMPIDO' AND start_at <= {t} AND {t} <= end_at")
+    return {
+        "unplanned_active": f"{active} AND kind = 'IMPREVISTA'",
+        "planned_in_progress": f"{active} AND kind = 'PROGRAMADA'",
+        "upcoming_in_month": (f"kind = 'PROGRAMADA' AND start_at >= {t} AND start_at < "
+                              f"CAST(last_day({t}) AS TIMESTAMP) + INTERVAL 1 DAY"),
+    }
+
+
+def status_overview_sql(as_of: str) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT '{b}' AS bucket, district_key FROM {_scoped_sql(as_of)} WHERE {cond}"
+        for b, cond in _flags_sql(as_of).items())
+    return (
+        "SELECT bucket, district_key, rows, sum(rows) OVER (PARTITION BY bucket) AS bucket_total, "
+        "count(*) OVER (PARTITION BY bucket) AS bucket_districts, CAST(row_number() OVER "
+        "(PARTITION BY bucket ORDER BY rows DESC, district_key) AS INTEGER) AS rank FROM "
+        f"(SELECT bucket, district_key, count(*) AS rows FROM ({parts}) GROUP BY ALL)")
+
+
+def next_planned_sql(as_of: str, k: int = 3) -> str:
+    from cauce.operators.clean import current_outages_sql
+
+    cond = _flags_sql(as_of)["upcoming_in_month"]
+    return (
+        "SELECT CAST(row_number() OVER (ORDER BY start_at, objectid) AS INTEGER) AS rank, "
+        "objectid, district, start_at FROM (SELECT s.objectid, s.district, s.start_at FROM "
+        f"{_scoped_sql(as_of)} s WHERE {cond} ORDER BY start_at, objectid LIMIT {k})")
+
+
+def list_provinces_sql(as_of: str) -> str:
+    from cauce.operators.clean import current_outages_sql
+
+    return ("SELECT CAST(row_number() OVER (ORDER BY province_key) AS INTEGER) AS pos, "
+            f"province_key FROM (SELECT DISTINCT province_key FROM {current_outages_sql(as_of)} "
+            "WHERE province_key <> '')")
+
+
+def list_districts_sql(as_of: str) -> str:
+    from cauce.operators.clean import current_outages_sql
+
+    return ("SELECT CAST(row_number() OVER (ORDER BY district_key) AS INTEGER) AS pos, "
+            f"district_key FROM (SELECT DISTINCT district_key FROM {current_outages_sql(as_of)} "
+            "WHERE district_key <> '')")
+
+
+_REPORT_AS_OF = "2026-07-15 12:00:00"
+# The packaged reports at their reporting instant.
+STATUS_OVERVIEW_SQL = status_overview_sql(_REPORT_AS_OF)
+NEXT_PLANNED_SQL = next_planned_sql(_REPORT_AS_OF)
+LIST_PROVINCES_SQL = list_provinces_sql(_REPORT_AS_OF)
+LIST_DISTRICTS_SQL = list_districts_sql(_REPORT_AS_OF)

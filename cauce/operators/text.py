@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cauce.functions.text import fold_lower, nullif_empty, strip_ws, word_count
+from cauce.functions.text import fold_lower, nullif_empty, sql_strip, strip_ws, word_count
 from cauce.functions.udfs import extraction_udf
 from cauce.session import ship_package
 
@@ -191,10 +191,58 @@ def plain_text(content: Column) -> Column:
 
     parts = F.transform(F.filter(blocks, is_object),
                         lambda b: F.coalesce(F.get_json_object(b, "$.text"), F.lit("")))
-    joined = F.when(blocks.isNotNull(), F.array_join(parts, "")).otherwise(content)
+    is_list = blocks.isNotNull() & F.ltrim(content).startswith("[")
+    joined = F.when(is_list, F.array_join(parts, "")).otherwise(content)
     return F.coalesce(strip_ws(joined), F.lit(""))
 
 
 def message_text(messages: DataFrame) -> DataFrame:
     return (messages.dropDuplicates(["message_id"])
             .select("message_id", plain_text(F.col("content")).alias("text")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_USERS_SQL = ("(SELECT DISTINCT message_id, coalesce(content, '') AS text FROM chat_messages "
+              "WHERE role = 'user')")
+
+
+def plain_text_sql(expr: str) -> str:
+    """DuckDB: text of a message stored as a string or a JSON list of blocks."""
+    blocks = (f"array_to_string(list_transform(list_filter(json_extract({expr}, '$[*]'), "
+              "lambda b: json_type(b) = 'OBJECT'), lambda b: coalesce(json_extract_string(b, '$.text'), "
+              "'')), '')")
+    inner = (f"CASE WHEN json_valid({expr}) AND json_type({expr}) = 'ARRAY' THEN {blocks} "
+             f"ELSE {expr} END")
+    return f"coalesce({sql_strip(inner)}, '')"
+
+
+# City-wide questions.
+ROUTE_OVERVIEW_SQL = (
+    "SELECT message_id, regexp_matches(text, '(?i)toda\\s+lima|toda\\s+la\\s+ciudad|"
+    "en\\s+qu[eé]\\s+distritos?|\\bpanorama\\b') AS overview FROM " + _USERS_SQL)
+
+# Plain text of every message.
+MESSAGE_TEXT_SQL = ("SELECT DISTINCT message_id, " + plain_text_sql("content")
+                    + " AS text FROM chat_messages")
+
+# First street, block or landmark cue with what follows it.
+EXTRACT_ADDRESS_SQL = (
+    "SELECT message_id, nullif(" + sql_strip(
+        "regexp_extract(text, '(?i)((?:av\\.?|avenida|jr\\.?|jiron|calle|urb\\.?|"
+        "urbanizacion|mz\\.?|manzana|psje\\.?|pasaje|asentamiento|aa\\.?hh\\.?|"
+        "cerca (?:de|al))[^,.;]{3,60})', 1)") + ", '') AS address FROM " + _USERS_SQL)
+
+# Labelled coordinates, else a bare decimal pair.
+EXTRACT_COORDINATES_SQL = (
+    "SELECT message_id, CASE WHEN (lat IS NULL OR lon IS NULL) AND plat IS NOT NULL AND "
+    "plon IS NOT NULL THEN plat ELSE lat END AS lat, CASE WHEN (lat IS NULL OR lon IS NULL) "
+    "AND plat IS NOT NULL AND plon IS NOT NULL THEN plon ELSE lon END AS lon FROM ("
+    "SELECT message_id, "
+    "TRY_CAST(nullif(regexp_extract(text, '(?i)lat(?:itud)?\\s*[:=]?\\s*(-?\\d{1,2}\\.\\d+)', 1), '')"
+    " AS DOUBLE) AS lat, "
+    "TRY_CAST(nullif(regexp_extract(text, '(?i)(?:lon|lng|longitud)\\s*[:=]?\\s*(-?\\d{1,3}\\.\\d+)', 1),"
+    " '') AS DOUBLE) AS lon, "
+    "TRY_CAST(nullif(regexp_extract(text, '(-?\\d{1,2}\\.\\d{3,})\\s*[, ]\\s*(-?\\d{1,3}\\.\\d{3,})', 1),"
+    " '') AS DOUBLE) AS plat, "
+    "TRY_CAST(nullif(regexp_extract(text, '(-?\\d{1,2}\\.\\d{3,})\\s*[, ]\\s*(-?\\d{1,3}\\.\\d{3,})', 2),"
+    " '') AS DOUBLE) AS plon FROM " + _USERS_SQL + ")")
