@@ -484,3 +484,52 @@ def overview_per_snapshot(spark, folder):
 
     return history.overview_per_run(tables.outage_raw(spark, folder),
                                     tables.extract_runs(spark, folder))
+
+
+# ---------------------------------------------------------------- streams
+def refresh_stream(spark, folder, root=None):
+    """Run the refresh stream over every run available now, then return the rows
+    of all published snapshots."""
+    import os
+
+    from cauce.session import work_dir
+    from cauce.streaming import streams
+
+    root = root or work_dir(spark, "refresh_stream")
+    q = streams.refresh_stream(spark, os.path.join(folder, "extract_runs.parquet"),
+                               tables.outage_raw(spark, folder), root)
+    q.awaitTermination()
+    return streams.published_rows(spark, root)
+
+
+def status_stream(spark, folder, root=None):
+    import os
+
+    from cauce.operators import sessions
+    from cauce.session import work_dir
+    from cauce.streaming import streams
+
+    root = root or work_dir(spark, "status_stream")
+    runs = tables.extract_runs(spark, folder)
+    versions = materialize(sessions.record_versions(tables.outage_raw(spark, folder), runs))
+    q = streams.status_stream(spark, os.path.join(folder, "place_requests.parquet"),
+                              versions, runs, root)
+    q.awaitTermination()
+    return streams.answers(spark, root).select(
+        "request_id", "snapshot_run_id", "outcome", "light", "without_water",
+        "upcoming_in_month")
+
+
+def session_stream(spark, folder, root=None, as_of=REPORT_AS_OF):
+    import os
+
+    from cauce.session import work_dir
+    from cauce.streaming import streams
+
+    root = root or work_dir(spark, "session_stream")
+    q = streams.session_stream(spark, os.path.join(folder, "place_requests.parquet"),
+                               os.path.join(folder, "chat_messages.parquet"),
+                               _district_keys(spark, folder, as_of), root)
+    q.awaitTermination()
+    return streams.latest_by_key(spark, os.path.join(root, "turns"), "turn_id").select(
+        "turn_id", "session_id", "loc_kind", "lat", "lon", "district", "province", "set_seq")
