@@ -132,12 +132,14 @@ def name_requests(requests: DataFrame) -> DataFrame:
 def resolved_requests(requests: DataFrame, outages: DataFrame,
                       cutoff: float = config.NAME_CUTOFF) -> DataFrame:
     """Name requests with resolved district, province used and method."""
-    places = resolve_places(requests, outages, cutoff)
+    places = resolve_places(requests, outages, cutoff).select(
+        F.col("district_text").alias("_dt"), F.col("province_text").alias("_pt"),
+        "resolved", "province_used", "method")
     req = name_requests(requests)
-    cond = (req["district_text"].eqNullSafe(places["district_text"])
-            & req["province_text"].eqNullSafe(places["province_text"]))
+    cond = (F.col("district_text").eqNullSafe(F.col("_dt"))
+            & F.col("province_text").eqNullSafe(F.col("_pt")))
     return req.join(places, cond, "left").select(
-        req["request_id"], "resolved", "province_used",
+        "request_id", "resolved", "province_used",
         F.coalesce(F.col("method"), F.lit("none")).alias("method"))
 
 

@@ -533,3 +533,39 @@ def session_stream(spark, folder, root=None, as_of=REPORT_AS_OF):
     q.awaitTermination()
     return streams.latest_by_key(spark, os.path.join(root, "turns"), "turn_id").select(
         "turn_id", "session_id", "loc_kind", "lat", "lon", "district", "province", "set_seq")
+
+
+# ---------------------------------------------------------------- reports and SQL surface
+def render_reports(spark, folder, as_of=REPORT_AS_OF):
+    """Evidence sentences for every locating request, plus the city-wide overview."""
+    from pyspark.sql import functions as F
+
+    from cauce.operators import lookup
+    from cauce.plans import reports
+
+    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
+    m = materialize(lookup.key_matches(requests, outages, locations))
+    counts = lookup.status_counts(locations, m, as_of)
+    located = locations.filter(F.col("outcome") == "located")
+    names = requests.select("request_id", "district_text").dropDuplicates(["request_id"])
+    parts = [
+        reports.location_reports(locations, counts, names),
+        reports.current_reports(located, lookup.current_details(locations, m, as_of)),
+        reports.planned_reports(located, lookup.planned_details(locations, m, as_of)),
+        reports.tanker_reports(lookup.tanker_mentions(locations, m, as_of)),
+        reports.overview_report(status.status_overview(outages, as_of),
+                                status.next_planned(outages, as_of)),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def register_sql(spark, folder, as_of=REPORT_AS_OF):
+    """Register the SQL table functions and return the city overview through them."""
+    from cauce.plans import sql_surface
+
+    outages = materialize(current_outages(spark, folder, as_of))
+    sql_surface.register(spark, outages, tables.place_requests(spark, folder), as_of)
+    return spark.sql("SELECT * FROM city_overview('ambas')")
