@@ -569,3 +569,18 @@ def register_sql(spark, folder, as_of=REPORT_AS_OF):
     outages = materialize(current_outages(spark, folder, as_of))
     sql_surface.register(spark, outages, tables.place_requests(spark, folder), as_of)
     return spark.sql("SELECT * FROM city_overview('ambas')")
+
+
+def answer_requests(spark, folder, as_of=REPORT_AS_OF):
+    """Every chat turn answered without a model, with its audit result."""
+    from cauce.operators import sessions
+    from cauce.plans import answer, reports
+
+    outages = materialize(current_outages(spark, folder, as_of))
+    overview = reports.overview_report(status.status_overview(outages, as_of),
+                                       status.next_planned(outages, as_of)).first()["text"]
+    runs = tables.extract_runs(spark, folder)
+    versions = materialize(sessions.record_versions(tables.outage_raw(spark, folder), runs))
+    return answer.answer_turns(tables.chat_messages(spark, folder),
+                               tables.place_requests(spark, folder), versions,
+                               _district_keys(spark, folder, as_of), overview)
