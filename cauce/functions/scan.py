@@ -4,7 +4,8 @@ A plain window ``partitionBy(session).orderBy(seq)`` puts a whole session in one
 task. Here each group is cut into chunks of the ordering column; the running
 value is computed inside each chunk, the last value of every chunk is carried
 across chunks with a window over one row per chunk, and the two are combined.
-No task ever holds more than one chunk of one group.
+No task ever holds more than one chunk of one group. The chunk summary groups by
+the same keys as the chunk window, so the large side is shuffled only once.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ def carry_last(df: DataFrame, keys: list[str], order: str, value: str, out: str,
     w = (Window.partitionBy(*keys, "_sc_chunk").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, end))
     d = d.withColumn("_sc_local", F.last(value, ignorenulls=True).over(w))
-    summary = (d.filter(F.col(value).isNotNull()).groupBy(*keys, "_sc_chunk")
-               .agg(F.max_by(F.col(value), F.col(order)).alias("_sc_last")))
-    chunks = d.select(*keys, "_sc_chunk").distinct().join(summary, [*keys, "_sc_chunk"], "left")
+    # One row per chunk: the chunk's last non-null value (null when it has none).
+    last_in_chunk = F.max(F.when(F.col(value).isNotNull(),
+                                 F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
+    chunks = d.groupBy(*keys, "_sc_chunk").agg(last_in_chunk.alias("_sc_last"))
     wc = (Window.partitionBy(*keys).orderBy("_sc_chunk")
           .rowsBetween(Window.unboundedPreceding, -1))
-    chunks = chunks.withColumn("_sc_prev", F.last("_sc_last", ignorenulls=True).over(wc))
-    d = d.join(chunks.select(*keys, "_sc_chunk", "_sc_prev"), [*keys, "_sc_chunk"], "left")
+    chunks = chunks.select(*keys, "_sc_chunk",
+                           F.last(F.col("_sc_last")["v"], ignorenulls=True).over(wc)
+                           .alias("_sc_prev"))
+    d = d.join(chunks, [*keys, "_sc_chunk"], "left")
     return d.withColumn(out, F.coalesce(F.col("_sc_local"), F.col("_sc_prev"))).drop(
         "_sc_chunk", "_sc_local", "_sc_prev")

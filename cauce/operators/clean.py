@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cauce import config
 from cauce.functions.text import place_key, sql_key, sql_strip, strip_ws
 from cauce.functions.udfs import repair_geometry_udf
-from cauce.session import ship_package
+from cauce.session import ship_package, spread
 
 
 class SchemaError(ValueError):
@@ -192,7 +192,7 @@ def repair_geometry(raw: DataFrame) -> DataFrame:
     """
     ship_package(raw.sparkSession)
     fixed = repair_geometry_udf(F.col("geometry"))
-    return raw.select("objectid", "run_id", fixed.alias("g")).select(
+    return spread(raw).select("objectid", "run_id", fixed.alias("g")).select(
         "objectid", "run_id", "g.geometry", "g.status", "g.xmin", "g.ymin", "g.xmax", "g.ymax")
 
 
@@ -202,6 +202,7 @@ def clean_columns(conf: DataFrame, repair: bool = True) -> DataFrame:
     geom = F.col("geometry") if "geometry" in cols else F.lit(None).cast("binary")
     if repair:
         ship_package(conf.sparkSession)
+        conf = spread(conf)
         geom = repair_geometry_udf(geom).getField("geometry")
     conn = (F.col("n_de_conexiones_afectadas") if "n_de_conexiones_afectadas" in cols
             else F.lit(None).cast("string"))

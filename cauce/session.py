@@ -63,3 +63,13 @@ def materialize(df):
     over one intermediate table compute it once and survive executor loss."""
     work_dir(df.sparkSession, "checkpoints")
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Round-robin a frame whose scan yields fewer partitions than the cluster has
+    cores, before per-row Python work. Decided at planning time: inputs that are
+    already split (any large input) pass through without a shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
