@@ -39,9 +39,16 @@ def eligible_runs(runs: DataFrame, as_of=None) -> DataFrame:
     return ok.select("run_id", "fetched_at", F.col("times_in_utc").alias("run_utc"))
 
 
-def latest_versions(raw: DataFrame, runs: DataFrame, as_of=None) -> DataFrame:
-    """Conformed raw row of the newest eligible run per objectid, with ``run_utc``."""
+def latest_versions(raw: DataFrame, runs: DataFrame, as_of=None,
+                    columns: list[str] | None = None) -> DataFrame:
+    """Conformed raw row of the newest eligible run per objectid, with ``run_utc``.
+
+    ``columns`` limits the carried payload (clean names) so that a narrow question
+    shuffles only what it needs.
+    """
     conf = conform_schema(raw)
+    if columns is not None:
+        conf = conf.select("objectid", "run_id", *columns)
     joined = conf.join(eligible_runs(runs, as_of), "run_id")
     payload = [c for c in joined.columns if c not in ("objectid", "fetched_at")]
     newest = joined.groupBy("objectid").agg(
@@ -72,3 +79,14 @@ def rolling_extract(raw: DataFrame, runs: DataFrame) -> DataFrame:
         F.coalesce(end_utc >= F.col("fetched_at"), F.lit(False))
         | F.coalesce(start_utc >= window_start, F.lit(False)))
     return clean_columns(kept)
+
+
+def current_place_keys(raw: DataFrame, runs: DataFrame, as_of) -> DataFrame:
+    """Province and district keys of the current records at ``as_of``, merging only
+    the place columns."""
+    from cauce.functions.text import place_key
+    from cauce.operators.clean import province_key
+
+    cur = latest_versions(raw, runs, as_of, ["province", "district"])
+    return cur.select(province_key(F.col("province")).alias("province_key"),
+                      place_key(F.col("district")).alias("district_key"))

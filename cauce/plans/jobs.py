@@ -225,7 +225,9 @@ def map_layers(spark, folder, as_of=REPORT_AS_OF, k=50):
 def _district_keys(spark, folder, as_of):
     from cauce.operators import places
 
-    return places.gazetteer(current_outages(spark, folder, as_of))
+    keys = merge.current_place_keys(tables.outage_raw(spark, folder),
+                                    tables.extract_runs(spark, folder), as_of)
+    return places.gazetteer(keys)
 
 
 def extract_coordinates(spark, folder):
