@@ -246,3 +246,10 @@ EXTRACT_COORDINATES_SQL = (
     " '') AS DOUBLE) AS plat, "
     "TRY_CAST(nullif(regexp_extract(text, '(-?\\d{1,2}\\.\\d{3,})\\s*[, ]\\s*(-?\\d{1,3}\\.\\d{3,})', 2),"
     " '') AS DOUBLE) AS plon FROM " + _USERS_SQL + ")")
+
+# Vulnerable people or places, whole words on the folded text.
+FLAG_VULNERABLE_SQL = (
+    "SELECT message_id, regexp_matches(lower(strip_accents(text)), '\\b(bebe|bebes|recien "
+    "nacid[oa]|adult[oa]s? mayor(?:es)?|ancian[oa]s?|abuel[oa]s?|enferm[oa]s?|hospital|clinica|"
+    "posta|colegio|dialisis|discapacidad|gestante|embarazada|tercera edad|oxigeno)\\b') "
+    "AS vulnerable FROM " + _USERS_SQL)
