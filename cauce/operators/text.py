@@ -253,3 +253,44 @@ FLAG_VULNERABLE_SQL = (
     "nacid[oa]|adult[oa]s? mayor(?:es)?|ancian[oa]s?|abuel[oa]s?|enferm[oa]s?|hospital|clinica|"
     "posta|colegio|dialisis|discapacidad|gestante|embarazada|tercera edad|oxigeno)\\b') "
     "AS vulnerable FROM " + _USERS_SQL)
+
+
+def _parse_sql(as_of: str) -> str:
+    """DuckDB: rule-based reading of every user message at ``as_of`` (the district
+    gazetteer is that of the current outages then)."""
+    from cauce.operators.clean import current_outages_sql
+
+    folded = "lower(strip_accents(text))"
+    names = (f"(SELECT DISTINCT lower(district_key) AS n FROM {current_outages_sql(as_of)} "
+             "WHERE district_key <> '')")
+    mention = (f"upper((SELECT n FROM {names} WHERE contains({folded}, n) "
+               "ORDER BY length(n) DESC, n LIMIT 1))")
+    words = (f"CASE WHEN trim({folded}) = '' THEN 0 ELSE "
+             f"len(string_split_regex(trim({folded}), '\\s+')) END")
+    intent = (
+        f"CASE WHEN regexp_matches({folded}, '\\b(cistern\\w*|camion(?:es)?|reparto de agua|"
+        "agua en tanque)\\b') THEN 'cisternas' "
+        f"WHEN regexp_matches({folded}, '(programad\\w*|proxim\\w*|esta semana|este mes|resto "
+        "del mes|va a haber|habra|van a cortar|cortaran)') THEN 'corte_programado' "
+        f"WHEN regexp_matches({folded}, '(ahora|hoy|actual\\w*|no (?:tengo|tenemos|hay) agua|sin "
+        "agua|se fue el agua|me quede sin|cort[eo]s?\\b|no llega el agua|baja presion)') "
+        "THEN 'corte_actual' "
+        "WHEN lat IS NOT NULL OR district IS NOT NULL OR address IS NOT NULL THEN 'ubicacion' "
+        f"WHEN {words} <= 4 THEN 'saludo' ELSE 'otro' END")
+    base = (f"SELECT c.message_id, c.lat, c.lon, a.address, u.text, {mention} AS district FROM "
+            f"({EXTRACT_COORDINATES_SQL}) c JOIN ({EXTRACT_ADDRESS_SQL}) a USING (message_id) "
+            f"JOIN {_USERS_SQL} u USING (message_id)")
+    return (f"SELECT message_id, {intent} AS intent, district, address, lat, lon, "
+            f"regexp_matches({folded}, '\\b(bebe|bebes|recien nacid[oa]|adult[oa]s? "
+            "mayor(?:es)?|ancian[oa]s?|abuel[oa]s?|enferm[oa]s?|hospital|clinica|posta|colegio|"
+            "dialisis|discapacidad|gestante|embarazada|tercera edad|oxigeno)\\b') AS vulnerable, "
+            f"'fallback' AS method FROM ({base})")
+
+
+_PARSE_SQL = _parse_sql("2026-07-15 12:00:00")
+# Structured request per user message, by rules.
+PARSE_REQUESTS_SQL = _PARSE_SQL
+# Intent of each user message.
+CLASSIFY_INTENT_SQL = f"SELECT message_id, intent FROM ({_PARSE_SQL})"
+# Longest known district written in each user message.
+FIND_PLACE_MENTIONS_SQL = f"SELECT message_id, district FROM ({_PARSE_SQL})"
