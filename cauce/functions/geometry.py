@@ -356,11 +356,19 @@ def _boundary_rings(traps) -> list[Ring]:
                 if cur == start:
                     break
         if len(ring) >= 4 and ring[0] == ring[-1]:
-            rings.append(_drop_collinear(ring))
+            rings.append(ring)
+    # A vertex where rings touch must stay, even when it lies on a straight run.
+    seen: dict[tuple, int] = defaultdict(int)
+    for r in rings:
+        for p in r[:-1]:
+            seen[p] += 1
+    shared = {p for p, n in seen.items() if n > 1}
+    rings = [_drop_collinear(r, shared) for r in rings]
     return [r for r in rings if len(r) >= 4]
 
 
-def _drop_collinear(ring: Ring) -> Ring:
+def _drop_collinear(ring: Ring, keep: set | None = None) -> Ring:
+    keep = keep or set()
     pts = ring[:-1]
     changed = True
     while changed and len(pts) > 3:
@@ -369,7 +377,8 @@ def _drop_collinear(ring: Ring) -> Ring:
         n = len(pts)
         for i in range(n):
             a, b, c = pts[i - 1], pts[i], pts[(i + 1) % n]
-            if _cross(a, b, c) == 0 and ((b[0] - a[0]) * (c[0] - b[0]) + (b[1] - a[1]) * (c[1] - b[1])) > 0:
+            if b not in keep and _cross(a, b, c) == 0 and (
+                    (b[0] - a[0]) * (c[0] - b[0]) + (b[1] - a[1]) * (c[1] - b[1])) > 0:
                 changed = True
                 continue
             keep.append(b)
@@ -435,10 +444,10 @@ def is_valid(shape: Shape) -> bool:
                             + (far[1] - shared[1]) * (other[1] - shared[1])) > 0:
                         return False
                 continue
-            hit = _intersection(a, b, c, d)
+            hit = None if {a, b} & {c, d} else _intersection(a, b, c, d)
             if hit is not None:
                 # different rings may touch at a shared vertex, never cross
-                if (pi, ri) != (pj, rj) and hit in (a, b) and hit in (c, d):
+                if (pi, ri) != (pj, rj) and (hit in (a, b) or hit in (c, d)):
                     continue
                 return False
             if _cross(a, b, c) == 0 and _cross(a, b, d) == 0:
@@ -458,7 +467,10 @@ def is_valid(shape: Shape) -> bool:
                     return False
     for i, pa in enumerate(shape):
         for j, pb in enumerate(shape):
-            if i != j and point_in_shape(float(pa[0][0][0]), float(pa[0][0][1]), [[pb[0]]]):
+            if i == j:
+                continue
+            # parts may nest only inside another part's hole (an island in a lake)
+            if any(point_in_shape(float(x), float(y), [pb]) for x, y in pa[0][:-1]):
                 return False
     return True
 

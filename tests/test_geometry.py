@@ -82,3 +82,25 @@ def _even_odd(x, y, shape):
 def test_wkb_round_trip():
     shape = [[[(0.5, 1.5), (2.0, 1.5), (2.0, 3.0), (0.5, 1.5)]], [[(5, 5), (6, 5), (6, 6), (5, 5)]]]
     assert G.decode_wkb(G.encode_wkb(shape)) == shape
+
+
+def test_feed_shapes_repair_valid_with_same_area(data_dir):
+    import os
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(data_dir, "sf0.001", "outage_raw.parquet"),
+                          columns=["geometry"])
+    repaired = 0
+    for blob in table.column("geometry").to_pylist():
+        if blob is None:
+            continue
+        shape = G.decode_wkb(blob)
+        fixed, status = G.repair(shape)
+        if status == "repaired":
+            repaired += 1
+            assert G.is_valid(fixed)
+            assert abs(area(fixed) - area(shape)) <= 1e-9 * max(area(shape), 1e-12)
+        elif status == "valid":
+            assert fixed == shape
+    assert repaired > 0
