@@ -196,30 +196,55 @@ def repair_geometry(raw: DataFrame) -> DataFrame:
         "objectid", "run_id", "g.geometry", "g.status", "g.xmin", "g.ymin", "g.xmax", "g.ymax")
 
 
-def clean_columns(conf: DataFrame, repair: bool = True) -> DataFrame:
-    """Clean-table columns from a conformed frame that also carries ``run_utc``."""
+# Conformed source columns each clean column is computed from.
+SOURCES = {
+    **{c: [c] for c in TEXT_COLUMNS},
+    "start_at": ["start_raw"], "end_at": ["end_raw"],
+    "connections": ["n_de_conexiones_afectadas"],
+    "zone": ["locality", "sector", "district"],
+    "province_key": ["province"], "district_key": ["district"],
+    "department": ["department"], "department_key": ["department"],
+    "geometry": ["geometry"],
+}
+
+
+def sources_of(columns: list[str]) -> list[str]:
+    """Conformed columns needed to compute the given clean columns."""
+    out: list[str] = []
+    for c in columns:
+        for src in SOURCES.get(c, []):
+            if src not in out:
+                out.append(src)
+    return out
+
+
+def clean_columns(conf: DataFrame, repair: bool = True,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Clean-table columns from a conformed frame that also carries ``run_utc``;
+    all 23, or ``objectid``, ``run_id`` and the requested ``columns``."""
+    wanted = [c for c in (columns or CLEAN_COLUMNS) if c not in ("objectid", "run_id")]
     cols = set(conf.columns)
-    geom = F.col("geometry") if "geometry" in cols else F.lit(None).cast("binary")
-    if repair:
+    if repair and "geometry" in wanted:
         ship_package(conf.sparkSession)
         conf = spread(conf)
-        geom = repair_geometry_udf(geom).getField("geometry")
-    conn = (F.col("n_de_conexiones_afectadas") if "n_de_conexiones_afectadas" in cols
-            else F.lit(None).cast("string"))
-    out = conf.select(
-        "objectid", "run_id",
-        *[strip_ws(F.col(c).cast("string")).alias(c) for c in TEXT_COLUMNS],
-        to_local(F.col("start_raw"), F.col("run_utc")).alias("start_at"),
-        to_local(F.col("end_raw"), F.col("run_utc")).alias("end_at"),
-        connections_value(conn).alias("connections"),
-        zone_value(F.col("locality"), F.col("sector"), F.col("district")).alias("zone"),
-        province_key(F.col("province")).alias("province_key"),
-        place_key(F.col("district")).alias("district_key"),
-        strip_ws(F.col("department").cast("string")).alias("department"),
-        place_key(F.col("department")).alias("department_key"),
-        geom.alias("geometry"),
-    )
-    return out.select(*CLEAN_COLUMNS)
+
+    def col(name: str, kind: str = "string") -> Column:
+        return F.col(name) if name in cols else F.lit(None).cast(kind)
+
+    builders = {
+        **{c: (lambda c=c: strip_ws(col(c).cast("string"))) for c in TEXT_COLUMNS},
+        "start_at": lambda: to_local(col("start_raw", "timestamp_ntz"), F.col("run_utc")),
+        "end_at": lambda: to_local(col("end_raw", "timestamp_ntz"), F.col("run_utc")),
+        "connections": lambda: connections_value(col("n_de_conexiones_afectadas")),
+        "zone": lambda: zone_value(col("locality"), col("sector"), col("district")),
+        "province_key": lambda: province_key(col("province")),
+        "district_key": lambda: place_key(col("district")),
+        "department": lambda: strip_ws(col("department").cast("string")),
+        "department_key": lambda: place_key(col("department")),
+        "geometry": lambda: (repair_geometry_udf(col("geometry", "binary")).getField("geometry")
+                             if repair else col("geometry", "binary")),
+    }
+    return conf.select("objectid", "run_id", *[builders[c]().alias(c) for c in wanted])
 
 
 def prepare_outages(raw: DataFrame, runs: DataFrame) -> DataFrame:

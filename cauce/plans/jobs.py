@@ -18,10 +18,16 @@ from cauce.sources import tables
 REPORT_AS_OF = "2026-07-15 12:00:00"
 
 
-def current_outages(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+# Clean columns the status summaries read.
+STATUS_COLUMNS = ["district", "kind", "state", "start_at", "end_at", "province_key",
+                  "district_key", "department_key"]
+
+
+def current_outages(spark: SparkSession, folder: str, as_of=REPORT_AS_OF,
+                    columns: list[str] | None = None) -> DataFrame:
     raw = tables.outage_raw(spark, folder)
     runs = tables.extract_runs(spark, folder)
-    return merge.merge_current_outages(raw, runs, as_of)
+    return merge.merge_current_outages(raw, runs, as_of, columns)
 
 
 # ---------------------------------------------------------------- ingest
@@ -87,7 +93,7 @@ def upcoming_in_month(spark, folder, as_of=REPORT_AS_OF):
 
 
 def scope_to_region(spark, folder, as_of=REPORT_AS_OF):
-    return status.scope_to_region(current_outages(spark, folder, as_of))
+    return status.scope_to_region(materialize(current_outages(spark, folder, as_of)))
 
 
 def with_geometry(spark, folder, as_of=REPORT_AS_OF):
@@ -99,24 +105,28 @@ def current_or_upcoming(spark, folder, as_of=REPORT_AS_OF):
 
 
 def next_planned(spark, folder, as_of=REPORT_AS_OF, k=3):
-    return status.next_planned(current_outages(spark, folder, as_of), as_of, k)
+    cur = materialize(current_outages(spark, folder, as_of, STATUS_COLUMNS))
+    return status.next_planned(cur, as_of, k)
 
 
 def status_overview(spark, folder, as_of=REPORT_AS_OF, which="ambas"):
-    return status.status_overview(current_outages(spark, folder, as_of), as_of, which)
+    # The region rule reads the whole table twice (flag, then rows): checkpoint once.
+    cur = materialize(current_outages(spark, folder, as_of, STATUS_COLUMNS))
+    return status.status_overview(cur, as_of, which)
 
 
 def diagnostics(spark, folder, as_of=REPORT_AS_OF):
-    return status.diagnostics(current_outages(spark, folder, as_of),
-                              tables.extract_runs(spark, folder), as_of)
+    cur = materialize(current_outages(spark, folder, as_of, STATUS_COLUMNS + ["geometry"]))
+    return status.diagnostics(cur, tables.extract_runs(spark, folder), as_of)
 
 
 def list_provinces(spark, folder, as_of=REPORT_AS_OF, scoped=False):
-    return status.list_provinces(current_outages(spark, folder, as_of), scoped)
+    return status.list_provinces(current_outages(spark, folder, as_of, STATUS_COLUMNS), scoped)
 
 
 def list_districts(spark, folder, as_of=REPORT_AS_OF, province=None):
-    return status.list_districts(current_outages(spark, folder, as_of), province)
+    return status.list_districts(current_outages(spark, folder, as_of, STATUS_COLUMNS),
+                                 province)
 
 
 # ---------------------------------------------------------------- lookup
