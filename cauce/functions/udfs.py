@@ -39,11 +39,16 @@ def _repair_one(blob):
 
 
 @F.pandas_udf(REPAIR_TYPE)
-def repair_geometry_udf(geom: pd.Series) -> pd.DataFrame:
+def _repair_geometry(geom: pd.Series) -> pd.DataFrame:
     rows = [_repair_one(g) for g in geom]
     return pd.DataFrame(rows, columns=[f.name for f in REPAIR_TYPE.fields])
 
 
+# Declared non-deterministic so that Catalyst neither copies the call into pushed-down
+# filters nor inlines it twice: each row is repaired once per plan.
+repair_geometry_udf = _repair_geometry.asNondeterministic()
+
+
 EDGES_TYPE = T.StructType([
     T.StructField("xmin", T.DoubleType()),
     T.StructField("ymin", T.DoubleType()),
@@ -57,7 +62,7 @@ EDGES_TYPE = T.StructType([
 
 
 @F.pandas_udf(EDGES_TYPE)
-def edges_udf(geom: pd.Series) -> pd.DataFrame:
+def _edges(geom: pd.Series) -> pd.DataFrame:
     rows = []
     for g in geom:
         if g is None:
@@ -68,6 +73,9 @@ def edges_udf(geom: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in EDGES_TYPE.fields])
 
 
+edges_udf = _edges.asNondeterministic()
+
+
 @F.pandas_udf(T.StringType())
 def geojson_geometry_udf(geom: pd.Series) -> pd.Series:
     out = []

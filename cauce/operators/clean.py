@@ -226,7 +226,6 @@ def clean_columns(conf: DataFrame, repair: bool = True,
     cols = set(conf.columns)
     if repair and "geometry" in wanted:
         ship_package(conf.sparkSession)
-        conf = spread(conf)
 
     def col(name: str, kind: str = "string") -> Column:
         return F.col(name) if name in cols else F.lit(None).cast(kind)
@@ -249,7 +248,7 @@ def clean_columns(conf: DataFrame, repair: bool = True,
 
 def prepare_outages(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Clean every raw row into the fixed 23-column outage table; row count kept."""
-    conf = conform_schema(raw).join(run_flags(runs), "run_id", "left")
+    conf = conform_schema(spread(raw)).join(run_flags(runs), "run_id", "left")
     return clean_columns(conf)
 
 

@@ -66,9 +66,10 @@ def materialize(df):
 
 
 def spread(df):
-    """Round-robin a frame whose scan yields fewer partitions than the cluster has
-    cores, before per-row Python work. Decided at planning time: inputs that are
-    already split (any large input) pass through without a shuffle."""
+    """Round-robin a freshly scanned frame that yields fewer partitions than the
+    cluster has cores, before per-row Python work. Meant for scans, whose split
+    count is known without running anything; inputs that are already split (any
+    large input) pass through without a shuffle."""
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
