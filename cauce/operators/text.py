@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cauce.functions.text import fold_lower, nullif_empty, sql_strip, strip_ws, word_count
 from cauce.functions.udfs import extraction_udf
-from cauce.session import ship_package
+from cauce.session import ship_package, spread
 
 # Labelled coordinates and a bare decimal pair, on the raw text, any case.
 LAT_PATTERN = r"(?iU)lat(?:itud)?\s*[:=]?\s*(-?\d{1,2}\.\d+)"
@@ -136,21 +136,32 @@ def find_place_mentions(messages: DataFrame, district_keys: list[str]) -> DataFr
         "message_id", place_mention(F.col("text"), names).alias("district"))
 
 
+def user_texts(messages: DataFrame) -> DataFrame:
+    """User messages with ``text``, not yet deduplicated, spread across cores.
+
+    Copies of a message are identical, so per-row rules can run before the
+    deduplicating shuffle, in parallel over the scan."""
+    return (spread(messages).filter(F.col("role") == "user")
+            .select("message_id", "session_id", "seq", "sent_at",
+                    F.coalesce(F.col("content"), F.lit("")).alias("text")))
+
+
 def parse_requests(messages: DataFrame, district_keys: list[str]) -> DataFrame:
     """Structured request per user message, by rules (method 'fallback')."""
     names = mention_names(district_keys)
     lat, lon = coordinates(F.col("text"))
-    base = user_messages(messages).select(
+    base = user_texts(messages).select(
         "message_id", "text", lat.alias("lat"), lon.alias("lon"),
         place_mention(F.col("text"), names).alias("district"),
         address(F.col("text")).alias("address"))
-    return base.select(
+    parsed = base.select(
         "message_id",
         intent(F.col("text"), F.col("lat"), F.col("district"), F.col("address"))
         .alias("intent"),
         "district", "address", "lat", "lon",
         vulnerable(F.col("text")).alias("vulnerable"),
         F.lit("fallback").alias("method"))
+    return parsed.dropDuplicates(["message_id"])
 
 
 def classify_intent(messages: DataFrame, district_keys: list[str]) -> DataFrame:
