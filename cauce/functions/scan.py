@@ -37,3 +37,22 @@ def carry_last(df: DataFrame, keys: list[str], order: str, value: str, out: str,
     d = d.join(chunks, [*keys, "_sc_chunk"], "left")
     return d.withColumn(out, F.coalesce(F.col("_sc_local"), F.col("_sc_prev"))).drop(
         "_sc_chunk", "_sc_local", "_sc_prev")
+
+
+def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+                chunk: int = CHUNK) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows at or before each row within
+    ``keys`` by ``order``, computed per chunk and carried across chunks."""
+    d = df.withColumn("_sc_chunk", F.floor(F.col(order) / F.lit(chunk)))
+    w = (Window.partitionBy(*keys, "_sc_chunk").orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn("_sc_local", F.sum(F.coalesce(F.col(value), F.lit(0))).over(w))
+    chunks = d.groupBy(*keys, "_sc_chunk").agg(
+        F.sum(F.coalesce(F.col(value), F.lit(0))).alias("_sc_total"))
+    wc = (Window.partitionBy(*keys).orderBy("_sc_chunk")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    chunks = chunks.select(*keys, "_sc_chunk",
+                           F.coalesce(F.sum("_sc_total").over(wc), F.lit(0)).alias("_sc_prev"))
+    d = d.join(chunks, [*keys, "_sc_chunk"], "left")
+    return d.withColumn(out, F.col("_sc_local") + F.col("_sc_prev")).drop(
+        "_sc_chunk", "_sc_local", "_sc_prev")
