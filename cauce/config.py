@@ -76,4 +76,4 @@ COARSE_FACTOR = 32
 MAX_FINE_CELLS = 8
 
 # Upper bound on the place-name gazetteer kept in memory for name matching.
-MAX_GAZETTEER = 200_000
+MAX_GAZETTEER = 20_000
