@@ -192,11 +192,16 @@ def district_anchor(outages: DataFrame, cell: float = config.GRID_CELL) -> DataF
     shapes = (outages.filter(F.col("geometry").isNotNull())
               .select("district_key", "geometry").dropDuplicates())
     polys = polygon_edges(shapes)
-    cells = polygon_cells(polys, cell).withColumn(
-        "_size", F.when(F.col("_level") == 0, F.lit(cell))
-        .otherwise(F.lit(cell * config.COARSE_FACTOR)))
-    pieces = (cells.select("district_key", "geometry", "_level", "_cx", "_cy", "_size")
-              .groupBy("district_key", "_level", "_cx", "_cy")
+    # One grid level only: the cells must be disjoint for areas and moments to add up.
+    size = F.lit(cell)
+    cells = (polys
+             .withColumn("_cx", F.explode(F.sequence(_cell(F.col("xmin"), size),
+                                                     _cell(F.col("xmax"), size))))
+             .withColumn("_cy", F.explode(F.sequence(_cell(F.col("ymin"), size),
+                                                     _cell(F.col("ymax"), size))))
+             .withColumn("_size", size))
+    pieces = (cells.select("district_key", "geometry", "_cx", "_cy", "_size")
+              .groupBy("district_key", "_cx", "_cy")
               .applyInPandas(_cell_union, _PIECE_TYPE))
     per_district = pieces.groupBy("district_key").agg(
         F.sum("area").alias("area"), F.sum("mx").alias("mx"), F.sum("my").alias("my"),

@@ -69,3 +69,28 @@ def test_name_tiers(spark):
     assert got["san juan"] == (None, "none")
     assert got["miraflorez"][0] == "MIRAFLORES"
     assert got[""] == (None, "none")
+
+
+def test_district_anchor_area_and_point(spark):
+    # A large square overlapping small ones of the same district, plus a U shape
+    # whose centroid falls outside it.
+    big = [(-77.10, -12.10), (-76.90, -12.10), (-76.90, -11.90), (-77.10, -11.90),
+           (-77.10, -12.10)]
+    small = [(-77.00, -12.00), (-76.99, -12.00), (-76.99, -11.99), (-77.00, -11.99),
+             (-77.00, -12.00)]
+    edge = [(-76.95, -12.05), (-76.85, -12.05), (-76.85, -12.00), (-76.95, -12.00),
+            (-76.95, -12.05)]
+    u = [(-77.50, -12.50), (-77.20, -12.50), (-77.20, -12.20), (-77.25, -12.20),
+         (-77.25, -12.45), (-77.45, -12.45), (-77.45, -12.20), (-77.50, -12.20),
+         (-77.50, -12.50)]
+    rows = [(1, "A", G.encode_wkb([[big]])), (2, "A", G.encode_wkb([[small]])),
+            (3, "A", G.encode_wkb([[edge]])), (4, "U", G.encode_wkb([[u]]))]
+    df = spark.createDataFrame(rows, "objectid long, district_key string, geometry binary")
+    got = {r["district_key"]: r for r in geo.district_anchor(df).collect()}
+    union_a = G.trapezoid_stats(G.trapezoids([[big], [small], [edge]]))[0]
+    assert abs(got["A"]["area"] - union_a) < 1e-12
+    assert abs(got["U"]["area"] - G.trapezoid_stats(G.trapezoids([[u]]))[0]) < 1e-12
+    assert got["U"]["inside_centroid"] is False
+    for key, parts in (("A", [[big], [small], [edge]]), ("U", [[u]])):
+        r = got[key]
+        assert any(G.point_in_shape(r["lon"], r["lat"], [p]) for p in parts)
