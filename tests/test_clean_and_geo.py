@@ -94,3 +94,12 @@ def test_district_anchor_area_and_point(spark):
     for key, parts in (("A", [[big], [small], [edge]]), ("U", [[u]])):
         r = got[key]
         assert any(G.point_in_shape(r["lon"], r["lat"], [p]) for p in parts)
+
+
+def test_round_half_even_on_exact_binary_value(spark):
+    from cauce.functions.numeric import round_half_even
+
+    vals = [-12.0627945, -13.0466155, -12.3907455, 0.0000005, -77.1185391, 2.675]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = [r[0] for r in df.select(round_half_even(F.col("x"), 6)).collect()]
+    assert got == [round(v, 6) for v in vals]
