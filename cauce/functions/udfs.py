@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import difflib
 import json
+import math
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -138,18 +140,22 @@ EXTRACTION_TYPE = T.StructType([
 INTENTS = {"corte_actual", "corte_programado", "cisternas", "ubicacion", "saludo", "otro"}
 
 
+_NUMERIC_TEXT = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
 def _number(v):
+    """(valid, value) for a coordinate: a finite JSON number, a plain decimal
+    number written as text, or null."""
     if v is None:
         return True, None
     if isinstance(v, bool):
         return False, None
     if isinstance(v, (int, float)):
-        return True, float(v)
-    if isinstance(v, str):
-        try:
-            return True, float(v)
-        except ValueError:
-            return False, None
+        f = float(v)
+        return (True, f) if math.isfinite(f) else (False, None)
+    if isinstance(v, str) and _NUMERIC_TEXT.fullmatch(v.strip()):
+        f = float(v)
+        return (True, f) if math.isfinite(f) else (False, None)
     return False, None
 
 

@@ -124,3 +124,21 @@ def test_priority_notice_for_vulnerable_case(spark):
     t = _turns(spark, "Revisare tu zona.", [], user="Mi abuela es adulta mayor y no hay agua")
     r = audit.add_priority_notice(t).collect()[0]
     assert r["vulnerable"] and r["added"] and "prioritaria" in r["text"]
+
+
+@pytest.mark.parametrize("payload, valid", [
+    ('{"tipo_consulta": "saludo", "lat": "-12.05", "lon": -77}', True),
+    ('  {"tipo_consulta": "cisternas", "caso_vulnerable": true, "extra": 1}  ', True),
+    ('{"tipo_consulta": "saludo", "lat": "doce sur"}', False),
+    ('```json {"tipo_consulta": "saludo"}```', False),
+    ('Claro, aqui esta: {"tipo_consulta": "saludo"}', False),
+    ('{"tipo_consulta": "nuevo"}', False),
+    ('{"tipo_consulta": "otro", "lat": NaN}', False),
+    ('{"tipo_consulta": "otro", "distrito": 5}', False),
+    ('{"tipo_consulta": "otro"', False),
+    (None, False),
+])
+def test_model_reading_validation(payload, valid):
+    from cauce.functions.udfs import check_extraction
+
+    assert check_extraction(payload)[0] is valid
