@@ -421,10 +421,10 @@ def write_clean(spark, folder, path=None):
     """Prepare, write table and profile to ``path`` (a job folder by default) and
     return the table as read back."""
     from cauce.operators import profile
-    from cauce.session import work_dir
+    from cauce.session import job_dir
     from cauce.sources import store
 
-    path = path or work_dir(spark, "clean")
+    path = path or job_dir(spark, "clean")
     prepared = prepare_outages(spark, folder)
     prof = profile.ingest_profile(prepared, tables.extract_runs(spark, folder))
     store.write_clean(prepared, prof, path)
@@ -447,10 +447,10 @@ def refresh_publish_snapshot(spark, folder, root=None):
     from pyspark.sql import functions as F
 
     from cauce.operators import profile
-    from cauce.session import work_dir
+    from cauce.session import job_dir
     from cauce.sources import store
 
-    root = root or work_dir(spark, "store")
+    root = root or job_dir(spark, "store")
     runs = tables.extract_runs(spark, folder)
     snaps = materialize(run_snapshots(spark, folder))
     prof = profile.ingest_profile(snaps.drop("snapshot_run_id"),
@@ -464,10 +464,10 @@ def publish_snapshot(spark, folder, root=None, keep=30):
     report the retained versions."""
     from pyspark.sql import functions as F
 
-    from cauce.session import work_dir
+    from cauce.session import job_dir
     from cauce.sources import store
 
-    root = root or work_dir(spark, "published")
+    root = root or job_dir(spark, "published")
     runs = tables.extract_runs(spark, folder)
     ok = runs.filter(F.col("status") == "ok")
     # Versions older than the newest ``keep`` would be published and then expire,
@@ -504,10 +504,10 @@ def refresh_stream(spark, folder, root=None):
     of all published snapshots."""
     import os
 
-    from cauce.session import work_dir
+    from cauce.session import job_dir
     from cauce.streaming import streams
 
-    root = root or work_dir(spark, "refresh_stream")
+    root = root or job_dir(spark, "refresh_stream")
     q = streams.refresh_stream(spark, os.path.join(folder, "extract_runs.parquet"),
                                tables.outage_raw(spark, folder), root)
     q.awaitTermination()
@@ -518,10 +518,10 @@ def status_stream(spark, folder, root=None):
     import os
 
     from cauce.operators import sessions
-    from cauce.session import work_dir
+    from cauce.session import job_dir
     from cauce.streaming import streams
 
-    root = root or work_dir(spark, "status_stream")
+    root = root or job_dir(spark, "status_stream")
     runs = tables.extract_runs(spark, folder)
     versions = materialize(sessions.record_versions(tables.outage_raw(spark, folder), runs))
     q = streams.status_stream(spark, os.path.join(folder, "place_requests.parquet"),
@@ -535,10 +535,10 @@ def status_stream(spark, folder, root=None):
 def session_stream(spark, folder, root=None, as_of=REPORT_AS_OF):
     import os
 
-    from cauce.session import work_dir
+    from cauce.session import job_dir
     from cauce.streaming import streams
 
-    root = root or work_dir(spark, "session_stream")
+    root = root or job_dir(spark, "session_stream")
     q = streams.session_stream(spark, os.path.join(folder, "place_requests.parquet"),
                                os.path.join(folder, "chat_messages.parquet"),
                                _district_keys(spark, folder, as_of), root)

@@ -74,3 +74,14 @@ def spread(df):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def job_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job, under the shared checkpoint directory.
+
+    Jobs that keep state across restarts take their folder as an argument; a
+    packaged run that is given none starts from a fresh one, so it never picks up
+    another run's checkpoint or output."""
+    import uuid
+
+    return work_dir(spark, f"{name}/{uuid.uuid4().hex}")
