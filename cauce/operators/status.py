@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cauce import config
-from cauce.functions.text import place_key
 from cauce.operators.clean import province_key
 from cauce.operators.merge import as_timestamp
 
@@ -201,9 +200,6 @@ def list_districts(df: DataFrame, province: str | None = None) -> DataFrame:
                        "district_key")
 
 
-def fold_key(text: str) -> Column:
-    return place_key(F.lit(text))
-
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 def _scoped_sql(as_of: str) -> str:

@@ -179,17 +179,17 @@ def merge_extractions(parsed: DataFrame, extractions: DataFrame) -> DataFrame:
     best = (valid.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
             .select("message_id", "x"))
     j = parsed.join(best, "message_id", "left")
-    llm = F.col("x").isNotNull()
+    from_model = F.col("x").isNotNull()
     return j.select(
         "message_id",
-        F.when(llm, F.col("x.intent")).otherwise(F.col("intent")).alias("intent"),
-        F.when(llm, F.col("x.district")).otherwise(F.col("district")).alias("district"),
-        F.when(llm, F.col("x.address")).otherwise(F.col("address")).alias("address"),
-        F.when(llm, F.col("x.lat")).otherwise(F.col("lat")).alias("lat"),
-        F.when(llm, F.col("x.lon")).otherwise(F.col("lon")).alias("lon"),
-        F.when(llm, F.col("x.vulnerable") | F.col("vulnerable"))
+        F.when(from_model, F.col("x.intent")).otherwise(F.col("intent")).alias("intent"),
+        F.when(from_model, F.col("x.district")).otherwise(F.col("district")).alias("district"),
+        F.when(from_model, F.col("x.address")).otherwise(F.col("address")).alias("address"),
+        F.when(from_model, F.col("x.lat")).otherwise(F.col("lat")).alias("lat"),
+        F.when(from_model, F.col("x.lon")).otherwise(F.col("lon")).alias("lon"),
+        F.when(from_model, F.col("x.vulnerable") | F.col("vulnerable"))
         .otherwise(F.col("vulnerable")).alias("vulnerable"),
-        F.when(llm, F.lit("llm")).otherwise(F.col("method")).alias("method"),
+        F.when(from_model, F.lit("llm")).otherwise(F.col("method")).alias("method"),
     )
 
 

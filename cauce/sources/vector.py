@@ -4,7 +4,7 @@ the drop-folder reader that picks the newest export by extension.
 The ``binaryFile`` source lists and ships each file to one task; the task
 decodes it with the standard library (``sqlite3`` for GeoPackage, ``struct`` and
 ``zipfile`` for Shapefile) and emits rows, so many files decode at once and no
-file passes through the driver.
+file passes through the Spark driver.
 """
 
 from __future__ import annotations
