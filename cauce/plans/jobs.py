@@ -596,3 +596,22 @@ def answer_requests(spark, folder, as_of=REPORT_AS_OF):
     return answer.answer_turns(tables.chat_messages(spark, folder),
                                tables.place_requests(spark, folder), versions,
                                _district_keys(spark, folder, as_of), overview)
+
+
+# ---------------------------------------------------------------- monitoring
+def alert_summary(spark, folder):
+    """Guardrail alerts per day and their share of the day's turns."""
+    from cauce.operators import audit
+    from cauce.plans import monitoring
+
+    turns = materialize(_turns(spark, folder))
+    report = audit.review_report(audit.review_replies(turns))
+    return monitoring.alert_summary(report, turns)
+
+
+def request_freshness(spark, folder):
+    """Age of the newest usable export when each request arrived."""
+    from cauce.plans import monitoring
+
+    return monitoring.request_freshness(tables.place_requests(spark, folder),
+                                        tables.extract_runs(spark, folder))
