@@ -75,5 +75,10 @@ GRID_CELL = 0.02
 COARSE_FACTOR = 32
 MAX_FINE_CELLS = 8
 
+# District anchors: a grid cell holding more shapes of one district than this is
+# split into CELL_SPLIT x CELL_SPLIT sub-cells before its union is computed.
+MAX_CELL_SHAPES = 64
+CELL_SPLIT = 8
+
 # Upper bound on the place-name gazetteer kept in memory for name matching.
 MAX_GAZETTEER = 20_000

@@ -181,27 +181,46 @@ def _cell_union(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([row])
 
 
-def district_anchor(outages: DataFrame, cell: float = config.GRID_CELL) -> DataFrame:
+def district_anchor(outages: DataFrame, cell: float = config.GRID_CELL,
+                    max_shapes: int = config.MAX_CELL_SHAPES,
+                    split: int = config.CELL_SPLIT) -> DataFrame:
     """Map anchor per district: centroid of the union of its polygons if strictly
     inside the union, else a point strictly inside it.
 
-    The union is never built whole: area and moments add up over grid cells, so
-    each task handles one (district, cell) piece and a small aggregate combines them.
+    The union is never built whole: area and moments add up over disjoint grid
+    cells, so each task handles one (district, cell) piece and a small aggregate
+    combines them. A cell holding more than ``max_shapes`` of a district's shapes
+    is split into ``split`` x ``split`` sub-cells, which partition it, so no task
+    unions an unbounded number of shapes.
     """
     ship_package(outages.sparkSession)
     shapes = (outages.filter(F.col("geometry").isNotNull())
               .select("district_key", "geometry").dropDuplicates())
     polys = polygon_edges(shapes)
-    # One grid level only: the cells must be disjoint for areas and moments to add up.
     size = F.lit(cell)
     cells = (polys
              .withColumn("_cx", F.explode(F.sequence(_cell(F.col("xmin"), size),
                                                      _cell(F.col("xmax"), size))))
              .withColumn("_cy", F.explode(F.sequence(_cell(F.col("ymin"), size),
-                                                     _cell(F.col("ymax"), size))))
-             .withColumn("_size", size))
-    pieces = (cells.select("district_key", "geometry", "_cx", "_cy", "_size")
-              .groupBy("district_key", "_cx", "_cy")
+                                                     _cell(F.col("ymax"), size)))))
+    crowd = cells.groupBy("district_key", "_cx", "_cy").agg(F.count(F.lit(1)).alias("_n"))
+    cells = cells.join(crowd, ["district_key", "_cx", "_cy"])
+    crowded = F.col("_n") > max_shapes
+    sub = F.lit(cell / split)
+
+    def span(lo: str, hi: str, c: str) -> Column:
+        first = F.greatest(_cell(F.col(lo), sub), F.col(c) * split)
+        last = F.least(_cell(F.col(hi), sub), F.col(c) * split + (split - 1))
+        return F.when(crowded, F.sequence(first, F.greatest(first, last))).otherwise(
+            F.array(F.col(c)))
+
+    cells = (cells.withColumn("_gx", F.explode(span("xmin", "xmax", "_cx")))
+             .withColumn("_gy", F.explode(span("ymin", "ymax", "_cy")))
+             .withColumn("_size", F.when(crowded, sub).otherwise(size))
+             .withColumn("_lvl", crowded.cast("int")))
+    pieces = (cells.select("district_key", "geometry",
+                           F.col("_gx").alias("_cx"), F.col("_gy").alias("_cy"), "_size", "_lvl")
+              .groupBy("district_key", "_lvl", "_cx", "_cy")
               .applyInPandas(_cell_union, _PIECE_TYPE))
     per_district = pieces.groupBy("district_key").agg(
         F.sum("area").alias("area"), F.sum("mx").alias("mx"), F.sum("my").alias("my"),

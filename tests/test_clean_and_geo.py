@@ -87,6 +87,12 @@ def test_district_anchor_area_and_point(spark):
             (3, "A", G.encode_wkb([[edge]])), (4, "U", G.encode_wkb([[u]]))]
     df = spark.createDataFrame(rows, "objectid long, district_key string, geometry binary")
     got = {r["district_key"]: r for r in geo.district_anchor(df).collect()}
+    # Splitting every cell into sub-cells gives the same union.
+    split = {r["district_key"]: r
+             for r in geo.district_anchor(df, cell=0.1, max_shapes=0, split=4).collect()}
+    for k in got:
+        assert abs(split[k]["area"] - got[k]["area"]) < 1e-12
+        assert abs(split[k]["lat"] - got[k]["lat"]) < 1e-9 or not got[k]["inside_centroid"]
     union_a = G.trapezoid_stats(G.trapezoids([[big], [small], [edge]]))[0]
     assert abs(got["A"]["area"] - union_a) < 1e-12
     assert abs(got["U"]["area"] - G.trapezoid_stats(G.trapezoids([[u]]))[0]) < 1e-12
