@@ -224,6 +224,14 @@ def trapezoids(shape: Shape) -> list[tuple[float, float, float, float, float, fl
                 override[(i, p[0])] = p[1]
                 override[(j, p[0])] = p[1]
     xs = sorted(xs)
+    # Known points by x (vertices and crossings), to snap interpolated values that
+    # float arithmetic puts one ulp away from a point computed another way.
+    known: dict[float, list[float]] = defaultdict(list)
+    for _, a, b in segs:
+        known[a[0]].append(a[1])
+        known[b[0]].append(b[1])
+    for (_, x), y in override.items():
+        known[x].append(y)
 
     def y_at(i: int, x: float) -> float:
         _, a, b = segs[i]
@@ -234,7 +242,11 @@ def trapezoids(shape: Shape) -> list[tuple[float, float, float, float, float, fl
         hit = override.get((i, x))
         if hit is not None:
             return hit
-        return a[1] + (b[1] - a[1]) * (x - a[0]) / (b[0] - a[0])
+        y = a[1] + (b[1] - a[1]) * (x - a[0]) / (b[0] - a[0])
+        for k in known.get(x, ()):
+            if abs(k - y) <= 1e-9 * max(1.0, abs(y)):
+                return k
+        return y
 
     order = sorted(range(n), key=lambda i: segs[i][1][0])
     out = []
@@ -356,7 +368,7 @@ def _boundary_rings(traps) -> list[Ring]:
                 if cur == start:
                     break
         if len(ring) >= 4 and ring[0] == ring[-1]:
-            rings.append(ring)
+            rings.extend(_split_pinches(ring))
     # A vertex where rings touch must stay, even when it lies on a straight run.
     seen: dict[tuple, int] = defaultdict(int)
     for r in rings:
@@ -367,6 +379,27 @@ def _boundary_rings(traps) -> list[Ring]:
     return [r for r in rings if len(r) >= 4]
 
 
+def _split_pinches(ring: Ring) -> list[Ring]:
+    """Cut a closed ring that passes through a vertex more than once into simple
+    closed rings (a shell and the hole touching it, or two touching shells)."""
+    out = []
+    stack: list = []
+    pos: dict = {}
+    for p in ring:
+        if p in pos:
+            i = pos[p]
+            loop = stack[i:] + [p]
+            if len(loop) >= 4:
+                out.append(loop)
+            for q in stack[i + 1:]:
+                del pos[q]
+            stack = stack[:i + 1]
+        else:
+            pos[p] = len(stack)
+            stack.append(p)
+    return out
+
+
 def _drop_collinear(ring: Ring, keep: set | None = None) -> Ring:
     keep = keep or set()
     pts = ring[:-1]
@@ -459,11 +492,13 @@ def is_valid(shape: Shape) -> bool:
     for part in shape:
         shell = [(float(x), float(y)) for x, y in part[0]]
         for hole in part[1:]:
-            if not point_in_shape(float(hole[0][0]), float(hole[0][1]), [[shell]]):
+            # a hole may touch its shell at a vertex, so test the middle of an edge
+            mx = (float(hole[0][0]) + float(hole[1][0])) / 2.0
+            my = (float(hole[0][1]) + float(hole[1][1])) / 2.0
+            if not point_in_shape(mx, my, [[shell]]):
                 return False
             for other in part[1:]:
-                if other is not hole and point_in_shape(
-                        float(hole[0][0]), float(hole[0][1]), [[other]]):
+                if other is not hole and point_in_shape(mx, my, [[other]]):
                     return False
     for i, pa in enumerate(shape):
         for j, pb in enumerate(shape):
