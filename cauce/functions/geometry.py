@@ -208,9 +208,22 @@ def trapezoids(shape: Shape) -> list[tuple[float, float, float, float, float, fl
         return []
     xs = set()
     override: dict[tuple[int, float], float] = {}
+    points: dict[float, list[float]] = defaultdict(list)
     for _, a, b in segs:
         xs.add(a[0])
         xs.add(b[0])
+        points[a[0]].append(a[1])
+        points[b[0]].append(b[1])
+
+    def canonical(x: float, y: float) -> float:
+        """One y per geometric point: crossings of three or more edges computed
+        pairwise differ in the last bits, so reuse a known y within 1e-9."""
+        for k in points[x]:
+            if abs(k - y) <= 1e-9 * max(1.0, abs(y)):
+                return k
+        points[x].append(y)
+        return y
+
     n = len(segs)
     for i in range(n):
         _, a, b = segs[i]
@@ -220,18 +233,14 @@ def trapezoids(shape: Shape) -> list[tuple[float, float, float, float, float, fl
                 continue
             p = _intersection(a, b, c, d)
             if p is not None:
+                y = canonical(p[0], p[1])
                 xs.add(p[0])
-                override[(i, p[0])] = p[1]
-                override[(j, p[0])] = p[1]
+                override[(i, p[0])] = y
+                override[(j, p[0])] = y
     xs = sorted(xs)
     # Known points by x (vertices and crossings), to snap interpolated values that
     # float arithmetic puts one ulp away from a point computed another way.
-    known: dict[float, list[float]] = defaultdict(list)
-    for _, a, b in segs:
-        known[a[0]].append(a[1])
-        known[b[0]].append(b[1])
-    for (_, x), y in override.items():
-        known[x].append(y)
+    known = points
 
     def y_at(i: int, x: float) -> float:
         _, a, b = segs[i]

@@ -54,7 +54,7 @@ def test_overlapping_parts_dissolve_with_same_area():
 
 def test_repair_keeps_covered_set_of_random_rings():
     rnd = random.Random(7)
-    for _ in range(40):
+    for _ in range(300):
         ring = [(rnd.randint(0, 20), rnd.randint(0, 20)) for _ in range(rnd.randint(4, 8))]
         shape = [[ring + [ring[0]]]]
         fixed, status = G.repair(shape)
@@ -65,7 +65,7 @@ def test_repair_keeps_covered_set_of_random_rings():
             assert G.is_valid(fixed)
             assert abs(area(fixed) - a) <= 1e-9 * max(1.0, a)
             # points on a lattice agree between the raw even-odd set and the repair
-            for _ in range(30):
+            for _ in range(10):
                 x, y = rnd.uniform(0, 20), rnd.uniform(0, 20)
                 assert G.point_in_shape(x, y, fixed) == _even_odd(x, y, shape)
 
