@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from hashlib import sha256
 
 import numpy as np
@@ -19,8 +20,12 @@ from cauce.session import job_dir, ship_package
 LENGTH = 200
 #: Neighbouring places of which the anchor with the smallest hash is chosen.
 REACH = 128
+#: The same for the second, closer look.
+FINE = 16
 #: Keys that one task looks up at a time, about; and the least number of such lots.
 LOT, LEAST_LOTS = 200_000, 64
+#: A key with a mark, and the mark of keys that need no answer.
+PAIR, SETTLED = np.dtype([("key", "<u8"), ("mark", "<u4")]), (1 << 32) - 1
 _STEP = 1 << 21
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -49,38 +54,76 @@ class _Hashes:
         return _mix((self.sums[stop] - self.sums[start]) * self.back[start])
 
 
-def _anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of a block of texts that end at ``ends``: their places, the hash of the gram
-    there, and the hash of all that ``length``-byte strings around the anchor can cover.
+def _anchors(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Places that equal strings have in common, in a block of texts that end at ``ends``.
 
     Each string of ``length`` bytes holds REACH grams; the one with the smallest hash is its
-    anchor. Equal strings have the same anchor at the same place, whatever surrounds them.
+    anchor. Equal strings have their anchor at the same place, whatever surrounds them.
     """
-    gram, found = length - REACH + 1, []
+    gram, found = length - REACH + 1, [np.zeros(0, np.int64)]
     for core in range(0, len(data), _STEP):
         low, high = max(0, core - 2 * length), min(len(data), core + _STEP + 2 * length)
-        hashes = _Hashes(data[low:high])
         n = high - low
-        stop = np.minimum(ends[np.searchsorted(ends, np.arange(low, high), side="right")] - low, n)
         if n < length:
             continue
-        least = hashes.of(slice(0, n - gram + 1), slice(gram, n + 1))
-        own = least.copy()
+        own = _Hashes(data[low:high]).of(slice(0, n - gram + 1), slice(gram, n + 1))
+        least = own
         for k in range(REACH.bit_length() - 1):
             least = np.minimum(least[:-(1 << k)], least[1 << k:])
-        places = np.arange(len(least))
-        least[places + length > stop[:len(least)]] = 0  # such a string would leave its text
-        most = np.concatenate([np.zeros(REACH - 1, np.uint64), least, np.zeros(len(own) - len(least), np.uint64)])
+        start = np.arange(low, low + len(least))
+        # A string that would leave its text has no anchor.
+        least = np.where(start + length > ends[np.searchsorted(ends, start, side="right")], np.uint64(0), least)
+        most = np.concatenate([np.zeros(REACH - 1, np.uint64), least, np.zeros(REACH - 1, np.uint64)])
         for k in range(REACH.bit_length() - 1):
             most = np.maximum(most[:-(1 << k)], most[1 << k:])
-        at = np.flatnonzero((own == most[:len(own)]) & (most[:len(own)] > 0))
-        at = at[(at + low >= core) & (at + low < core + _STEP)]
-        start = np.concatenate([[0], ends])[np.searchsorted(ends, at + low, side="right")] - low
-        a, b = np.maximum(np.maximum(start, at - REACH + 1), 0), np.minimum(stop[at], at + length)
-        around = _mix(hashes.of(a, b) + (at - a).astype(np.uint64) * np.uint64(1 << 20) + (b - at).astype(np.uint64))
-        found.append((at + low, own[at], around))
-    return tuple(np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64 if k == 0 else np.uint64)
-                 for k in range(3))
+        at = np.flatnonzero((own == most) & (most > 0)) + low
+        found.append(at[(at >= core) & (at < core + _STEP)])
+    return np.concatenate(found)
+
+
+@dataclass
+class _Stretches:
+    """Stretches of up to ``width`` neighbouring starts of strings, the last of which would
+    be at ``place``; texts' edges can cut them short, to ``low`` up to before ``high``.
+
+    ``core`` is a hash of what all strings of a full stretch share, so strings can only
+    equal those of stretches with the same core. ``whole`` is a hash of all that the
+    stretch's strings cover: where it repeats, each of them does.
+    """
+
+    place: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    core: np.ndarray
+    whole: np.ndarray
+
+    @classmethod
+    def at(cls, data: np.ndarray, ends: np.ndarray, place: np.ndarray, width: int, length: int) -> _Stretches:
+        text = np.minimum(np.searchsorted(ends, place, side="right"), len(ends) - 1)
+        low = np.maximum(np.append(0, ends)[text], place - width + 1)
+        high = np.minimum(place, ends[text] - length) + 1
+        some = low < high
+        place, low, high, hashes = place[some], low[some], high[some], _Hashes(data)
+        whole = hashes.of(low, high - 1 + length) + (place - low).astype(np.uint64) * np.uint64(1 << 32) + (high - low).astype(np.uint64)
+        return cls(place, low, high, hashes.of(place, place - width + 1 + length), _mix(whole))
+
+    def keys(self) -> tuple[bytes, bytes]:
+        """Its different cores and wholes, as keys to look up. A core is marked with a hash
+        of its stretch, or with 0 if it has several."""
+        by = np.argsort(self.core)
+        core, whole = self.core[by], self.whole[by]
+        first = np.flatnonzero(np.append(True, core[1:] != core[:-1])) if len(by) else by
+        low, high = (f.reduceat(whole, first) if len(by) else whole for f in (np.minimum, np.maximum))
+        marks = np.where(low == high, low & np.uint64(SETTLED) | np.uint64(1), np.uint64(0))
+        return _pairs(core[first], marks), _pairs(np.unique(self.whole), 0)
+
+    def judge(self, told_core: list[bytes] | None, told_whole: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
+        """Which stretches repeat as a whole, and which must be looked at more closely: their
+        core occurs in different stretches, and no other block looks at the same one."""
+        mixed, shared = (np.frombuffer(b"".join(t or []), PAIR) for t in (told_core, told_whole))
+        _, first, number, count = np.unique(self.whole, return_index=True, return_inverse=True, return_counts=True)
+        look = np.isin(self.core, mixed["key"]) & ~np.isin(self.whole, shared["key"][shared["mark"] == 0])
+        return (count[number] > 1) | np.isin(self.whole, shared["key"]), look & np.isin(np.arange(len(self.whole)), first)
 
 
 def _packed(rows: pa.RecordBatch) -> bytes:
@@ -96,40 +139,56 @@ def _unpacked(rows: bytes) -> pa.RecordBatch:
 
 
 def _write_blocks(docs: DataFrame, length: int) -> DataFrame:
-    """Write the rows in blocks of about 2 MB of text, packed as they are, with each block's
-    anchors. Blocks get their number as they are written, so it stays the same for every
-    later reader."""
+    """Write the rows in blocks of about 2 MB of text, packed as they are, with their
+    anchors. The table is bucketed by block: each later step joins what it knows about the
+    blocks without moving the texts again. Blocks get their number as they are written, so
+    it stays the same for every reader."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in slices(batch):
-                texts = texts_as_bytes(rows.column("text"))
-                data = np.frombuffer(b"".join(texts), np.uint8)
-                place, gram, around = _anchors(data, np.cumsum([len(t) for t in texts]), length)
+                data, ends = _texts(rows)
+                place = _anchors(data, ends, length)
                 yield pa.record_batch({"block": [block], "rows": [_packed(rows)], "place": [place.astype("<u4").tobytes()],
-                                       "gram": [gram.tobytes()], "around": [around.tobytes()], "n": [len(place)]})
+                                       "n": [len(place)]})
                 block += 1
 
-    path = job_dir(docs.sparkSession, "blocks")
-    (docs.mapInArrow(pack, "block long, rows binary, place binary, gram binary, around binary, n long")
-     .write.option("compression", "zstd").parquet(path))
-    return docs.sparkSession.read.parquet(path)
+    spark = docs.sparkSession
+    path, buckets = job_dir(spark, "blocks"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"blocks_{path.rpartition('/')[2]}"
+    (docs.mapInArrow(pack, "block long, rows binary, place binary, n long").repartition(buckets, "block")
+     .write.bucketBy(buckets, "block").option("path", path).option("compression", "zstd").saveAsTable(name))
+    return spark.table(name)
+
+
+def _texts(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts together, and where each ends."""
+    texts = texts_as_bytes(rows.column("text"))
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+
 
+def _pairs(keys: np.ndarray, marks: np.ndarray | int) -> bytes:
+    pairs = np.zeros(len(keys), PAIR)
+    pairs["key"], pairs["mark"] = keys, marks
+    return pairs.tobytes()
 
-def _look_up(keys: DataFrame, lots: int) -> DataFrame:
-    """Let blocks compare their keys. Rows are (block, kind, keys), where keys holds pairs of
-    64-bit numbers, a key and a mark, no key twice. Returns (block, kind, told), where told
-    lists pairs again: the keys that several blocks have, each with 1 for the first of these
-    blocks and 0 for the others. For the kind ``gram`` it lists the keys that come with
-    different marks, or with mark 0.
+
+def _look_up(found: DataFrame, lots: int, *kinds: str) -> DataFrame:
+    """Let blocks compare their keys: the columns that ``kinds`` names, which hold PAIRs, no
+    key twice. Returns (block, told_core, ...) with a list for each kind of what the block
+    is told:
+
+    - ``core``: its keys that come with different marks somewhere, or with mark 0;
+    - ``whole``: its keys that other blocks have too, marked 1 in the first of these blocks;
+    - ``string``: the marks of such keys, less SETTLED ones.
 
     Keys are dealt by value into lots of bounded size. A key that every block has counts once
     for each, so a passage that most documents share makes no lot much larger."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, kind, raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                pairs = np.frombuffer(raw, np.uint64).reshape(-1, 2)
-                lot = (pairs[:, 0] % np.uint64(lots)).astype(np.int64)
+            for block, kind, raw in ((row["block"], kind, row[kind]) for row in batch.to_pylist() for kind in kinds):
+                pairs = np.frombuffer(raw, PAIR)
+                lot = (pairs["key"] % np.uint64(lots)).astype(np.int64)
                 by = np.argsort(lot, kind="stable")
                 parts = np.split(pairs[by], np.flatnonzero(np.diff(lot[by])) + 1) if len(by) else []
                 yield pa.record_batch({"lot": np.unique(lot), "block": np.full(len(parts), block, np.int64),
@@ -137,54 +196,34 @@ def _look_up(keys: DataFrame, lots: int) -> DataFrame:
                                        "keys": pa.array([p.tobytes() for p in parts], pa.binary())})
 
     def meet(lot: pa.Table) -> pa.Table:
-        lot = lot.sort_by("block")
-        each = [np.frombuffer(k, np.uint64).reshape(-1, 2) for k in lot.column("keys").to_pylist()]
+        lot, kind = lot.sort_by("block"), lot.column("kind")[0].as_py()
+        each = [np.frombuffer(k, PAIR) for k in lot.column("keys").to_pylist()]
         owner = np.repeat(np.arange(len(each)), [len(k) for k in each])
-        key, mark = np.concatenate(each).T
-        by = np.lexsort((owner, key))
-        key, mark, owner = key[by], mark[by], owner[by]
-        new = np.append(True, key[1:] != key[:-1])
+        pairs = np.concatenate(each)
+        by = np.argsort(pairs["key"], kind="stable")
+        pairs, owner = pairs[by], owner[by]
+        new = np.append(True, pairs["key"][1:] != pairs["key"][:-1])
         first, number = np.flatnonzero(new), np.cumsum(new) - 1
-        if lot.column("kind")[0].as_py() == "gram":
-            odd = np.logical_or.reduceat((mark != mark[first][number]) | (mark == 0), first)
+        if kind == "core":
+            tell = np.logical_or.reduceat((pairs["mark"] != pairs["mark"][first][number]) | (pairs["mark"] == 0), first)[number]
         else:
-            odd = np.bincount(number) > 1
-        tell = odd[number]
-        pairs, owner = np.stack([key, new.astype(np.uint64)], 1)[tell], owner[tell]
+            tell = (np.bincount(number) > 1)[number]
+        if kind == "whole":
+            pairs["mark"] = new
+        if kind == "string":
+            pairs = pairs["mark"]
+            tell &= pairs != SETTLED
+        pairs, owner = pairs[tell], owner[tell]
         ends = np.cumsum(np.bincount(owner, minlength=len(each)))[:-1]
         told = [t.tobytes() for t in np.split(pairs[np.argsort(owner, kind="stable")], ends)]
         return pa.table({"block": lot.column("block"), "kind": lot.column("kind"), "told": pa.array(told, pa.binary())})
 
-    return (keys.mapInArrow(deal, "lot long, block long, kind string, keys binary")
-            .groupBy("kind", "lot").applyInArrow(meet, "block long, kind string, told binary"))
-
-
-def _told(answers: DataFrame, *kinds: str) -> DataFrame:
-    """One row per block, with an array of answers for each kind."""
+    answers = (found.select("block", *kinds).mapInArrow(deal, "lot long, block long, kind string, keys binary")
+               .groupBy("kind", "lot").applyInArrow(meet, "block long, kind string, told binary"))
     return answers.where("length(told) > 0").groupBy("block").agg(
         *(F.collect_list(F.when(F.col("kind") == k, F.col("told"))).alias(f"told_{k}") for k in kinds))
 
 
-def _keys(told: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
-    key, mark = np.frombuffer(b"".join(told or []), np.uint64).reshape(-1, 2).T
-    return key, mark
-
-
-def _anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different grams and surroundings of each block. A gram is marked with a hash of
-    its surroundings, or with 0 if the block has it in several."""
-    for batch in batches:
-        for block, gram, around in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            gram, around = np.frombuffer(gram, np.uint64), np.frombuffer(around, np.uint64)
-            by = np.argsort(gram)
-            first = np.flatnonzero(np.append(True, gram[by][1:] != gram[by][:-1])) if len(by) else by
-            low, high = (f.reduceat(around[by], first) if len(by) else around for f in (np.minimum, np.maximum))
-            marks = np.where(low == high, low | np.uint64(1), np.uint64(0))
-            once = np.unique(around)
-            yield pa.record_batch({"block": [block] * 2, "kind": ["gram", "around"], "keys": [
-                np.stack([gram[by][first], marks], 1).tobytes(), np.stack([once, np.zeros_like(once)], 1).tobytes()]})
-
-
 def _spread(n: int, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """A mask of n places that the stretches from start to before stop cover."""
     edge = np.zeros(n + 1, np.int64)
@@ -193,46 +232,68 @@ def _spread(n: int, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     return np.cumsum(edge[:-1]) > 0
 
 
-def _find_in_block(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _row(block: int, known: np.ndarray | None, place: np.ndarray, keys: dict[str, bytes]) -> pa.RecordBatch:
+    return pa.record_batch({
+        "block": pa.array([block], pa.int64()), "known": pa.array([known is not None and np.packbits(known).tobytes() or b""]),
+        "place": pa.array([place.astype("<u4").tobytes()], pa.binary()), "n": pa.array([len(place)], pa.int64()),
+        **{k: pa.array([keys.get(k, b"")], pa.binary()) for k in ("core", "whole", "string")}})
+
+
+_FOUND = "block long, known binary, place binary, n long, core binary, whole binary, string binary"
+
+
+def _first_keys(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The stretches that share an anchor, to be looked up."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                texts = texts_as_bytes(_unpacked(row["rows"]).column("text"))
-                data = np.frombuffer(b"".join(texts), np.uint8)
-                ends = np.cumsum([len(t) for t in texts])
                 place = np.frombuffer(row["place"], "<u4").astype(np.int64)
-                gram, around = np.frombuffer(row["gram"], np.uint64), np.frombuffer(row["around"], np.uint64)
-                text = np.searchsorted(ends, place, side="right")
-                low = np.maximum(np.append(0, ends)[text], place - REACH + 1)
-                high = np.minimum(place, ends[text] - length) + 1
-
-                _, first, number, count = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
-                shared, leads = _keys(row["told_around"])
-                # Where all surroundings of an anchor repeat, so does every string in them.
-                repeated = (count[number] > 1) | np.isin(around, shared)
-                known = _spread(len(data), low[repeated], high[repeated])
-                # Other strings can still repeat if their gram does. Each surrounding of such
-                # a gram is looked at in one place of the corpus only.
-                open_ = np.isin(gram, _keys(row["told_gram"])[0]) & ~np.isin(around, shared[leads == 0])
-                open_ &= np.isin(np.arange(len(place)), first)
-                starts = np.flatnonzero(_spread(len(data), low[open_], high[open_]))
+                core, whole = _Stretches.at(*_texts(_unpacked(row["rows"])), place, REACH, length).keys()
+                yield _row(row["block"], None, place[:0], {"core": core, "whole": whole})
+    return find
+
+
+def _narrow(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Settle the stretches that repeat as a whole, and cut those that may repeat in part
+    into FINE ones."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                data, ends = _texts(_unpacked(row["rows"]))
+                now = _Stretches.at(data, ends, np.frombuffer(row["place"], "<u4").astype(np.int64), REACH, length)
+                repeated, look = now.judge(row["told_core"], row["told_whole"])
+                known = _spread(len(data), now.low[repeated], now.high[repeated])
+                text = np.append(0, ends)[np.searchsorted(ends, now.place[look], side="right")]
+                parts = now.place[look][:, None] - np.arange(0, REACH, FINE)
+                fine = _Stretches.at(data, ends, np.unique(parts[parts >= text[:, None]]), FINE, length)
+                core, whole = fine.keys()
+                yield _row(row["block"], known, fine.place, {"core": core, "whole": whole})
+    return find
+
+
+def _sort_rest(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sort the strings of all stretches that may still repeat in part. Equal neighbours
+    repeat within the block; each different string gives a key for the other blocks."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                data, ends = _texts(_unpacked(row["rows"]))
+                now = _Stretches.at(data, ends, np.frombuffer(row["found"], "<u4").astype(np.int64), FINE, length)
+                repeated, look = now.judge(row["told_core"], row["told_whole"])
+                known = _mask(row["known"], len(data)) | _spread(len(data), now.low[repeated], now.high[repeated])
+                starts = np.flatnonzero(_spread(len(data), now.low[look], now.high[look]))
                 order, same = sort_suffixes(data, starts, length) if len(starts) else (starts, np.zeros(0, bool))
                 heads = np.flatnonzero(~same)
                 size = np.diff(np.append(heads, len(order)))
-                keys = _Hashes(data).of(order[heads], order[heads] + length)
                 known[order[np.repeat(size > 1, size)]] = True
-                yield pa.record_batch({"block": [row["block"]], "known": [np.packbits(known).tobytes()],
-                                       "starts": [order[heads].astype("<u4").tobytes()], "strings": [keys.tobytes()],
-                                       "n": [len(heads)]})
+                at = order[heads]
+                keys = _pairs(_Hashes(data).of(at, at + length), np.where(known[at], SETTLED, at))
+                yield _row(row["block"], known, at, {"string": keys})
     return find
 
 
-def _string_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, strings in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            keys = np.unique(np.frombuffer(strings, np.uint64))
-            yield pa.record_batch({"block": [block], "kind": ["string"],
-                                   "keys": [np.stack([keys, np.zeros_like(keys)], 1).tobytes()]})
+def _mask(bits: bytes, n: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bits, np.uint8), count=n).astype(bool)
 
 
 def _lots(table: DataFrame) -> int:
@@ -245,22 +306,28 @@ def _cut_repeats(docs: DataFrame, length: int, finish: Callable[[pa.RecordBatch,
     texts' bytes and the masks of repeated ones into the result.
 
     1. Rows are written in blocks, with anchors: places that equal strings have in common.
-    2. Blocks compare their anchors, which settles whole copies and all that is unique.
-    3. Each block sorts the suffixes that remain. Equal neighbours repeat within the block.
-    4. Blocks compare one key for each different string that is left.
+    2. Blocks compare the stretches of strings around their anchors. This settles whole
+       copies and all that is unique, and leaves the edges of shared passages.
+    3. The same with shorter stretches leaves a few strings at each edge.
+    4. Each block sorts the suffixes that remain; equal neighbours repeat.
+    5. Blocks compare one key for each different string that is left.
     """
     spark = docs.sparkSession
     ship_package(spark)
     blocks = _write_blocks(docs, length)
-    anchors = blocks.select("block", "gram", "around").mapInArrow(_anchor_keys, "block long, kind string, keys binary")
-    told = _told(_look_up(anchors, _lots(blocks)), "gram", "around")
-    path = job_dir(spark, "strings")
-    (blocks.drop("n").join(told, "block", "left")
-     .mapInArrow(_find_in_block(length), "block long, known binary, starts binary, strings binary, n long")
-     .write.option("compression", "zstd").parquet(path))
-    found = spark.read.parquet(path)
-    strings = found.select("block", "strings").mapInArrow(_string_keys, "block long, kind string, keys binary")
-    answers = found.drop("n").join(_told(_look_up(strings, _lots(found)), "string"), "block", "left")
+
+    def write(found: DataFrame, name: str) -> DataFrame:
+        path = job_dir(spark, name)
+        found.write.option("compression", "zstd").parquet(path)
+        return spark.read.parquet(path)
+
+    first = blocks.drop("n").mapInArrow(_first_keys(length), _FOUND)
+    fine = write(blocks.drop("n").join(_look_up(first, _lots(blocks), "core", "whole"), "block", "left")
+                 .mapInArrow(_narrow(length), _FOUND), "stretches")
+    rest = write(blocks.select("block", "rows").join(fine.select("block", "known", F.col("place").alias("found")), "block")
+                 .join(_look_up(fine, _lots(fine), "core", "whole"), "block", "left")
+                 .mapInArrow(_sort_rest(length), _FOUND), "strings")
+    answers = rest.select("block", "known").join(_look_up(rest, _lots(rest), "string"), "block", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,9 +335,8 @@ def _cut_repeats(docs: DataFrame, length: int, finish: Callable[[pa.RecordBatch,
                 rows = _unpacked(row["rows"])
                 texts = [np.frombuffer(t, np.uint8) for t in texts_as_bytes(rows.column("text"))]
                 ends = np.cumsum([len(t) for t in texts])
-                known = np.unpackbits(np.frombuffer(row["known"], np.uint8), count=int(ends[-1])).astype(bool)
-                again = np.isin(np.frombuffer(row["strings"], np.uint64), _keys(row["told_string"])[0])
-                known[np.frombuffer(row["starts"], "<u4")[again]] = True
+                known = _mask(row["known"], int(ends[-1]))
+                known[np.frombuffer(b"".join(row["told_string"] or []), "<u4")] = True
                 start = np.flatnonzero(known)
                 yield finish(rows, texts, np.split(_spread(len(known), start, start + length), ends[:-1]))
 
