@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +15,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from cauce.llm.arrow import slices, texts_as_bytes
 from cauce.session import job_dir, ship_package
 
 SEQUENCE_TOKENS = 2048
-#: Words whose ids one worker remembers.
-_REMEMBERED = 400_000
+#: New words after which a worker forgets those that it has not met since the last time.
+_REMEMBERED = 300_000
 _PUNCTUATION = b".,;:!?"
+#: How the tokenizer splits lower-case ASCII text.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Byte-level vocabularies write bytes without a visible Latin-1 character as U+0100 onwards.
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
-class WordIds(dict):
+class WordIds:
     """The ids of white-space separated words, as little-endian 32-bit integers.
 
     The tokenizer drops white space and never joins words across it, so a text's ids are
@@ -31,32 +37,50 @@ class WordIds(dict):
     """
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.letters = ByteLevel(add_prefix_space=False, use_regex=False)
         self.model = self.tokenizer.model
+        self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_PUNCTUATION)
-        text = stem.decode()
-        if stem != word and text and text[-1].isalpha():
-            # Punctuation after a letter is always encoded apart from the letters.
-            ids = self[stem] + self[word[len(stem):]]
-        elif (low := text.lower()).isalpha() and stem == word and "Σ" not in text and unicodedata.is_normalized("NFC", text):
-            # Composed lower-case letters pass the normaliser and the splitter as they are.
+    def encode(self, text: bytes) -> bytes:
+        words = text.lower().split()
+        if len(self.known) >= _REMEMBERED:
+            self.before, self.known = self.known, {}
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            for k, word in enumerate(words):
+                if ids[k] is None:
+                    ids[k] = self._word(word)
+        return b"".join(ids)
+
+    def _word(self, word: bytes) -> bytes:
+        ids = self.known.get(word) or self.before.get(word) or self._encode_word(word)
+        self.known[word] = ids
+        return ids
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isascii() and text.isprintable():
+            # These pass the normaliser as they are, and each piece is encoded apart.
+            pieces = [text] if text.isalpha() else _PIECES.findall(text)
+            if len(pieces) > 1:
+                return b"".join(self._word(p.encode()) for p in pieces)
+        elif (stem := word.rstrip(_PUNCTUATION)) != word and stem.decode()[-1:].isalpha():
+            return self._word(stem) + self._word(word[len(stem):])
+        elif (low := text.lower()).isalpha() and "Σ" not in text and unicodedata.is_normalized("NFC", text):
+            # So do composed lower-case letters, once their bytes are written as characters.
             # (A capital sigma is left to the tokenizer: its lower case depends on its place.)
-            piece = low if low.isascii() else self.letters.pre_tokenize_str(low)[0][0]
-            ids = np.array([t.id for t in self.model.tokenize(piece)], "<u4").tobytes()
+            pieces = [low.encode().decode("latin-1").translate(_BYTE_LETTERS)]
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        self[word] = ids
-        return ids
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", [t.id for p in pieces for t in self.model.tokenize(p)]).tobytes()
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.lower().split()))
+
+@lru_cache(maxsize=1)
+def load_words(tokenizer_json: str) -> WordIds:
+    """The words of a worker, which all its tasks share."""
+    return WordIds(tokenizer_json)
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -72,7 +96,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
         shared = spark.sparkContext.broadcast(file.read())  # one vocabulary, a few MB
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, start = WordIds(shared.value), TaskContext.get().partitionId(), 0
+        words, part, start = load_words(shared.value), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for rows in slices(batch):
