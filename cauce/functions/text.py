@@ -9,6 +9,7 @@ marks. Both tables are generated from ``unicodedata`` at import, not written out
 from __future__ import annotations
 
 import functools
+import json
 import unicodedata
 
 from pyspark.sql import Column
@@ -41,8 +42,8 @@ def _ranges(codes: list[int]) -> str:
 
 
 @functools.lru_cache(maxsize=1)
-def _fold_tables() -> tuple[str, str, str]:
-    src, dst, drop = [], [], []
+def _fold_tables() -> tuple[str, str, str, str, str]:
+    src, dst, drop, several = [], [], [], {}
     combining = []
     for cp in range(0x110000):
         if 0xD800 <= cp <= 0xDFFF:
@@ -60,9 +61,12 @@ def _fold_tables() -> tuple[str, str, str]:
             dst.append(base)
         elif not base:
             drop.append(ch)
+        else:
+            several[ch] = base
     # translate deletes matching characters that have no counterpart, so the
     # characters to drop go last.
-    return "".join(src + drop), "".join(dst), "[" + _ranges(combining) + "]"
+    return ("".join(src + drop), "".join(dst), "[" + _ranges(combining) + "]",
+            "[" + _ranges([ord(c) for c in several]) + "]", json.dumps(several))
 
 
 def strip_ws(c: Column) -> Column:
@@ -71,9 +75,13 @@ def strip_ws(c: Column) -> Column:
 
 
 def fold(c: Column) -> Column:
-    """NFKD with combining marks removed, for characters that fold to one character."""
-    src, dst, marks = _fold_tables()
-    return F.regexp_replace(F.translate(c, src, dst), marks, "")
+    """NFKD with combining marks removed."""
+    src, dst, marks, odd, several = _fold_tables()
+    # Few texts hold a character that folds to several, such as a ligature.
+    parts = F.from_json(F.lit(several), "map<string,string>")
+    spelt = F.when(c.rlike(odd), F.array_join(F.transform(
+        F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(parts, ch), ch)), "")).otherwise(c)
+    return F.regexp_replace(F.translate(spelt, src, dst), marks, "")
 
 
 def fold_lower(c: Column) -> Column:

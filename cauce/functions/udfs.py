@@ -151,7 +151,10 @@ def _number(v):
     if isinstance(v, bool):
         return False, None
     if isinstance(v, (int, float)):
-        f = float(v)
+        try:
+            f = float(v)
+        except OverflowError:  # a whole number beyond the range of a double
+            return False, None
         return (True, f) if math.isfinite(f) else (False, None)
     if isinstance(v, str) and _NUMERIC_TEXT.fullmatch(v.strip()):
         f = float(v)
@@ -166,7 +169,7 @@ def check_extraction(payload):
         return bad
     try:
         obj = json.loads(payload.strip())
-    except ValueError:
+    except (ValueError, RecursionError):
         return bad
     if not isinstance(obj, dict):
         return bad

@@ -142,7 +142,8 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def connections_value(c: Column) -> Column:
     t = strip_ws(c.cast("string"))
-    return F.when(t.rlike(_NUMBER), t.try_cast("double"))
+    number = F.when(t.rlike(_NUMBER), t.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def coerce_connections(raw: DataFrame) -> DataFrame:
@@ -289,10 +290,11 @@ PLACE_KEYS_SQL = (f"SELECT objectid, run_id, {_PROVINCE_KEY_SQL} AS province_key
 
 # Affected connections as a plain decimal number.
 COERCE_CONNECTIONS_SQL = (
+    "SELECT objectid, run_id, CASE WHEN isfinite(n) THEN n END AS connections FROM ("
     "SELECT objectid, run_id, CASE WHEN regexp_full_match("
     + sql_strip("n_de_conexiones_afectadas")
     + ", '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST("
-    + sql_strip("n_de_conexiones_afectadas") + " AS DOUBLE) END AS connections FROM outage_raw"
+    + sql_strip("n_de_conexiones_afectadas") + " AS DOUBLE) END AS n FROM outage_raw)"
 )
 
 # Zone label from locality, sector and district.

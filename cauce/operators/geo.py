@@ -25,13 +25,14 @@ from cauce.session import ship_package
 def coverage_flag(lat: Column, lon: Column, lat_box=config.COVERAGE_LAT,
                   lon_box=config.COVERAGE_LON) -> Column:
     """Inside the service box (inclusive); null when either coordinate is null."""
-    return lat.between(lat_box[0], lat_box[1]) & lon.between(lon_box[0], lon_box[1])
+    inside = lat.between(lat_box[0], lat_box[1]) & lon.between(lon_box[0], lon_box[1])
+    return F.when(lat.isNotNull() & lon.isNotNull(), inside)
 
 
 # Coordinate requests flagged by the service box.
 IN_COVERAGE_SQL = (
-    "SELECT request_id, lat, lon, lat BETWEEN -13.6 AND -10.2 AND lon BETWEEN -77.9 AND -76.0 "
-    "AS in_coverage FROM place_requests WHERE channel IN ('gps', 'click')")
+    "SELECT request_id, lat, lon, CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN "
+    "lat BETWEEN -13.6 AND -10.2 AND lon BETWEEN -77.9 AND -76.0 END AS in_coverage FROM place_requests WHERE channel IN ('gps', 'click')")
 
 
 def in_coverage(requests: DataFrame) -> DataFrame:

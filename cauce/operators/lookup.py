@@ -52,7 +52,7 @@ def request_locations(requests: DataFrame, outages: DataFrame,
     rr = places.resolved_requests(requests, outages, cutoff)
     counts = (places.place_matches(rr, outages)
               .groupBy("m_resolved", "m_province").agg(F.count(F.lit(1)).alias("n")))
-    names = req.filter(F.col("lat").isNull()).select("request_id").join(rr, "request_id")
+    names = req.filter(F.col("lat").isNull()).select("request_id").join(rr, "request_id", "left")
     cond = ((F.col("resolved") == F.col("m_resolved"))
             & F.col("province_used").eqNullSafe(F.col("m_province")))
     names = names.join(counts, cond, "left")

@@ -100,7 +100,10 @@ def resolve_places(requests: DataFrame, outages: DataFrame,
     provs = sorted(by_province)
     pmap = (F.map_from_arrays(F.lit(provs), F.lit([by_province[p] for p in provs]))
             if by_province else F.create_map().cast("map<string,array<string>>"))
-    opts = F.coalesce(F.try_element_at(pmap, F.col("province_used")), F.lit(all_districts))
+    none = F.array().cast("array<string>")  # a province without named districts offers none
+    every = F.lit(all_districts) if all_districts else none
+    opts = F.when(F.col("province_used").isNull(), every).otherwise(
+        F.coalesce(F.try_element_at(pmap, F.col("province_used")), none))
     t = place_key(F.col("district_text"))
     staged = materialize(with_prov.withColumn("_t", t)).withColumn("_o", opts)
     resolved, method = _strict_tiers(F.col("_t"), F.col("_o"))
@@ -115,6 +118,8 @@ def resolve_places(requests: DataFrame, outages: DataFrame,
     if by_province:
         fuzzy_by = make_grouped_fuzzy_udf(by_province, cutoff)
         parts.append(narrowed.withColumn("_r", fuzzy_by(F.col("_t"), F.col("province_used"))))
+    else:
+        parts.append(narrowed.withColumn("_r", F.lit(None).cast("string")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p.withColumn(

@@ -195,15 +195,17 @@ def merge_extractions(parsed: DataFrame, extractions: DataFrame) -> DataFrame:
 
 def plain_text(content: Column) -> Column:
     """Text of a message stored as a string or as a JSON list of content blocks."""
-    blocks = F.from_json(content, "array<string>")
+    # Inside brackets the whole text must parse, and as one value: the parser alone
+    # would stop after the first one.
+    whole = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<array<string>>")
+    blocks = F.when((F.size(whole) == 1) & content.rlike(r"^\s*\["), F.get(whole, 0))
 
     def is_object(b: Column) -> Column:
         return b.isNotNull() & F.ltrim(b).startswith("{")
 
     parts = F.transform(F.filter(blocks, is_object),
                         lambda b: F.coalesce(F.get_json_object(b, "$.text"), F.lit("")))
-    is_list = blocks.isNotNull() & F.ltrim(content).startswith("[")
-    joined = F.when(is_list, F.array_join(parts, "")).otherwise(content)
+    joined = F.when(blocks.isNotNull(), F.array_join(parts, "")).otherwise(content)
     return F.coalesce(strip_ws(joined), F.lit(""))
 
 

@@ -191,6 +191,15 @@ def status_counts(spark, folder, as_of=REPORT_AS_OF):
     return lookup.status_counts(locations, m, as_of).drop("outcome")
 
 
+def _lights(requests, outages, as_of):
+    """The status light of location requests, whichever batch or table they come from."""
+    from cauce.operators import lookup
+
+    locations = materialize(lookup.request_locations(requests, outages))
+    m = lookup.key_matches(requests, outages, locations)
+    return lookup.traffic_light(lookup.status_counts(locations, m, as_of))
+
+
 def traffic_light(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import lookup
 
@@ -509,7 +518,7 @@ def refresh_stream(spark, folder, root=None):
 
     root = root or job_dir(spark, "refresh_stream")
     q = streams.refresh_stream(spark, os.path.join(folder, "extract_runs.parquet"),
-                               tables.outage_raw(spark, folder), root)
+                               lambda session: tables.outage_raw(session, folder), root)
     q.awaitTermination()
     return streams.published_rows(spark, root)
 
@@ -522,10 +531,12 @@ def status_stream(spark, folder, root=None):
     from cauce.streaming import streams
 
     root = root or job_dir(spark, "status_stream")
-    runs = tables.extract_runs(spark, folder)
-    versions = materialize(sessions.record_versions(tables.outage_raw(spark, folder), runs))
-    q = streams.status_stream(spark, os.path.join(folder, "place_requests.parquet"),
-                              versions, runs, root)
+
+    def exports(session):
+        runs = tables.extract_runs(session, folder)
+        return materialize(sessions.record_versions(tables.outage_raw(session, folder), runs)), runs
+
+    q = streams.status_stream(spark, os.path.join(folder, "place_requests.parquet"), exports, root)
     q.awaitTermination()
     return streams.answers(spark, root).select(
         "request_id", "snapshot_run_id", "outcome", "light", "without_water",
@@ -539,9 +550,11 @@ def session_stream(spark, folder, root=None, as_of=REPORT_AS_OF):
     from cauce.streaming import streams
 
     root = root or job_dir(spark, "session_stream")
+    outages = materialize(current_outages(spark, folder, as_of))
     q = streams.session_stream(spark, os.path.join(folder, "place_requests.parquet"),
                                os.path.join(folder, "chat_messages.parquet"),
-                               _district_keys(spark, folder, as_of), root)
+                               _district_keys(spark, folder, as_of),
+                               lambda requests: _lights(requests, outages, as_of), root)
     q.awaitTermination()
     return streams.latest_by_key(spark, os.path.join(root, "turns"), "turn_id").select(
         "turn_id", "session_id", "loc_kind", "lat", "lon", "district", "province", "set_seq")

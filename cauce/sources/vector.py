@@ -71,6 +71,16 @@ def decode_gpkg(content: bytes) -> list[tuple[dict, bytes | None]]:
     return rows
 
 
+def short_names(columns: list[str]) -> dict[str, str]:
+    """Shapefile field names of columns: their first 10 characters, or 8 and a number
+    where an earlier column has the same ones."""
+    out: dict[str, str] = {}
+    for c in columns:
+        tries = [c[:10], *(f"{c[:8]}_{k}" for k in range(1, 10))]
+        out[c] = next(t for t in tries if t not in out.values())
+    return out
+
+
 def _read_dbf(data: bytes) -> list[dict]:
     n, header_len, record_len = struct.unpack_from("<IHH", data, 4)
     fields = []
@@ -78,7 +88,8 @@ def _read_dbf(data: bytes) -> list[dict]:
     while data[off] != 0x0D:
         name = data[off:off + 11].split(b"\x00")[0].decode("latin-1")
         ftype = chr(data[off + 11])
-        width = data[off + 16]
+        # Text fields over 255 bytes keep the high byte where numbers have their decimals.
+        width = data[off + 16] + (data[off + 17] << 8 if ftype == "C" else 0)
         fields.append((name, ftype, width))
         off += 32
     out = []
@@ -91,7 +102,8 @@ def _read_dbf(data: bytes) -> list[dict]:
         vals = {}
         p = 1
         for name, ftype, width in fields:
-            raw = rec[p:p + width].decode("utf-8", errors="replace").strip()
+            raw = rec[p:p + width].decode("utf-8", errors="replace")
+            raw = raw.rstrip(" ") if ftype == "C" else raw.strip()
             p += width
             vals[name] = None if raw == "" else raw
         out.append(vals)
@@ -159,8 +171,7 @@ def read_vector_files(spark: SparkSession, path: str, columns: list[str],
                       types: dict[str, str] | None = None) -> DataFrame:
     """Every GeoPackage and zipped Shapefile under ``path`` as one table.
 
-    Attribute names are matched to ``columns``; a Shapefile's 10-character field
-    names are matched by prefix. ``types`` casts columns from text.
+    Attribute names are matched to ``columns``, in a Shapefile by their ``short_names``. ``types`` casts columns from text.
     """
     ship_package(spark)
     files = (spark.read.format("binaryFile")
@@ -168,14 +179,9 @@ def read_vector_files(spark: SparkSession, path: str, columns: list[str],
              .select("path", "content"))
     files = files.repartition(F.col("path"))
     decoded = files.groupBy("path").applyInPandas(_decode_files, _ROWS_TYPE)
-    prefix = {c[:10]: c for c in columns}
     rec = F.from_json(F.col("record"), T.MapType(T.StringType(), T.StringType()))
-    fields = []
-    for c in columns:
-        short = c[:10]
-        val = F.coalesce(rec.getItem(c), rec.getItem(short)) if prefix.get(short) == c \
-            else rec.getItem(c)
-        fields.append(val.alias(c))
+    fields = [F.coalesce(rec.getItem(c), rec.getItem(short)).alias(c)
+              for c, short in short_names(columns).items()]
     out = decoded.select(*fields, "geometry", "source_file")
     for c, t in (types or {}).items():
         out = out.withColumn(c, F.col(c).cast(t))
@@ -219,5 +225,8 @@ def read_latest_drop(spark: SparkSession, folder: str, columns: list[str],
     for c, t in (types or {}).items():
         if c in df.columns:
             df = df.withColumn(c, F.col(c).cast(t))
+    # A file without any shape may have no binary column.
+    binary = isinstance(df.schema["geometry"].dataType, T.BinaryType)
+    shape = F.col("geometry") if binary else F.lit(None).cast("binary").alias("geometry")
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
-                       for c in columns], "geometry", F.lit(name).alias("source_file"))
+                       for c in columns], shape, F.lit(name).alias("source_file"))

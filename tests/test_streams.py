@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from cauce.plans import jobs
+from cauce.streaming import streams
 
 
 def _bag(df):
@@ -27,6 +28,9 @@ def test_session_stream_equals_batch(spark, data_dir):
     streamed = _bag(jobs.session_stream(spark, folder, root))
     batch = _bag(jobs.carry_location(spark, folder))
     assert streamed == batch
+    side = streams.latest_by_key(spark, os.path.join(root, "changes"), "request_id")
+    wanted = jobs.location_changes(spark, folder)
+    assert _bag(side.select(wanted.columns)) == _bag(wanted)
 
 
 def test_status_stream_one_answer_per_request(spark, data_dir):
