@@ -61,7 +61,7 @@ def _fold_tables() -> tuple[str, str, str, str, str]:
             dst.append(base)
         elif not base:
             drop.append(ch)
-        else:
+        elif not 0xAC00 <= cp <= 0xD7A3:  # Korean syllables stay whole, which keeps the table small
             several[ch] = base
     # translate deletes matching characters that have no counterpart, so the
     # characters to drop go last.
