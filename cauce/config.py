@@ -74,6 +74,3 @@ MAX_FINE_CELLS = 8
 # split into CELL_SPLIT x CELL_SPLIT sub-cells before its union is computed.
 MAX_CELL_SHAPES = 64
 CELL_SPLIT = 8
-
-# Upper bound on the place-name gazetteer kept in memory for name matching.
-MAX_GAZETTEER = 20_000

@@ -86,44 +86,11 @@ def geojson_geometry_udf(geom: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def _closest(sm: difflib.SequenceMatcher, t, options, cutoff: float):
-    best, best_score = None, -1.0
-    if t:
-        sm.set_seq2(t)
-        for o in options:
-            sm.set_seq1(o)
-            if sm.real_quick_ratio() < cutoff or sm.quick_ratio() < cutoff:
-                continue
-            r = sm.ratio()
-            if r >= cutoff and r >= best_score:
-                best, best_score = o, r
-    return best
-
-
-def make_grouped_fuzzy_udf(options_by_group: dict, cutoff: float):
-    """As :func:`make_fuzzy_udf`, with the options chosen by a second column."""
-    groups = {k: sorted(v) for k, v in options_by_group.items()}
-
-    @F.pandas_udf(T.StringType())
-    def fuzzy(names: pd.Series, group: pd.Series) -> pd.Series:
-        sm = difflib.SequenceMatcher(autojunk=False)
-        return pd.Series([_closest(sm, t, groups.get(g, []), cutoff)
-                          for t, g in zip(names, group)], dtype=object)
-
-    return fuzzy
-
-
-def make_fuzzy_udf(options: list[str], cutoff: float):
-    """Closest option by Ratcliff-Obershelp ratio (option first, query second),
-    at or above the cutoff, ties to the greatest option; None if none."""
-    opts = sorted(options)
-
-    @F.pandas_udf(T.StringType())
-    def fuzzy(names: pd.Series) -> pd.Series:
-        sm = difflib.SequenceMatcher(autojunk=False)
-        return pd.Series([_closest(sm, t, opts, cutoff) for t in names], dtype=object)
-
-    return fuzzy
+@F.pandas_udf(T.DoubleType())
+def spelling_ratio_udf(option: pd.Series, name: pd.Series) -> pd.Series:
+    """Ratcliff-Obershelp ratio of two strings, option first."""
+    return pd.Series([difflib.SequenceMatcher(None, o, t, autojunk=False).ratio()
+                      for o, t in zip(option, name)], dtype="float64")
 
 
 EXTRACTION_TYPE = T.StructType([

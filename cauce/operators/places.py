@@ -2,75 +2,97 @@
 
 Tiers, on the folded name: exact match, then the only option containing it or
 contained in it, then the closest spelling by Ratcliff-Obershelp ratio at or
-above a cutoff. The first two tiers run in the JVM against the gazetteer as a
-literal array; only names left over reach the Python fuzzy tier. Names are
-resolved once per distinct text and joined back to the requests.
-
-The gazetteer is the distinct set of district (or province) keys: it is bounded
-by geography, not by data volume, and its size is checked before use.
+above a cutoff. Names and options meet in an equi-join on short character
+sequences that any acceptable pair must share, so neither list is ever held in
+one place and both may grow with the data. Names are resolved once per distinct
+text and joined back to the requests.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cauce import config
 from cauce.functions.text import place_key
-from cauce.functions.udfs import make_fuzzy_udf, make_grouped_fuzzy_udf
+from cauce.functions.udfs import spelling_ratio_udf
 from cauce.session import materialize, ship_package
 
-
-def gazetteer(outages: DataFrame, column: str = "district_key",
-              limit: int = config.MAX_GAZETTEER) -> list[str]:
-    """Sorted distinct non-empty keys; fails if the set exceeds ``limit``."""
-    keys = (outages.select(column).filter(F.col(column) != "").distinct()
-            .limit(limit + 1).collect())
-    if len(keys) > limit:
-        raise ValueError(f"gazetteer of {column} exceeds {limit} names")
-    return sorted(r[0] for r in keys)
-
-
-def province_gazetteer(outages: DataFrame, limit: int = config.MAX_GAZETTEER) -> dict:
-    """Province key -> sorted district keys, for narrowing by a resolved province."""
-    rows = (outages.filter((F.col("district_key") != "") & (F.col("province_key") != ""))
-            .select("province_key", "district_key").distinct().limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"province gazetteer exceeds {limit} entries")
-    out: dict[str, list[str]] = {}
-    for p, d in rows:
-        out.setdefault(p, []).append(d)
-    return {p: sorted(v) for p, v in out.items()}
-
-
-def _strict_tiers(t: Column, options: Column) -> tuple[Column, Column]:
-    exact = F.array_contains(options, t)
-    cont = F.filter(options, lambda o: (F.instr(o, t) > 0) | (F.instr(t, o) > 0))
-    unique = F.size(cont) == 1
-    resolved = F.when(t == "", F.lit(None)).when(exact, t).when(unique, F.get(cont, 0))
-    method = (F.when(t == "", F.lit("none")).when(exact, F.lit("exact"))
-              .when(unique, F.lit("containment")))
-    return resolved, method
-
-
-def resolve(names: DataFrame, text_col: str, options: list[str],
-            cutoff: float = config.NAME_CUTOFF, prefix: str = "") -> DataFrame:
-    """Add ``{prefix}resolved`` and ``{prefix}method`` for the name in ``text_col``."""
-    ship_package(names.sparkSession)
-    t = place_key(F.col(text_col))
-    opts = F.lit(options) if options else F.array().cast("array<string>")
-    resolved, method = _strict_tiers(F.col("_t"), opts)
-    # The folded key is checkpointed so the per-option lambdas read it, not refold it.
-    staged = materialize(names.withColumn("_t", t))
-    staged = staged.withColumn("_r", resolved).withColumn("_m", method)
-    fuzzy = make_fuzzy_udf(options, cutoff)
-    strict = staged.filter(F.col("_m").isNotNull())
-    rest = staged.filter(F.col("_m").isNull()).withColumn("_r", fuzzy(F.col("_t")))
-    rest = rest.withColumn("_m", F.when(F.col("_r").isNotNull(), F.lit("fuzzy"))
-                           .otherwise(F.lit("none")))
-    out = strict.unionByName(rest)
-    return (out.withColumnRenamed("_r", f"{prefix}resolved")
-            .withColumnRenamed("_m", f"{prefix}method").drop("_t"))
+ANYWHERE = ""  # the scope that offers the districts of every province
+
+
+def options(outages: DataFrame, column: str = "district_key") -> DataFrame:
+    """Distinct non-empty keys of ``column``, as ``option``."""
+    return outages.select(F.col(column).alias("option")).filter(F.col("option") != "").distinct()
+
+
+def scopes() -> Column:
+    """The scopes that offer a record's district: all of them, and its province."""
+    return F.explode(F.array_distinct(F.array(
+        F.lit(ANYWHERE), F.coalesce(F.col("province_key"), F.lit(ANYWHERE)))))
+
+
+def _grams(text: Column, size: int) -> Column:
+    last = F.greatest(F.length(text) - (size - 1), F.lit(1))
+    return F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(text, i, F.lit(size)))
+
+
+def _marked(chars: Column) -> Column:
+    return F.transform(chars, lambda c: F.concat(F.lit("="), c))
+
+
+def similar(texts: DataFrame, known: DataFrame, cutoff: float = config.NAME_CUTOFF) -> DataFrame:
+    """(t, option, held, ratio) for every folded text ``t`` and option where one holds
+    the other or their spelling ratio may reach the cutoff.
+
+    Strings of S characters in all with a ratio of at least c share at least
+    S (3c / 2 - 1) - 1 pairs of neighbouring characters. Texts too short for that
+    to be one are joined on single characters, as are options of one character.
+    """
+    ship_package(texts.sparkSession)
+    t, o = F.col("t"), F.col("option")
+    short = (2 - cutoff) / (3 * cutoff - 2) if 3 * cutoff > 2 else math.inf
+    text_keys = F.when(F.length(t) <= short, _grams(t, 1)).otherwise(
+        F.concat(_grams(t, 2), _marked(_grams(t, 1))))
+    option_keys = F.concat(_grams(o, 1), _grams(o, 2),
+                           F.when(F.length(o) == 1, _marked(F.array(o)))
+                           .otherwise(F.array().cast("array<string>")))
+    left = texts.select("t").filter(t != "").distinct().select(
+        "t", F.explode(F.array_distinct(text_keys)).alias("_g"))
+    right = known.select("option").distinct().select(
+        "option", F.explode(F.array_distinct(option_keys)).alias("_g"))
+    pairs = left.join(right, "_g").select("t", "option").distinct()
+    pairs = pairs.withColumn("held", F.contains(o, t) | F.contains(t, o))
+    reach = 2 * F.least(F.length(t), F.length(o)) >= cutoff * (F.length(t) + F.length(o))
+    return pairs.filter(F.col("held") | reach).withColumn("ratio", spelling_ratio_udf(o, t))
+
+
+def decide(pairs: DataFrame, keys: list[str], cutoff: float = config.NAME_CUTOFF) -> DataFrame:
+    """The option each key takes among its pairs (repeats count once): ``resolved``
+    and ``method``. ``keys`` must fix ``t``; keys without a choice may be missing."""
+    held = F.when(F.col("held"), F.col("option"))
+    best = pairs.groupBy(*keys).agg(
+        F.max(F.when(F.col("t") == F.col("option"), F.col("option"))).alias("_same"),
+        F.min(held).alias("_first"), F.max(held).alias("_last"),
+        F.max(F.when(F.col("ratio") >= cutoff, F.struct("ratio", "option"))).alias("_close"))
+    only = F.when(F.col("_first") == F.col("_last"), F.col("_first"))
+    close = F.col("_close.option")
+    return best.select(
+        *keys, F.coalesce("_same", only, close).alias("resolved"),
+        F.when(F.col("_same").isNotNull(), "exact").when(only.isNotNull(), "containment")
+        .when(close.isNotNull(), "fuzzy").otherwise("none").alias("method"))
+
+
+def resolve(names: DataFrame, text_col: str, known: DataFrame,
+            cutoff: float = config.NAME_CUTOFF) -> DataFrame:
+    """Add ``resolved`` and ``method`` for the name in ``text_col``; ``known`` holds
+    the ``option`` values."""
+    folded = names.withColumn("t", place_key(F.col(text_col)))
+    found = decide(similar(folded, known, cutoff), ["t"], cutoff)
+    return folded.join(found, "t", "left").drop("t").withColumn(
+        "method", F.coalesce("method", F.lit("none")))
 
 
 def resolve_names(requests: DataFrame, outages: DataFrame,
@@ -78,54 +100,29 @@ def resolve_names(requests: DataFrame, outages: DataFrame,
     """One row per distinct typed or chosen district text: resolved key and method."""
     names = (requests.filter(F.col("channel").isin("typed", "dropdown"))
              .select("district_text").distinct())
-    out = resolve(names, "district_text", gazetteer(outages), cutoff)
-    return out.select("district_text", "resolved", "method")
+    return resolve(names, "district_text", options(outages), cutoff)
 
 
 def resolve_places(requests: DataFrame, outages: DataFrame,
                    cutoff: float = config.NAME_CUTOFF) -> DataFrame:
     """Distinct (district_text, province_text) pairs with the resolved district,
     the province used to narrow it (null when the province did not resolve) and
-    the method of the district tier."""
-    ship_package(requests.sparkSession)
+    the method of the district tier. A province without named districts offers none."""
     pairs = (requests.filter(F.col("channel").isin("typed", "dropdown"))
              .select("district_text", "province_text").distinct())
-    provinces = gazetteer(outages, "province_key")
-    by_province = province_gazetteer(outages)
-    all_districts = gazetteer(outages)
-    with_prov = resolve(pairs, "province_text", provinces, cutoff, prefix="p_")
-    with_prov = with_prov.withColumn(
-        "province_used", F.when(F.col("p_method") != "none", F.col("p_resolved")))
-    # District tier, options narrowed to the resolved province's districts.
-    provs = sorted(by_province)
-    pmap = (F.map_from_arrays(F.lit(provs), F.lit([by_province[p] for p in provs]))
-            if by_province else F.create_map().cast("map<string,array<string>>"))
-    none = F.array().cast("array<string>")  # a province without named districts offers none
-    every = F.lit(all_districts) if all_districts else none
-    opts = F.when(F.col("province_used").isNull(), every).otherwise(
-        F.coalesce(F.try_element_at(pmap, F.col("province_used")), none))
-    t = place_key(F.col("district_text"))
-    staged = materialize(with_prov.withColumn("_t", t)).withColumn("_o", opts)
-    resolved, method = _strict_tiers(F.col("_t"), F.col("_o"))
-    staged = staged.withColumn("_r", resolved).withColumn("_m", method)
-    fuzzy_all = make_fuzzy_udf(all_districts, cutoff)
-    strict = staged.filter(F.col("_m").isNotNull())
-    rest = staged.filter(F.col("_m").isNull())
-    parts = [strict]
-    narrowed = rest.filter(F.col("province_used").isNotNull())
-    parts.append(rest.filter(F.col("province_used").isNull())
-                 .withColumn("_r", fuzzy_all(F.col("_t"))))
-    if by_province:
-        fuzzy_by = make_grouped_fuzzy_udf(by_province, cutoff)
-        parts.append(narrowed.withColumn("_r", fuzzy_by(F.col("_t"), F.col("province_used"))))
-    else:
-        parts.append(narrowed.withColumn("_r", F.lit(None).cast("string")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.withColumn(
-            "_m", F.when(F.col("_r").isNotNull(), F.lit("fuzzy")).otherwise(F.lit("none"))))
-    return out.select("district_text", "province_text", F.col("_r").alias("resolved"),
-                      "province_used", F.col("_m").alias("method"))
+    names = materialize(
+        resolve(pairs, "province_text", options(outages, "province_key"), cutoff)
+        .withColumnRenamed("resolved", "province_used").drop("method")
+        .withColumn("t", place_key(F.col("district_text")))
+        .withColumn("scope", F.coalesce("province_used", F.lit(ANYWHERE))))
+    offered = (outages.filter(F.col("district_key") != "")
+               .select(scopes().alias("scope"), F.col("district_key").alias("option")).distinct())
+    pairs = (names.select("t", "scope").distinct()
+             .join(similar(names, offered, cutoff), "t").join(offered, ["scope", "option"]))
+    found = decide(pairs, ["t", "scope"], cutoff)
+    return names.join(found, ["t", "scope"], "left").select(
+        "district_text", "province_text", "resolved", "province_used",
+        F.coalesce("method", F.lit("none")).alias("method"))
 
 
 def name_requests(requests: DataFrame) -> DataFrame:

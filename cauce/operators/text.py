@@ -78,27 +78,25 @@ def overview(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).rlike(OVERVIEW_PATTERN)
 
 
-def mention_names(district_keys: list[str]) -> list[str]:
-    """Lower-cased district names, longest first, ties by code point."""
-    names = sorted({k.lower() for k in district_keys if k})
-    return sorted(names, key=len, reverse=True)
-
-
-def mention_pattern(names: list[str]) -> str:
-    """Zero-width lookahead that, at every position, captures the longest name
-    starting there (alternatives are tried longest first)."""
-    return "(?=(" + "|".join("\\Q" + n + "\\E" for n in names) + "))"
-
-
-def place_mention(text: Column, names: list[str]) -> Column:
-    """Longest known district name inside the folded text (ties to the first by
-    code point), upper-cased. One regex pass per row."""
-    if not names:
-        return F.lit(None).cast("string")
-    found = F.regexp_extract_all(fold_lower(text), F.lit(mention_pattern(names)), 1)
-    best = F.array_min(F.transform(found, lambda n: F.struct(
-        (-F.length(n)).alias("neg_len"), n.alias("name"))))
-    return F.upper(best["name"])
+def place_mentions(texts: DataFrame, districts: DataFrame) -> DataFrame:
+    """(message_id, district): the longest district name inside the folded text, ties
+    to the first by code point, upper-cased; texts without one have no row.
+
+    ``districts`` holds the ``district_key`` values. Names meet the texts that hold
+    their first three characters in an equi-join, so the list may grow with the data.
+    """
+    names = (districts.select(F.lower("district_key").alias("name"))
+             .filter(F.col("name") != "").distinct()
+             .withColumn("_g", F.substring("name", 1, 3)))
+    folded = texts.select("message_id", fold_lower(F.col("text")).alias("_f"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("_f"), F.lit(1)))
+    grams = F.flatten(F.transform(starts, lambda i: F.array(
+        *[F.substring(F.col("_f"), i, F.lit(n)) for n in (1, 2, 3)])))
+    held = (folded.withColumn("_g", F.explode(F.array_distinct(grams))).join(names, "_g")
+            .filter(F.contains(F.col("_f"), F.col("name"))))
+    best = held.groupBy("message_id").agg(
+        F.min(F.struct((-F.length("name")).alias("neg_len"), "name")).alias("best"))
+    return best.select("message_id", F.upper("best.name").alias("district"))
 
 
 def intent(text: Column, lat: Column, district: Column, addr: Column) -> Column:
@@ -130,10 +128,9 @@ def route_overview(messages: DataFrame) -> DataFrame:
         "message_id", overview(F.col("text")).alias("overview"))
 
 
-def find_place_mentions(messages: DataFrame, district_keys: list[str]) -> DataFrame:
-    names = mention_names(district_keys)
-    return user_messages(messages).select(
-        "message_id", place_mention(F.col("text"), names).alias("district"))
+def find_place_mentions(messages: DataFrame, districts: DataFrame) -> DataFrame:
+    users = user_messages(messages)
+    return users.select("message_id").join(place_mentions(users, districts), "message_id", "left")
 
 
 def user_texts(messages: DataFrame) -> DataFrame:
@@ -146,14 +143,14 @@ def user_texts(messages: DataFrame) -> DataFrame:
                     F.coalesce(F.col("content"), F.lit("")).alias("text")))
 
 
-def parse_requests(messages: DataFrame, district_keys: list[str]) -> DataFrame:
+def parse_requests(messages: DataFrame, districts: DataFrame) -> DataFrame:
     """Structured request per user message, by rules (method 'fallback')."""
-    names = mention_names(district_keys)
     lat, lon = coordinates(F.col("text"))
-    base = user_texts(messages).select(
+    texts = user_texts(messages)
+    base = texts.select(
         "message_id", "text", lat.alias("lat"), lon.alias("lon"),
-        place_mention(F.col("text"), names).alias("district"),
-        address(F.col("text")).alias("address"))
+        address(F.col("text")).alias("address"),
+    ).join(place_mentions(texts, districts), "message_id", "left")
     parsed = base.select(
         "message_id",
         intent(F.col("text"), F.col("lat"), F.col("district"), F.col("address"))
@@ -164,8 +161,8 @@ def parse_requests(messages: DataFrame, district_keys: list[str]) -> DataFrame:
     return parsed.dropDuplicates(["message_id"])
 
 
-def classify_intent(messages: DataFrame, district_keys: list[str]) -> DataFrame:
-    return parse_requests(messages, district_keys).select("message_id", "intent")
+def classify_intent(messages: DataFrame, districts: DataFrame) -> DataFrame:
+    return parse_requests(messages, districts).select("message_id", "intent")
 
 
 def merge_extractions(parsed: DataFrame, extractions: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ REPORT_AS_OF = "2026-07-15 12:00:00"
 STATUS_COLUMNS = ["district", "kind", "state", "start_at", "end_at", "province_key",
                   "district_key", "department_key"]
 
+# Clean columns that name resolution reads.
+PLACE_COLUMNS = ["province_key", "district_key"]
+
 
 def current_outages(spark: SparkSession, folder: str, as_of=REPORT_AS_OF,
                     columns: list[str] | None = None) -> DataFrame:
@@ -168,14 +171,14 @@ def resolve_names(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import places
 
     return places.resolve_names(tables.place_requests(spark, folder),
-                                materialize(current_outages(spark, folder, as_of)))
+                                current_outages(spark, folder, as_of, PLACE_COLUMNS))
 
 
 def locate_districts(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import places
 
     return places.locate_districts(tables.place_requests(spark, folder),
-                                   materialize(current_outages(spark, folder, as_of)))
+                                   materialize(current_outages(spark, folder, as_of, PLACE_COLUMNS)))
 
 
 def locate_requests(spark, folder, as_of=REPORT_AS_OF):
@@ -241,12 +244,10 @@ def map_layers(spark, folder, as_of=REPORT_AS_OF, k=50):
 
 
 # ---------------------------------------------------------------- messages
-def _district_keys(spark, folder, as_of):
-    from cauce.operators import places
-
+def _districts(spark, folder, as_of):
     keys = merge.current_place_keys(tables.outage_raw(spark, folder),
                                     tables.extract_runs(spark, folder), as_of)
-    return places.gazetteer(keys)
+    return materialize(keys.select("district_key").distinct())
 
 
 def extract_coordinates(spark, folder):
@@ -283,21 +284,21 @@ def find_place_mentions(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import text
 
     return text.find_place_mentions(tables.chat_messages(spark, folder),
-                                    _district_keys(spark, folder, as_of))
+                                    _districts(spark, folder, as_of))
 
 
 def classify_intent(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import text
 
     return text.classify_intent(tables.chat_messages(spark, folder),
-                                _district_keys(spark, folder, as_of))
+                                _districts(spark, folder, as_of))
 
 
 def parse_requests(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import text
 
     return text.parse_requests(tables.chat_messages(spark, folder),
-                               _district_keys(spark, folder, as_of))
+                               _districts(spark, folder, as_of))
 
 
 def merge_extractions(spark, folder, as_of=REPORT_AS_OF):
@@ -398,7 +399,7 @@ def carry_location(spark, folder, as_of=REPORT_AS_OF):
     requests = tables.place_requests(spark, folder)
     changes = sessions.location_changes(requests)
     return sessions.carry_location(requests, tables.chat_messages(spark, folder),
-                                   _district_keys(spark, folder, as_of), changes)
+                                   _districts(spark, folder, as_of), changes)
 
 
 def turn_location_status(spark, folder, as_of=REPORT_AS_OF):
@@ -406,9 +407,9 @@ def turn_location_status(spark, folder, as_of=REPORT_AS_OF):
 
     messages = tables.chat_messages(spark, folder)
     carried = carry_location(spark, folder, as_of)
-    versions = materialize(sessions.record_versions(tables.outage_raw(spark, folder),
-                                                    tables.extract_runs(spark, folder)))
-    return sessions.turn_location_status(carried, messages, versions)
+    history = materialize(sessions.record_history(tables.outage_raw(spark, folder),
+                                                  tables.extract_runs(spark, folder)))
+    return sessions.turn_location_status(materialize(carried), messages, history)
 
 
 # ---------------------------------------------------------------- profile and publishing
@@ -534,7 +535,8 @@ def status_stream(spark, folder, root=None):
 
     def exports(session):
         runs = tables.extract_runs(session, folder)
-        return materialize(sessions.record_versions(tables.outage_raw(session, folder), runs)), runs
+        history = sessions.record_history(tables.outage_raw(session, folder), runs, "recorded_at")
+        return materialize(history), runs
 
     q = streams.status_stream(spark, os.path.join(folder, "place_requests.parquet"), exports, root)
     q.awaitTermination()
@@ -553,7 +555,7 @@ def session_stream(spark, folder, root=None, as_of=REPORT_AS_OF):
     outages = materialize(current_outages(spark, folder, as_of))
     q = streams.session_stream(spark, os.path.join(folder, "place_requests.parquet"),
                                os.path.join(folder, "chat_messages.parquet"),
-                               _district_keys(spark, folder, as_of),
+                               _districts(spark, folder, as_of),
                                lambda requests: _lights(requests, outages, as_of), root)
     q.awaitTermination()
     return streams.latest_by_key(spark, os.path.join(root, "turns"), "turn_id").select(
@@ -605,10 +607,10 @@ def answer_requests(spark, folder, as_of=REPORT_AS_OF):
     overview = reports.overview_report(status.status_overview(outages, as_of),
                                        status.next_planned(outages, as_of)).first()["text"]
     runs = tables.extract_runs(spark, folder)
-    versions = materialize(sessions.record_versions(tables.outage_raw(spark, folder), runs))
+    history = materialize(sessions.record_history(tables.outage_raw(spark, folder), runs))
     return answer.answer_turns(tables.chat_messages(spark, folder),
-                               tables.place_requests(spark, folder), versions,
-                               _district_keys(spark, folder, as_of), overview)
+                               tables.place_requests(spark, folder), history,
+                               _districts(spark, folder, as_of), overview)
 
 
 # ---------------------------------------------------------------- monitoring

@@ -60,9 +60,10 @@ def test_name_tiers(spark):
     opts = ["CERRO AZUL", "LURIGANCHO", "MIRAFLORES", "SAN JUAN DE LURIGANCHO",
             "SAN JUAN DE MIRAFLORES", "VILLA EL SALVADOR"]
     names = spark.createDataFrame([("lurigancho",), ("salvador",), ("cero asul",), ("san juan",),
-                                   ("miraflorez",), ("",), (None,)], "t string")
-    got = {r["t"]: (r["resolved"], r["method"])
-           for r in places.resolve(names, "t", opts).collect()}
+                                   ("miraflorez",), ("",), (None,)], "name string")
+    known = spark.createDataFrame([(o,) for o in opts], "option string")
+    got = {r["name"]: (r["resolved"], r["method"])
+           for r in places.resolve(names, "name", known).collect()}
     assert got["lurigancho"] == ("LURIGANCHO", "exact")
     assert got["salvador"] == ("VILLA EL SALVADOR", "containment")
     assert got["cero asul"] == ("CERRO AZUL", "fuzzy")

@@ -42,7 +42,8 @@ def test_vulnerable_ignores_case_and_accents(spark):
 def test_place_mentions_longest_and_no_word_boundary(spark):
     rows = text.find_place_mentions(_messages(spark, [
         "Vivo en San Juan de Lurigancho", "comunicate conmigo", "en MIRAFLORES",
-        "nada que ver"]), DISTRICTS).orderBy("message_id").collect()
+        "nada que ver"]), spark.createDataFrame([(d,) for d in DISTRICTS], "district_key string"),
+    ).orderBy("message_id").collect()
     assert [r["district"] for r in rows] == ["SAN JUAN DE LURIGANCHO", "ATE", "MIRAFLORES", None]
 
 
