@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cauce.functions.text import fold_lower, nullif_empty, sql_strip, strip_ws, word_count
+from cauce.functions.text import fold_lower, nullif_empty, place_key, sql_strip, strip_ws, word_count
 from cauce.functions.udfs import extraction_udf
 from cauce.session import ship_package, spread
 
@@ -165,16 +165,38 @@ def classify_intent(messages: DataFrame, districts: DataFrame) -> DataFrame:
     return parse_requests(messages, districts).select("message_id", "intent")
 
 
-def merge_extractions(parsed: DataFrame, extractions: DataFrame) -> DataFrame:
-    """Prefer the latest schema-valid model reading of a message, else the rules."""
+def model_readings(extractions: DataFrame) -> DataFrame:
+    """(message_id, x): the latest schema-valid model reading of each message that has
+    one, null for messages with unusable readings only."""
     ship_package(extractions.sparkSession)
     checked = extractions.select("message_id", "produced_at", "payload",
                                  extraction_udf(F.col("payload")).alias("x"))
-    valid = checked.filter(F.col("x.valid"))
-    w = Window.partitionBy("message_id").orderBy(F.col("produced_at").desc(),
-                                                 F.col("payload").asc())
-    best = (valid.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-            .select("message_id", "x"))
+    w = Window.partitionBy("message_id").orderBy(
+        F.col("x.valid").desc(), F.col("produced_at").desc(), F.col("payload").asc())
+    return (checked.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+            .select("message_id", F.when(F.col("x.valid"), F.col("x")).alias("x")))
+
+
+def compare_extractions(parsed: DataFrame, extractions: DataFrame) -> DataFrame:
+    """How often model readings are usable and agree with the rules, per pair of intents."""
+    j = parsed.join(model_readings(extractions).withColumn("_read", F.lit(True)),
+                    "message_id", "left")
+    valid = F.col("x").isNotNull()
+    reading = (F.when(valid, "valid").when(F.col("_read"), "unusable").otherwise("none"))
+    same_place = place_key(F.col("x.district")) == place_key(F.col("district"))
+    j = j.select(reading.alias("reading"), F.col("intent").alias("rules_intent"),
+                 F.col("x.intent").alias("model_intent"),
+                 F.when(valid, same_place.cast("bigint")).alias("_d"),
+                 F.when(valid, (F.col("x.vulnerable") == F.col("vulnerable")).cast("bigint"))
+                 .alias("_v"))
+    return j.groupBy("reading", "rules_intent", "model_intent").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("_d").alias("same_district"),
+        F.sum("_v").alias("same_vulnerable"))
+
+
+def merge_extractions(parsed: DataFrame, extractions: DataFrame) -> DataFrame:
+    """Prefer the latest schema-valid model reading of a message, else the rules."""
+    best = model_readings(extractions)
     j = parsed.join(best, "message_id", "left")
     from_model = F.col("x").isNotNull()
     return j.select(

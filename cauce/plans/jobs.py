@@ -614,6 +614,43 @@ def answer_requests(spark, folder, as_of=REPORT_AS_OF):
 
 
 # ---------------------------------------------------------------- monitoring
+def outage_history(spark, folder):
+    from cauce.operators import trends
+
+    return trends.outage_history(tables.outage_raw(spark, folder),
+                                 tables.extract_runs(spark, folder))
+
+
+def lost_service_hours(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import trends
+
+    columns = ["province_key", "district_key", "start_at", "end_at", "connections"]
+    return trends.lost_service_hours(current_outages(spark, folder, as_of, columns), as_of)
+
+
+def estimate_reliability(spark, folder):
+    from cauce.operators import trends
+
+    return trends.estimate_reliability(tables.outage_raw(spark, folder),
+                                       tables.extract_runs(spark, folder))
+
+
+def unreported_cuts(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import sessions, trends
+
+    history = materialize(sessions.record_history(tables.outage_raw(spark, folder),
+                                                  tables.extract_runs(spark, folder)))
+    return trends.unreported_cuts(tables.chat_messages(spark, folder),
+                                  materialize(carry_location(spark, folder, as_of)), history)
+
+
+def compare_extractions(spark, folder, as_of=REPORT_AS_OF):
+    from cauce.operators import text
+
+    return text.compare_extractions(parse_requests(spark, folder, as_of),
+                                    tables.model_extractions(spark, folder))
+
+
 def alert_summary(spark, folder):
     """Guardrail alerts per day and their share of the day's turns."""
     from cauce.operators import audit
