@@ -247,6 +247,12 @@ def clean_columns(conf: DataFrame, repair: bool = True,
     return conf.select("objectid", "run_id", *[builders[c]().alias(c) for c in wanted])
 
 
+def repaired(table: DataFrame) -> DataFrame:
+    """A clean table whose shapes are still as delivered, with them repaired."""
+    ship_package(table.sparkSession)
+    return table.withColumn("geometry", repair_geometry_udf(F.col("geometry"))["geometry"])
+
+
 def prepare_outages(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Clean every raw row into the fixed 23-column outage table; row count kept."""
     conf = conform_schema(spread(raw)).join(run_flags(runs), "run_id", "left")

@@ -16,7 +16,7 @@ from cauce import config
 from cauce.functions.text import strip_ws
 from cauce.functions.udfs import geojson_geometry_udf
 from cauce.operators import geo, places, status
-from cauce.session import ship_package
+from cauce.session import materialize, ship_package
 
 LOCATED = "located"
 
@@ -25,14 +25,21 @@ def _name_key(resolved: Column, province_used: Column) -> Column:
     return F.concat(F.lit("n:"), F.coalesce(province_used, F.lit("")), F.lit("|"), resolved)
 
 
-def request_locations(requests: DataFrame, outages: DataFrame,
+def locate(requests: DataFrame, outages: DataFrame,
+           cutoff: float = config.NAME_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """The located requests and the outages of each match key; points meet polygons once."""
+    hits = materialize(geo.locate_points(requests, outages))
+    locations = materialize(request_locations(requests, outages, hits, cutoff))
+    return locations, key_matches(outages, locations, hits)
+
+
+def request_locations(requests: DataFrame, outages: DataFrame, hits: DataFrame,
                       cutoff: float = config.NAME_CUTOFF) -> DataFrame:
     """One row per distinct request of a locating channel: path, outcome, match
-    count, district, match key and map anchor."""
+    count, district, match key and map anchor. ``hits`` are the polygons of each point."""
     req = (requests.filter(F.col("channel").isin("gps", "click", "typed", "dropdown"))
            .select("request_id", "channel", "lat", "lon")
            .dropDuplicates(["request_id"]))
-    hits = geo.locate_points(requests, outages)
     pstats = geo.modal_district(hits)
     pts = req.filter(F.col("lat").isNotNull()).join(pstats, "request_id", "left")
     inside = F.coalesce(geo.coverage_flag(F.col("lat"), F.col("lon")), F.lit(False))
@@ -71,15 +78,9 @@ def request_locations(requests: DataFrame, outages: DataFrame,
     return point_rows.unionByName(name_rows)
 
 
-def locate_requests(requests: DataFrame, outages: DataFrame) -> DataFrame:
-    return request_locations(requests, outages).select(
-        "request_id", "path", "outcome", "matches", "district")
-
-
-def key_matches(requests: DataFrame, outages: DataFrame, locations: DataFrame) -> DataFrame:
+def key_matches(outages: DataFrame, locations: DataFrame, hits: DataFrame) -> DataFrame:
     """(mkey, outage columns) for every match of every located match key."""
-    hits = geo.locate_points(requests, outages).select("request_id", "objectid")
-    point_m = (hits.join(outages, "objectid")
+    point_m = (hits.select("request_id", "objectid").join(outages, "objectid")
                .withColumn("mkey", F.concat(F.lit("p:"), F.col("request_id").cast("string")))
                .drop("request_id"))
     rr = locations.filter((F.col("path") == "name") & F.col("mkey").isNotNull()).select(

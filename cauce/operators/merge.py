@@ -57,17 +57,18 @@ def latest_versions(raw: DataFrame, runs: DataFrame, as_of=None,
 
 
 def merge_current_outages(raw: DataFrame, runs: DataFrame, as_of,
-                          columns: list[str] | None = None) -> DataFrame:
+                          columns: list[str] | None = None, repair: bool = True) -> DataFrame:
     """Current outage table at ``as_of``: newest version of each record, cleaned.
 
     Runs add and update records, never delete them; failed and unknown runs
     never count. One row per objectid. With ``columns``, only those clean columns
     are computed, and only their sources travel through the merge shuffle.
+    Without ``repair``, shapes stay as delivered.
     """
     from cauce.operators.clean import sources_of
 
     payload = None if columns is None else sources_of(columns)
-    return clean_columns(latest_versions(raw, runs, as_of, payload), columns=columns)
+    return clean_columns(latest_versions(raw, runs, as_of, payload), repair, columns)
 
 
 def rolling_extract(raw: DataFrame, runs: DataFrame) -> DataFrame:

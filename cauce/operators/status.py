@@ -85,10 +85,10 @@ def scope_to_region(df: DataFrame, departments=config.REGION_DEPARTMENTS) -> Dat
 
 
 def current_or_upcoming(df: DataFrame, as_of) -> DataFrame:
-    """Active rows tagged branch 1, then upcoming planned rows tagged branch 2."""
-    a = active_at(df, as_of).withColumn("branch", F.lit(1))
-    b = upcoming_in_month(df, as_of).withColumn("branch", F.lit(2))
-    return a.unionByName(b)
+    """Active rows tagged branch 1 and upcoming planned rows tagged branch 2."""
+    branches = F.array_compact(F.array(F.when(is_active(as_of), 1),
+                                       F.when(is_upcoming_in_month(as_of), 2)))
+    return df.withColumn("branch", F.explode(branches))
 
 
 def next_planned(df: DataFrame, as_of, k: int = 3) -> DataFrame:

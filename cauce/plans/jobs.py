@@ -79,24 +79,30 @@ def rolling_extract(spark, folder):
 
 
 # ---------------------------------------------------------------- status
+def _as_delivered(spark, folder, as_of):
+    """Current outages with shapes not yet repaired, for jobs that filter first."""
+    return merge.merge_current_outages(tables.outage_raw(spark, folder),
+                                       tables.extract_runs(spark, folder), as_of, repair=False)
+
+
 def active_at(spark, folder, as_of=REPORT_AS_OF, kind=None):
-    return status.active_at(current_outages(spark, folder, as_of), as_of, kind)
+    return clean.repaired(status.active_at(_as_delivered(spark, folder, as_of), as_of, kind))
 
 
 def unplanned_active(spark, folder, as_of=REPORT_AS_OF):
-    return status.unplanned_active(current_outages(spark, folder, as_of), as_of)
+    return clean.repaired(status.unplanned_active(_as_delivered(spark, folder, as_of), as_of))
 
 
 def planned_in_progress(spark, folder, as_of=REPORT_AS_OF):
-    return status.planned_in_progress(current_outages(spark, folder, as_of), as_of)
+    return clean.repaired(status.planned_in_progress(_as_delivered(spark, folder, as_of), as_of))
 
 
 def upcoming_in_month(spark, folder, as_of=REPORT_AS_OF):
-    return status.upcoming_in_month(current_outages(spark, folder, as_of), as_of)
+    return clean.repaired(status.upcoming_in_month(_as_delivered(spark, folder, as_of), as_of))
 
 
 def scope_to_region(spark, folder, as_of=REPORT_AS_OF):
-    return status.scope_to_region(materialize(current_outages(spark, folder, as_of)))
+    return clean.repaired(status.scope_to_region(materialize(_as_delivered(spark, folder, as_of))))
 
 
 def with_geometry(spark, folder, as_of=REPORT_AS_OF):
@@ -104,7 +110,7 @@ def with_geometry(spark, folder, as_of=REPORT_AS_OF):
 
 
 def current_or_upcoming(spark, folder, as_of=REPORT_AS_OF):
-    return status.current_or_upcoming(current_outages(spark, folder, as_of), as_of)
+    return clean.repaired(status.current_or_upcoming(_as_delivered(spark, folder, as_of), as_of))
 
 
 def next_planned(spark, folder, as_of=REPORT_AS_OF, k=3):
@@ -137,9 +143,7 @@ def _lookup_inputs(spark, folder, as_of):
     from cauce.operators import lookup
 
     outages = materialize(current_outages(spark, folder, as_of))
-    requests = tables.place_requests(spark, folder)
-    locations = materialize(lookup.request_locations(requests, outages))
-    return outages, requests, locations
+    return outages, *lookup.locate(tables.place_requests(spark, folder), outages)
 
 
 def in_coverage(spark, folder):
@@ -182,15 +186,14 @@ def locate_districts(spark, folder, as_of=REPORT_AS_OF):
 
 
 def locate_requests(spark, folder, as_of=REPORT_AS_OF):
-    _, _, locations = _lookup_inputs(spark, folder, as_of)
+    _, locations, _ = _lookup_inputs(spark, folder, as_of)
     return locations.select("request_id", "path", "outcome", "matches", "district")
 
 
 def status_counts(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import lookup
 
-    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
-    m = lookup.key_matches(requests, outages, locations)
+    _, locations, m = _lookup_inputs(spark, folder, as_of)
     return lookup.status_counts(locations, m, as_of).drop("outcome")
 
 
@@ -198,48 +201,42 @@ def _lights(requests, outages, as_of):
     """The status light of location requests, whichever batch or table they come from."""
     from cauce.operators import lookup
 
-    locations = materialize(lookup.request_locations(requests, outages))
-    m = lookup.key_matches(requests, outages, locations)
+    locations, m = lookup.locate(requests, outages)
     return lookup.traffic_light(lookup.status_counts(locations, m, as_of))
 
 
 def traffic_light(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import lookup
 
-    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
-    m = lookup.key_matches(requests, outages, locations)
+    _, locations, m = _lookup_inputs(spark, folder, as_of)
     return lookup.traffic_light(lookup.status_counts(locations, m, as_of))
 
 
 def current_details(spark, folder, as_of=REPORT_AS_OF, k=5):
     from cauce.operators import lookup
 
-    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
-    m = lookup.key_matches(requests, outages, locations)
+    _, locations, m = _lookup_inputs(spark, folder, as_of)
     return lookup.current_details(locations, m, as_of, k)
 
 
 def planned_details(spark, folder, as_of=REPORT_AS_OF, k=5):
     from cauce.operators import lookup
 
-    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
-    m = lookup.key_matches(requests, outages, locations)
+    _, locations, m = _lookup_inputs(spark, folder, as_of)
     return lookup.planned_details(locations, m, as_of, k)
 
 
 def tanker_mentions(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import lookup
 
-    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
-    m = lookup.key_matches(requests, outages, locations)
+    _, locations, m = _lookup_inputs(spark, folder, as_of)
     return lookup.tanker_mentions(locations, m, as_of)
 
 
 def map_layers(spark, folder, as_of=REPORT_AS_OF, k=50):
     from cauce.operators import geo, lookup
 
-    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
-    m = lookup.key_matches(requests, outages, locations)
+    outages, locations, m = _lookup_inputs(spark, folder, as_of)
     return lookup.map_layers(locations, m, geo.district_anchor(outages), as_of, k)
 
 
@@ -570,8 +567,9 @@ def render_reports(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import lookup
     from cauce.plans import reports
 
-    outages, requests, locations = _lookup_inputs(spark, folder, as_of)
-    m = materialize(lookup.key_matches(requests, outages, locations))
+    outages, locations, m = _lookup_inputs(spark, folder, as_of)
+    m = materialize(m)
+    requests = tables.place_requests(spark, folder)
     counts = lookup.status_counts(locations, m, as_of)
     located = locations.filter(F.col("outcome") == "located")
     names = requests.select("request_id", "district_text").dropDuplicates(["request_id"])

@@ -49,8 +49,7 @@ FUNCTIONS = {
 
 def register(spark: SparkSession, outages: DataFrame, requests: DataFrame, as_of) -> list[str]:
     """Register views of one reporting instant and the table functions over them."""
-    locations = lookup.request_locations(requests, outages)
-    m = lookup.key_matches(requests, outages, locations)
+    locations, m = lookup.locate(requests, outages)
     counts = lookup.status_counts(locations, m, as_of)
     outages.createOrReplaceTempView("cauce_outages")
     locations.createOrReplaceTempView("cauce_locations")
