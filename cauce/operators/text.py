@@ -89,10 +89,11 @@ def place_mentions(texts: DataFrame, districts: DataFrame) -> DataFrame:
              .filter(F.col("name") != "").distinct()
              .withColumn("_g", F.substring("name", 1, 3)))
     folded = texts.select("message_id", fold_lower(F.col("text")).alias("_f"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("_f"), F.lit(1)))
-    grams = F.flatten(F.transform(starts, lambda i: F.array(
-        *[F.substring(F.col("_f"), i, F.lit(n)) for n in (1, 2, 3)])))
-    held = (folded.withColumn("_g", F.explode(F.array_distinct(grams))).join(names, "_g")
+    threes = folded.withColumn("_g", F.array_distinct(
+        F.regexp_extract_all("_f", F.lit("(?s)(?=(.{1,3}))"), F.lit(1))))
+    shorter = [F.transform("_g", lambda g, n=n: F.substring(g, 1, n)) for n in (1, 2)]
+    held = (threes.withColumn("_g", F.explode(F.array_distinct(F.concat("_g", *shorter))))
+            .join(names, "_g")
             .filter(F.contains(F.col("_f"), F.col("name"))))
     best = held.groupBy("message_id").agg(
         F.min(F.struct((-F.length("name")).alias("neg_len"), "name")).alias("best"))
