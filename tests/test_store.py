@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from cauce.operators.clean import CLEAN_COLUMNS
 from cauce.plans import jobs
 from cauce.sources import store, tables
 
@@ -42,3 +44,38 @@ def test_clean_table_round_trip(spark, data_dir):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     again = jobs.write_clean(spark, folder, path)
     assert again.count() == want.count()
+
+
+def _cut_short(path):
+    os.truncate(path, os.path.getsize(path) // 2)
+
+
+def _overwrite_values(path):
+    with open(path, "r+b") as fh:
+        fh.seek(40)
+        fh.write(b"\0" * 8)  # made-up damage behind a sound footer
+
+
+@pytest.mark.parametrize("damage", [_cut_short, _overwrite_values, os.remove])
+@pytest.mark.parametrize("dated", [True, False])
+def test_one_damaged_file_among_several(spark, damage, dated):
+    root = tempfile.mkdtemp(prefix="store-")
+    table = spark.range(0, 4000, 1, 4).select(
+        *[F.col("id").cast("string" if c == "zone" else "long").alias(c) for c in CLEAN_COLUMNS])
+    runs = spark.sql("SELECT id AS run_id, timestamp_seconds(id * 3600) AS fetched_at, "
+                     "'ok' AS status FROM range(1, 3, 1, 1)")
+    if dated:
+        for run_id in (1, 2):
+            store.publish_snapshot(table, None, root, f"260101_000{run_id}", run_id)
+        newest = os.path.join(root, "v=260101_0002_2", "table")
+    else:
+        both = table.withColumn("snapshot_run_id", F.explode(F.expr("array(1L, 2L)")))
+        store.write_snapshots(both, runs, runs, root)
+        newest = os.path.join(root, "snapshots", "snapshot_run_id=2")
+    assert {r[0] for r in store.read_snapshot(spark, root).select("snapshot_run_id").collect()} == {2}
+    parts = sorted(f for f in os.listdir(newest) if f.endswith(".parquet"))
+    assert len(parts) > 1
+    os.remove(os.path.join(newest, f".{parts[-1]}.crc"))
+    damage(os.path.join(newest, parts[-1]))
+    back = store.read_snapshot(spark, root)
+    assert {r[0] for r in back.select("snapshot_run_id").collect()} == {1} and back.count() == 4000
