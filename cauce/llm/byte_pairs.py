@@ -47,17 +47,21 @@ def chunk_starts(text: str, split: regex.Pattern, chunk: int = CHUNK, overlap: i
     the next one's. A chunk that starts inside a pre-token soon falls into step with the
     chunk before it: from the first boundary that both have on, they agree for good, as the
     pattern never looks back. Where the shared stretch has no such boundary, as in a very
-    long word, the chunk before is followed further.
+    long word, the chunk before is followed further. They never meet after white space: how
+    that is split depends on the character behind it, which the piece before would lack.
     """
+    def meeting(k: int, sure: list[int], own: set[int]) -> int | None:
+        return next((e for e in sure if e >= k * chunk and e in own and not text[e - 1].isspace()), None)
+
     with ThreadPoolExecutor(threads) as pool:
         ends = list(pool.map(lambda at: _ends(text, split, at, at + chunk + overlap), range(0, len(text), chunk)))
     found, sure = [0], ends[0]
     for k, own in enumerate(ends[1:], 1):
         mine = set(own)
-        meet = next((e for e in sure if e >= k * chunk and e in mine), None)
+        meet = meeting(k, sure, mine)
         if meet is None:
             sure = _ends(text, split, sure[-1] if sure else found[-1], (k + 1) * chunk + overlap) or sure
-            meet = next((e for e in sure if e >= k * chunk and e in mine), None)
+            meet = meeting(k, sure, mine)
         if meet is not None and meet < len(text):
             found.append(meet)
             sure = [e for e in own if e >= meet]

@@ -1,6 +1,7 @@
 import random
 from hashlib import sha256
 
+import pytest
 import regex
 
 from cauce.llm import byte_pairs
@@ -21,6 +22,15 @@ def test_chunks_agree_with_the_whole():
     assert len(byte_pairs.chunk_starts("some words " * 1000, split, 500, 50)) > 15
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"])
+def test_cuts_beside_white_space(name):
+    with open(tokenizer_file(name), "rb") as file:
+        encoding = byte_pairs.load_encoding(file.read())
+    split, text = regex.compile(byte_pairs.SPLIT_PATTERN), "end.\n\nNext  one \u00a0two\n \u00a0\u00a0three. " * 3
+    for chunk in range(1, len(text)):
+        assert byte_pairs.encode_text(text, encoding, split, chunk, overlap=12) == encoding.encode_ordinary(text), chunk
+
+
 def test_round_trip_and_digests(spark):
     texts = [None, "", "Grüße, it's 42!", "\x00 <|endoftext|>", "long text " * 20_000]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "a", 2)], "doc_id long, text string, ids int")
