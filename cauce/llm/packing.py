@@ -38,12 +38,21 @@ class WordIds:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Special tokens are found before a text is lower-cased, so they are cut out first.
+        # What lower case turns into their strings is ordinary text.
+        self.special = {t.content.encode(): array("I", [i]).tobytes() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.cuts = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")") if self.special else None
+        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
+        if self.cuts and self.cuts.search(text):
+            return b"".join(self.special.get(part) or self._encode(part) for part in self.cuts.split(text))
+        return self._encode(text)
+
+    def _encode(self, text: bytes) -> bytes:
         words = text.lower().split()
         if len(self.known) >= _REMEMBERED:
             self.before, self.known = self.known, {}
@@ -66,7 +75,8 @@ class WordIds:
             pieces = [text] if text.isalpha() else _PIECES.findall(text)
             if len(pieces) > 1:
                 return b"".join(self._word(p.encode()) for p in pieces)
-        elif (stem := word.rstrip(_PUNCTUATION)) != word and stem.decode()[-1:].isalpha():
+        elif (stem := word.rstrip(_PUNCTUATION)) != word and unicodedata.normalize("NFC", stem.decode()).lower()[-1:].isalpha():
+            # Not so after a combining mark, which stays with the punctuation behind it.
             return self._word(stem) + self._word(word[len(stem):])
         elif (low := text.lower()).isalpha() and "Σ" not in text and unicodedata.is_normalized("NFC", text):
             # So do composed lower-case letters, once their bytes are written as characters.

@@ -17,7 +17,6 @@ def test_pieces_join_to_each_text_and_fill_the_sequences(spark):
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(TEXTS * 3)], "doc_id long, text string, start int").repartition(5)
     rows = packing.pack_sequences(docs, PATH).collect()
     plain = Tokenizer.from_file(PATH)
-    plain.encode_special_tokens = True
     for i, text in enumerate(TEXTS * 3):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
         ids = np.frombuffer(b"".join(bytes(r.ids) for r in pieces), "<u4").tolist()
@@ -30,6 +29,15 @@ def test_pieces_join_to_each_text_and_fill_the_sequences(spark):
     assert all(r.offset + r.length <= 2048 for r in rows)
 
 
+def test_every_letter_with_punctuation():
+    with open(PATH, encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    texts = [t for c in letters for t in (c, f"{c}.", f"a{c}!")]
+    for text, plain in zip(texts, Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == plain.ids, repr(text)
+
+
 def test_empty_table(spark):
     assert packing.pack_sequences(spark.createDataFrame([], "doc_id long, text string"), PATH).collect() == []
 
