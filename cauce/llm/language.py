@@ -23,6 +23,8 @@ LEAST_CONTEXT = 8
 #: What a text is taken to follow, so that its first bytes have a context too.
 _BEFORE = b"\n" * ORDER
 UNKNOWN = "und"
+#: Share of held-out texts whose code length counts as usual.
+USUAL_SHARE = 0.999
 _STEP = 1 << 20
 
 
@@ -185,14 +187,34 @@ def predict_language(docs: DataFrame, trees: ContextTrees | None, keep: tuple[st
     return ready.mapInArrow(predict, schema)
 
 
-def known_language(docs: DataFrame) -> DataFrame:
-    """Keep the rows whose text has a language, with all their columns. The statistics come
-    from the rows' own ``lang``; where that teaches nothing, no row is rejected for it."""
-    trees = fit_language_trees(docs)
+def known_language(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+    """Keep the rows whose text is in a learned language, with all their columns.
+
+    The statistics come from four fifths of the rows that have a ``lang``. A text is
+    rejected if it has no letter, or if its best tree needs more bits a byte than both the
+    plain bytes take and a quarter above what nearly all of the remaining fifth need, of
+    which about ``sample_docs`` are scored. Where nothing can be learned, any text with a
+    letter is kept.
+    """
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    draw = F.xxhash64("text", F.lit(1))
+    trees = fit_language_trees(labelled.where(F.pmod(draw, F.lit(5)) != 0), sample_docs)
     if trees is None:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    # Under other names, as a column of the documents may bear that of a verdict.
-    names = [f"column {k}" for k in range(len(docs.columns))]
-    renamed = docs.select(*(F.col(c).alias(n) for c, n in zip(docs.columns, names, strict=True)), "text")
-    kept = predict_language(renamed, trees, tuple(names)).where(F.col("lang_pred") != UNKNOWN)
-    return kept.select(*(F.col(n).alias(c) for n, c in zip(names, docs.columns, strict=True)))
+        return written
+    held_out = labelled.where(F.pmod(draw, F.lit(5)) == 0)
+    share = min(1.0, sample_docs / max(held_out.count(), 1))
+    scored = predict_language(held_out.where(F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1 << 30)) < share * (1 << 30)), trees)
+    usual = scored.agg(F.percentile_approx("bits_per_byte", USUAL_SHARE)).first()[0] or 0.0
+    shared, limit = docs.sparkSession.sparkContext.broadcast(trees), max(8.0, 1.25 * usual)
+
+    @F.arrow_udf("boolean")
+    def fits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = []
+            for part in slices(pa.record_batch({"text": batch})):
+                texts = texts_as_bytes(part.column("text"))
+                found.append(code_lengths(texts, shared.value).min(1) <= limit * np.array([len(t) for t in texts]))
+            yield pa.array(np.concatenate(found) if found else [], pa.bool_())
+
+    return written.where(fits("text"))

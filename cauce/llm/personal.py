@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cauce.llm.arrow import slices
@@ -73,6 +73,8 @@ def pattern_spans(text: str) -> list[Span]:
 MAX_TOKENS = 6
 #: Documents that the weights are learned from (expected number), passes over them, and step.
 SAMPLE_DOCS, EPOCHS, RATE = 20_000, 6, 0.2
+#: Different runs of tokens of each kind that the field learns from, and their longest part.
+SAMPLE_RUNS, MAX_RUN = 800, 200
 #: How much likelier than plain text a span must be to count, as a log ratio.
 MARGIN = 2.0
 #: Longest entity, in characters.
@@ -176,12 +178,14 @@ def _decode(text: str, run: list[tuple[int, int]], weights: Weights, margin: flo
     return found[::-1]
 
 
-def fit_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Weights:
+def fit_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_runs: int = SAMPLE_RUNS) -> Weights:
     """Learn the field's weights from about ``sample_docs`` texts, chosen by a hash.
 
     The fixed patterns label the sample. The field sees only shapes, so it carries their
     kinds over to spans that a pattern's check rejects. Only the sample's runs of tokens
-    with digits or ``@`` travel to the driver, 200 characters of each run at most.
+    with digits or ``@`` travel to the driver: up to ``sample_runs`` different ones for each
+    kind of data that they hold and for those without any, chosen by a hash. Of a longer run
+    they hold the first MAX_RUN characters.
     """
     ship_package(docs.sparkSession)
     n = docs.count()
@@ -189,15 +193,16 @@ def fit_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Weights:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column(0).to_pylist():
-                runs = [text[run[0][0]:run[-1][1]] for run in _regions(text)]
-                found += [r for r in runs[:8] if len(r) <= 200]
-            yield pa.record_batch({"run": pa.array(found, pa.string())})
+            for part in slices(batch):
+                runs = [text[run[0][0]:run[-1][1]][:MAX_RUN] for text in part.column(0).to_pylist() for run in _regions(text)]
+                kinds = [min((kind for kind, _, _ in pattern_spans(run)), default="") for run in runs]
+                yield pa.record_batch({"run": pa.array(runs, pa.string()), "kind": pa.array(kinds, pa.string())})
 
+    order = Window.partitionBy("kind").orderBy(F.xxhash64("run"), "run")
     runs = (docs.select("doc_id", "text").where(draw & F.col("text").rlike("[0-9@]")).select("text")
-            .mapInArrow(extract, "run string").groupBy("run").count()
-            .orderBy(F.xxhash64("run"), "run").limit(4000).toPandas())
+            .mapInArrow(extract, "run string, kind string").distinct()
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_runs)
+            .orderBy(F.xxhash64("run"), "run").toPandas())
     weights: Weights = {}
     regions = []
     for text in runs["run"]:
@@ -240,9 +245,10 @@ def personal_spans(docs: DataFrame, weights: Weights, margin: float = MARGIN) ->
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [find_spans(t or "", shared.value, margin) for t in batch.column("text").to_pylist()]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "base_spans": pa.array([_listed(b) for b, _ in found], pa.string()),
-                                   "spans": pa.array([_listed(s) for _, s in found], pa.string())})
+            for rows in slices(batch):
+                found = [find_spans(t or "", shared.value, margin) for t in rows.column("text").to_pylist()]
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "base_spans": pa.array([_listed(b) for b, _ in found], pa.string()),
+                                       "spans": pa.array([_listed(s) for _, s in found], pa.string())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, base_spans string, spans string")

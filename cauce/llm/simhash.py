@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from cauce.llm.arrow import texts_as_bytes, with_fields
+from cauce.llm.arrow import slices, texts_as_bytes, with_fields
 from cauce.llm.components import link_batch, local_stars, smallest_reachable
 from cauce.session import job_dir, materialize, ship_package
 
@@ -60,8 +60,9 @@ def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, name: str =
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t, shingle) for t in texts_as_bytes(batch.column(at))], np.uint64)
-            yield pa.record_batch([*batch.columns, pa.array(found.view(np.int64))], names=[*batch.schema.names, name])
+            for part in slices(batch):
+                found = np.array([fingerprint(t, shingle) for t in texts_as_bytes(part.column(at))], np.uint64)
+                yield pa.record_batch([*part.columns, pa.array(found.view(np.int64))], names=[*part.schema.names, name])
 
     return docs.mapInArrow(mark, with_fields(docs.schema, **{name: LongType()}))
 
@@ -143,7 +144,7 @@ def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_b
     fingerprints, under the shared checkpoint folder, and read from there."""
     spark, columns = docs.sparkSession, docs.columns
     mark = "fingerprint"
-    while mark in columns:
+    while any(c.lower().startswith(mark) for c in columns):
         mark = f"_{mark}"
     path = job_dir(spark, "fingerprinted")
     with_fingerprints(docs, shingle, mark).write.parquet(path)
@@ -153,6 +154,6 @@ def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_b
     # One (doc_id, fingerprint) stands for each group; rows that repeat it are copies.
     first = (prints.distinct().join(groups, "fingerprint").groupBy("group")
              .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint")).alias("first"))
-             .select(F.col("first.doc_id").alias("_id"), F.col("first.fingerprint").alias("_print")))
-    kept = marked.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col(mark) == F.col("_print")))
-    return kept.dropDuplicates(["_id", "_print"]).select(*columns)
+             .select(F.col("first.doc_id").alias(f"{mark} id"), F.col("first.fingerprint").alias(f"{mark} of first")))
+    kept = marked.join(first, F.col("doc_id").eqNullSafe(F.col(f"{mark} id")) & (F.col(mark) == F.col(f"{mark} of first")))
+    return kept.dropDuplicates([f"{mark} id", f"{mark} of first"]).select(*columns)

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cauce.llm import language
 
@@ -43,6 +44,15 @@ def test_filter_keeps_columns_and_clean_rows(spark):
     assert sorted(map(tuple, kept.collect())) == sorted(rows)
 
 
+def test_filter_rejects_texts_in_no_language(spark):
+    rows, docs = made_up_docs(spark)
+    draw = random.Random(5)
+    noise = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=400)) for _ in range(5)]
+    odd = spark.createDataFrame([(1000 + k, t, None, 0.0) for k, t in enumerate([*noise, "вода " * 50])], docs.schema)
+    kept = language.known_language(docs.unionAll(odd).withColumn("_text", F.lit(1)))
+    assert sorted(r.doc_id for r in kept.collect()) == [r[0] for r in rows]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "word", None)], "doc_id long, text string, lang string")
     trees = language.fit_language_trees(docs)
