@@ -220,9 +220,10 @@ def sources_of(columns: list[str]) -> list[str]:
 
 
 def clean_columns(conf: DataFrame, repair: bool = True,
-                  columns: list[str] | None = None) -> DataFrame:
+                  columns: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Clean-table columns from a conformed frame that also carries ``run_utc``;
-    all 23, or ``objectid``, ``run_id`` and the requested ``columns``."""
+    all 23, or ``objectid``, ``run_id`` and the requested ``columns``. Columns in ``keep``
+    follow as they are."""
     wanted = [c for c in (columns or CLEAN_COLUMNS) if c not in ("objectid", "run_id")]
     cols = set(conf.columns)
     if repair and "geometry" in wanted:
@@ -244,7 +245,7 @@ def clean_columns(conf: DataFrame, repair: bool = True,
         "geometry": lambda: (repair_geometry_udf(col("geometry", "binary")).getField("geometry")
                              if repair else col("geometry", "binary")),
     }
-    return conf.select("objectid", "run_id", *[builders[c]().alias(c) for c in wanted])
+    return conf.select("objectid", "run_id", *[builders[c]().alias(c) for c in wanted], *(keep or []))
 
 
 def repaired(table: DataFrame) -> DataFrame:

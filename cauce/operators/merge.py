@@ -50,7 +50,7 @@ def latest_versions(raw: DataFrame, runs: DataFrame, as_of=None,
     if columns is not None:
         conf = conf.select("objectid", "run_id", *columns)
     joined = conf.join(eligible_runs(runs, as_of), "run_id")
-    payload = [c for c in joined.columns if c not in ("objectid", "fetched_at")]
+    payload = [c for c in joined.columns if c != "objectid"]
     newest = joined.groupBy("objectid").agg(
         F.max_by(F.struct(*payload), F.struct("fetched_at", "run_id")).alias("r"))
     return newest.select("objectid", "r.*")
@@ -85,14 +85,3 @@ def rolling_extract(raw: DataFrame, runs: DataFrame) -> DataFrame:
         F.coalesce(end_utc >= F.col("fetched_at"), F.lit(False))
         | F.coalesce(start_utc >= window_start, F.lit(False)))
     return clean_columns(kept)
-
-
-def current_place_keys(raw: DataFrame, runs: DataFrame, as_of) -> DataFrame:
-    """Province and district keys of the current records at ``as_of``, merging only
-    the place columns."""
-    from cauce.functions.text import place_key
-    from cauce.operators.clean import province_key
-
-    cur = latest_versions(raw, runs, as_of, ["province", "district"])
-    return cur.select(province_key(F.col("province")).alias("province_key"),
-                      place_key(F.col("district")).alias("district_key"))

@@ -26,11 +26,32 @@ STATUS_COLUMNS = ["district", "kind", "state", "start_at", "end_at", "province_k
 PLACE_COLUMNS = ["province_key", "district_key"]
 
 
+def stored_outages(spark: SparkSession, folder: str, as_of=REPORT_AS_OF, root: str | None = None) -> DataFrame:
+    """The stored current table with all usable runs of ``folder`` merged into it.
+
+    ``root`` names a table that outlives the application; runs that arrived since the last
+    call are merged first. Without it, the jobs of one application share a table for each
+    state of the folder and each ``as_of``."""
+    import hashlib
+
+    from cauce.session import work_dir
+    from cauce.sources import current
+
+    raw, runs = tables.outage_raw(spark, folder), tables.extract_runs(spark, folder)
+    if root is None:
+        state = [str(as_of), *tables.fingerprint(spark, folder, "outage_raw"), *tables.fingerprint(spark, folder, "extract_runs")]
+        name = hashlib.sha256("|".join(state).encode()).hexdigest()[:24]
+        root = work_dir(spark, f"current/{spark.sparkContext.applicationId}/{name}")
+    current.merge_runs(raw, runs, root, as_of)
+    return current.read_table(spark, root).select(*clean.CLEAN_COLUMNS)
+
+
 def current_outages(spark: SparkSession, folder: str, as_of=REPORT_AS_OF,
                     columns: list[str] | None = None) -> DataFrame:
-    raw = tables.outage_raw(spark, folder)
-    runs = tables.extract_runs(spark, folder)
-    return merge.merge_current_outages(raw, runs, as_of, columns)
+    """Current outages from the stored table; all columns, or ids and ``columns``."""
+    table = stored_outages(spark, folder, as_of)
+    return table if columns is None else table.select(
+        "objectid", "run_id", *[c for c in columns if c not in ("objectid", "run_id")])
 
 
 # ---------------------------------------------------------------- ingest
@@ -79,30 +100,24 @@ def rolling_extract(spark, folder):
 
 
 # ---------------------------------------------------------------- status
-def _as_delivered(spark, folder, as_of):
-    """Current outages with shapes not yet repaired, for jobs that filter first."""
-    return merge.merge_current_outages(tables.outage_raw(spark, folder),
-                                       tables.extract_runs(spark, folder), as_of, repair=False)
-
-
 def active_at(spark, folder, as_of=REPORT_AS_OF, kind=None):
-    return clean.repaired(status.active_at(_as_delivered(spark, folder, as_of), as_of, kind))
+    return status.active_at(current_outages(spark, folder, as_of), as_of, kind)
 
 
 def unplanned_active(spark, folder, as_of=REPORT_AS_OF):
-    return clean.repaired(status.unplanned_active(_as_delivered(spark, folder, as_of), as_of))
+    return status.unplanned_active(current_outages(spark, folder, as_of), as_of)
 
 
 def planned_in_progress(spark, folder, as_of=REPORT_AS_OF):
-    return clean.repaired(status.planned_in_progress(_as_delivered(spark, folder, as_of), as_of))
+    return status.planned_in_progress(current_outages(spark, folder, as_of), as_of)
 
 
 def upcoming_in_month(spark, folder, as_of=REPORT_AS_OF):
-    return clean.repaired(status.upcoming_in_month(_as_delivered(spark, folder, as_of), as_of))
+    return status.upcoming_in_month(current_outages(spark, folder, as_of), as_of)
 
 
 def scope_to_region(spark, folder, as_of=REPORT_AS_OF):
-    return clean.repaired(status.scope_to_region(materialize(_as_delivered(spark, folder, as_of))))
+    return status.scope_to_region(current_outages(spark, folder, as_of))
 
 
 def with_geometry(spark, folder, as_of=REPORT_AS_OF):
@@ -110,22 +125,21 @@ def with_geometry(spark, folder, as_of=REPORT_AS_OF):
 
 
 def current_or_upcoming(spark, folder, as_of=REPORT_AS_OF):
-    return clean.repaired(status.current_or_upcoming(_as_delivered(spark, folder, as_of), as_of))
+    return status.current_or_upcoming(current_outages(spark, folder, as_of), as_of)
 
 
 def next_planned(spark, folder, as_of=REPORT_AS_OF, k=3):
-    cur = materialize(current_outages(spark, folder, as_of, STATUS_COLUMNS))
+    cur = current_outages(spark, folder, as_of, STATUS_COLUMNS)
     return status.next_planned(cur, as_of, k)
 
 
 def status_overview(spark, folder, as_of=REPORT_AS_OF, which="ambas"):
-    # The region rule reads the whole table twice (flag, then rows): checkpoint once.
-    cur = materialize(current_outages(spark, folder, as_of, STATUS_COLUMNS))
+    cur = current_outages(spark, folder, as_of, STATUS_COLUMNS)
     return status.status_overview(cur, as_of, which)
 
 
 def diagnostics(spark, folder, as_of=REPORT_AS_OF):
-    cur = materialize(current_outages(spark, folder, as_of, STATUS_COLUMNS + ["geometry"]))
+    cur = current_outages(spark, folder, as_of, STATUS_COLUMNS + ["geometry"])
     return status.diagnostics(cur, tables.extract_runs(spark, folder), as_of)
 
 
@@ -142,7 +156,7 @@ def list_districts(spark, folder, as_of=REPORT_AS_OF, province=None):
 def _lookup_inputs(spark, folder, as_of):
     from cauce.operators import lookup
 
-    outages = materialize(current_outages(spark, folder, as_of))
+    outages = current_outages(spark, folder, as_of)
     return outages, *lookup.locate(tables.place_requests(spark, folder), outages)
 
 
@@ -182,7 +196,7 @@ def locate_districts(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import places
 
     return places.locate_districts(tables.place_requests(spark, folder),
-                                   materialize(current_outages(spark, folder, as_of, PLACE_COLUMNS)))
+                                   current_outages(spark, folder, as_of, PLACE_COLUMNS))
 
 
 def locate_requests(spark, folder, as_of=REPORT_AS_OF):
@@ -242,9 +256,7 @@ def map_layers(spark, folder, as_of=REPORT_AS_OF, k=50):
 
 # ---------------------------------------------------------------- messages
 def _districts(spark, folder, as_of):
-    keys = merge.current_place_keys(tables.outage_raw(spark, folder),
-                                    tables.extract_runs(spark, folder), as_of)
-    return materialize(keys.select("district_key").distinct())
+    return materialize(current_outages(spark, folder, as_of).select("district_key").distinct())
 
 
 def extract_coordinates(spark, folder):
@@ -549,7 +561,7 @@ def session_stream(spark, folder, root=None, as_of=REPORT_AS_OF):
     from cauce.streaming import streams
 
     root = root or job_dir(spark, "session_stream")
-    outages = materialize(current_outages(spark, folder, as_of))
+    outages = current_outages(spark, folder, as_of)
     q = streams.session_stream(spark, os.path.join(folder, "place_requests.parquet"),
                                os.path.join(folder, "chat_messages.parquet"),
                                _districts(spark, folder, as_of),
@@ -591,7 +603,7 @@ def register_sql(spark, folder, as_of=REPORT_AS_OF):
     """Register the SQL table functions and return the city overview through them."""
     from cauce.plans import sql_surface
 
-    outages = materialize(current_outages(spark, folder, as_of))
+    outages = current_outages(spark, folder, as_of)
     sql_surface.register(spark, outages, tables.place_requests(spark, folder), as_of)
     return spark.sql("SELECT * FROM city_overview('ambas')")
 
@@ -601,7 +613,7 @@ def answer_requests(spark, folder, as_of=REPORT_AS_OF):
     from cauce.operators import sessions
     from cauce.plans import answer, reports
 
-    outages = materialize(current_outages(spark, folder, as_of))
+    outages = current_outages(spark, folder, as_of)
     overview = reports.overview_report(status.status_overview(outages, as_of),
                                        status.next_planned(outages, as_of)).first()["text"]
     runs = tables.extract_runs(spark, folder)

@@ -12,6 +12,14 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def fingerprint(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Path, size, number of files and last change of a table: what tells its states apart."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{name}.parquet"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(path)
+    return [path.toString(), str(size.getLength()), str(size.getFileCount()), str(fs.getFileStatus(path).getModificationTime())]
+
+
 def outage_raw(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "outage_raw")
 

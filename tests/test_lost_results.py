@@ -50,7 +50,7 @@ def test_every_locating_request_gets_an_outcome(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     requests = tables.place_requests(spark, folder)
     outages = jobs.current_outages(spark, folder, jobs.REPORT_AS_OF)
-    got = {r.request_id: r for r in lookup.locate_requests(requests, outages).collect()}
+    got = {r.request_id: r for r in lookup.locate(requests, outages)[0].collect()}
     asked = requests.where("channel in ('gps', 'click', 'typed', 'dropdown')")
     assert set(got) == {r[0] for r in asked.select("request_id").distinct().collect()}
     blind = {r[0] for r in asked.where("lat is null and channel in ('gps', 'click')").select("request_id").collect()}

@@ -16,6 +16,10 @@ def _messages(spark, texts):
     ).withColumn("sent_at", F.lit("2026-07-15 12:00:00").cast("timestamp_ntz"))
 
 
+def _districts(spark):
+    return spark.createDataFrame([(d,) for d in DISTRICTS], "district_key string")
+
+
 @pytest.mark.parametrize("message, expected", [
     ("Vivo en San Juan de Lurigancho, hay corte de agua ahora?", "corte_actual"),
     ("Habra cortes programados este mes en Miraflores?", "corte_programado"),
@@ -27,7 +31,7 @@ def _messages(spark, texts):
     ("quisiera saber algo sobre el recibo del mes pasado", "otro"),
 ])
 def test_intent(spark, message, expected):
-    got = text.parse_requests(_messages(spark, [message]), DISTRICTS).collect()[0]
+    got = text.parse_requests(_messages(spark, [message]), _districts(spark)).collect()[0]
     assert got["intent"] == expected
     assert got["method"] == "fallback"
 
@@ -42,8 +46,7 @@ def test_vulnerable_ignores_case_and_accents(spark):
 def test_place_mentions_longest_and_no_word_boundary(spark):
     rows = text.find_place_mentions(_messages(spark, [
         "Vivo en San Juan de Lurigancho", "comunicate conmigo", "en MIRAFLORES",
-        "nada que ver"]), spark.createDataFrame([(d,) for d in DISTRICTS], "district_key string"),
-    ).orderBy("message_id").collect()
+        "nada que ver"]), _districts(spark)).orderBy("message_id").collect()
     assert [r["district"] for r in rows] == ["SAN JUAN DE LURIGANCHO", "ATE", "MIRAFLORES", None]
 
 
