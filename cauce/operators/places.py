@@ -11,13 +11,16 @@ text and joined back to the requests.
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cauce import config
 from cauce.functions.text import place_key
 from cauce.functions.udfs import spelling_ratio_udf
+from cauce.functions.windows import name_windows
 from cauce.session import materialize, ship_package
 
 ANYWHERE = ""  # the scope that offers the districts of every province
@@ -34,39 +37,64 @@ def scopes() -> Column:
         F.lit(ANYWHERE), F.coalesce(F.col("province_key"), F.lit(ANYWHERE)))))
 
 
-def _grams(text: Column, size: int) -> Column:
-    last = F.greatest(F.length(text) - (size - 1), F.lit(1))
-    return F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(text, i, F.lit(size)))
+def rare_pairs(texts: list[str], rank: dict[str, int], cutoff: float) -> list[list[str]]:
+    """Keys of each text, at least one of which it shares with every other text whose ratio
+    to it reaches the cutoff.
 
-
-def _marked(chars: Column) -> Column:
-    return F.transform(chars, lambda c: F.concat(F.lit("="), c))
+    A text of n characters has at least a = n c / (2 - c) of them in common with such a
+    partner. With the characters of both in one order, the rarest first, two of those lie
+    among the first n - a + 2 of either, so pairs of these are enough as keys. Texts so
+    short that one common character can do are keyed by single characters too.
+    """
+    out = []
+    for text in texts:
+        seen: dict[str, int] = {}
+        tokens = []
+        for c in text:
+            seen[c] = seen.get(c, 0) + 1
+            tokens.append((rank.get(c, -1), c, seen[c]))  # characters that no option has come first
+        least = math.ceil(len(text) * cutoff / (2 - cutoff) - 1e-9)
+        first = [f"{c}{k}" for _, c, k in sorted(tokens)[:len(text) - least + 2]]
+        keys = {a + b for a, b in combinations(first, 2)}
+        out.append([*keys, *(first if len(text) < 2 / cutoff else [])])
+    return out
+
+
+def _rare_pairs(rank: dict[str, int], cutoff: float):
+    @F.arrow_udf("array<string>")
+    def keys(batch: pa.Array) -> pa.Array:
+        return pa.array(rare_pairs(batch.to_pylist(), rank, cutoff), pa.list_(pa.string()))
+    return keys
 
 
 def similar(texts: DataFrame, known: DataFrame, cutoff: float = config.NAME_CUTOFF) -> DataFrame:
     """(t, option, held, ratio) for every folded text ``t`` and option where one holds
     the other or their spelling ratio may reach the cutoff.
 
-    Strings of S characters in all with a ratio of at least c share at least
-    S (3c / 2 - 1) - 1 pairs of neighbouring characters. Texts too short for that
-    to be one are joined on single characters, as are options of one character.
+    Options inside a text are found by rolling hashes, texts inside an option among the
+    option's parts, and close spellings by their pairs of rare characters; lengths that
+    cannot reach the cutoff are left out before any ratio is computed.
     """
     ship_package(texts.sparkSession)
     t, o = F.col("t"), F.col("option")
-    short = (2 - cutoff) / (3 * cutoff - 2) if 3 * cutoff > 2 else math.inf
-    text_keys = F.when(F.length(t) <= short, _grams(t, 1)).otherwise(
-        F.concat(_grams(t, 2), _marked(_grams(t, 1))))
-    option_keys = F.concat(_grams(o, 1), _grams(o, 2),
-                           F.when(F.length(o) == 1, _marked(F.array(o)))
-                           .otherwise(F.array().cast("array<string>")))
-    left = texts.select("t").filter(t != "").distinct().select(
-        "t", F.explode(F.array_distinct(text_keys)).alias("_g"))
-    right = known.select("option").distinct().select(
-        "option", F.explode(F.array_distinct(option_keys)).alias("_g"))
-    pairs = left.join(right, "_g").select("t", "option").distinct()
-    pairs = pairs.withColumn("held", F.contains(o, t) | F.contains(t, o))
+    asked = materialize(texts.select("t").filter(t != "").distinct())
+    options = materialize(known.select("option").filter(o != "").distinct())
+    letters = options.select(F.explode(F.split("option", "")).alias("c")).groupBy("c").count().collect()  # one alphabet
+    rank = {r["c"]: k for k, r in enumerate(sorted(letters, key=lambda r: (r["count"], r["c"])))}
+    longest = options.agg(F.max(F.length("option"))).first()[0] or 0
+    holds = (asked.select("t", F.explode(name_windows(options.withColumnRenamed("option", "name"))(t)).alias("option"))
+             .join(options, "option").select("t", "option"))
+    starts = F.explode(F.sequence(F.lit(1), F.length(o))).alias("_at")
+    parts = options.select("option", starts).select(
+        "option", F.explode(F.transform(F.sequence(F.lit(1), F.length(o) - F.col("_at") + 1),
+                                        lambda n: F.substring(o, F.col("_at"), n))).alias("t")).distinct()
+    inside = asked.join(parts, "t").select("t", "option")
+    keys = _rare_pairs(rank, cutoff)
+    near = asked.where(F.length(t) * cutoff <= longest * (2 - cutoff)).select("t", F.explode(keys(t)).alias("_key"))
     reach = 2 * F.least(F.length(t), F.length(o)) >= cutoff * (F.length(t) + F.length(o))
-    return pairs.filter(F.col("held") | reach).withColumn("ratio", spelling_ratio_udf(o, t))
+    close = near.join(options.select("option", F.explode(keys(o)).alias("_key")), "_key").where(reach).select("t", "option")
+    pairs = holds.unionByName(inside).unionByName(close).distinct()
+    return pairs.withColumn("held", F.contains(o, t) | F.contains(t, o)).withColumn("ratio", spelling_ratio_udf(o, t))
 
 
 def decide(pairs: DataFrame, keys: list[str], cutoff: float = config.NAME_CUTOFF) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cauce.functions.text import fold_lower, nullif_empty, place_key, sql_strip, strip_ws, word_count
 from cauce.functions.udfs import extraction_udf
-from cauce.session import ship_package, spread
+from cauce.functions.windows import name_windows
+from cauce.session import materialize, ship_package, spread
 
 # Labelled coordinates and a bare decimal pair, on the raw text, any case.
 LAT_PATTERN = r"(?iU)lat(?:itud)?\s*[:=]?\s*(-?\d{1,2}\.\d+)"
@@ -78,36 +79,34 @@ def overview(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).rlike(OVERVIEW_PATTERN)
 
 
+def _names(districts: DataFrame) -> DataFrame:
+    """The distinct ``district_key`` values in lower case, as ``name``."""
+    return districts.select(F.lower("district_key").alias("name")).where("name <> ''").distinct()
+
+
+def _longest_first() -> Column:
+    """Orders the names in one text: the longest first, then by code point."""
+    return F.struct((-F.length("name")).alias("neg_len"), "name")
+
+
 def place_mentions(texts: DataFrame, districts: DataFrame) -> DataFrame:
     """(message_id, district): the longest district name inside the folded text, ties
     to the first by code point, upper-cased; texts without one have no row.
 
-    ``districts`` holds the ``district_key`` values. Names meet the texts that hold
-    their first three characters in an equi-join, so the list may grow with the data.
+    ``districts`` holds the ``district_key`` values. Only windows of a text whose hash some
+    name has travel to the join with the names.
     """
-    names = (districts.select(F.lower("district_key").alias("name"))
-             .filter(F.col("name") != "").distinct()
-             .withColumn("_g", F.substring("name", 1, 3)))
-    folded = texts.select("message_id", fold_lower(F.col("text")).alias("_f"))
-    threes = folded.withColumn("_g", F.array_distinct(
-        F.regexp_extract_all("_f", F.lit("(?s)(?=(.{1,3}))"), F.lit(1))))
-    shorter = [F.transform("_g", lambda g, n=n: F.substring(g, 1, n)) for n in (1, 2)]
-    held = (threes.withColumn("_g", F.explode(F.array_distinct(F.concat("_g", *shorter))))
-            .join(names, "_g")
-            .filter(F.contains(F.col("_f"), F.col("name"))))
-    best = held.groupBy("message_id").agg(
-        F.min(F.struct((-F.length("name")).alias("neg_len"), "name")).alias("best"))
+    names = materialize(_names(districts))
+    held = texts.select("message_id", F.explode(name_windows(names)(fold_lower(F.col("text")))).alias("name"))
+    best = held.join(names, "name").groupBy("message_id").agg(F.min(_longest_first()).alias("best"))
     return best.select("message_id", F.upper("best.name").alias("district"))
 
 
-def intent(text: Column, lat: Column, district: Column, addr: Column) -> Column:
-    t = fold_lower(text)
-    return (F.when(t.rlike(TANKER_PATTERN), F.lit("cisternas"))
-            .when(t.rlike(PLANNED_PATTERN), F.lit("corte_programado"))
-            .when(t.rlike(CURRENT_PATTERN), F.lit("corte_actual"))
-            .when(lat.isNotNull() | district.isNotNull() | addr.isNotNull(), F.lit("ubicacion"))
-            .when(word_count(t) <= 4, F.lit("saludo"))
-            .otherwise(F.lit("otro")))
+def worded_intent(folded: Column) -> Column:
+    """The intent that a folded text's words give away, else null."""
+    return (F.when(folded.rlike(TANKER_PATTERN), F.lit("cisternas"))
+            .when(folded.rlike(PLANNED_PATTERN), F.lit("corte_programado"))
+            .when(folded.rlike(CURRENT_PATTERN), F.lit("corte_actual")))
 
 
 def extract_coordinates(messages: DataFrame) -> DataFrame:
@@ -145,21 +144,28 @@ def user_texts(messages: DataFrame) -> DataFrame:
 
 
 def parse_requests(messages: DataFrame, districts: DataFrame) -> DataFrame:
-    """Structured request per user message, by rules (method 'fallback')."""
+    """Structured request per user message, by rules (method 'fallback').
+
+    Texts are read once, where they lie; what the rules find and the windows that may be
+    district names travel on. The grouping by message also drops copies."""
+    names = materialize(_names(districts))
+    windows = name_windows(names)
     lat, lon = coordinates(F.col("text"))
-    texts = user_texts(messages)
-    base = texts.select(
-        "message_id", "text", lat.alias("lat"), lon.alias("lon"),
-        address(F.col("text")).alias("address"),
-    ).join(place_mentions(texts, districts), "message_id", "left")
-    parsed = base.select(
-        "message_id",
-        intent(F.col("text"), F.col("lat"), F.col("district"), F.col("address"))
-        .alias("intent"),
-        "district", "address", "lat", "lon",
-        vulnerable(F.col("text")).alias("vulnerable"),
-        F.lit("fallback").alias("method"))
-    return parsed.dropDuplicates(["message_id"])
+    read = user_texts(messages).withColumn("folded", fold_lower(F.col("text"))).select(
+        "message_id", windows("folded").alias("windows"), F.struct(
+            lat.alias("lat"), lon.alias("lon"), address(F.col("text")).alias("address"),
+            worded_intent(F.col("folded")).alias("worded"), (word_count(F.col("folded")) <= 4).alias("short"),
+            F.col("folded").rlike(VULNERABLE_PATTERN).alias("vulnerable")).alias("r"))
+    # Rows without a window get a key of their own: as nulls they would all meet in one task.
+    alone = F.concat(F.lit("\0"), F.col("message_id").cast("string"))
+    held = read.select("message_id", "r", F.explode_outer("windows").alias("name")).withColumn("name", F.coalesce("name", alone))
+    known = held.join(names.withColumn("known", F.lit(True)), "name", "left")
+    best = known.groupBy("message_id").agg(F.any_value("r").alias("r"), F.min(F.when(F.col("known"), _longest_first())).alias("best"))
+    parsed = best.select("message_id", "r.*", F.upper("best.name").alias("district"))
+    placed = F.col("lat").isNotNull() | F.col("district").isNotNull() | F.col("address").isNotNull()
+    intent = F.coalesce("worded", F.when(placed, "ubicacion").when(F.col("short"), "saludo").otherwise("otro"))
+    return parsed.select("message_id", intent.alias("intent"), "district", "address", "lat", "lon", "vulnerable",
+                         F.lit("fallback").alias("method"))
 
 
 def classify_intent(messages: DataFrame, districts: DataFrame) -> DataFrame:
