@@ -64,11 +64,8 @@ CANARY_EXPECTED = "06:00"
 # Snapshot retention of the refresh job.
 KEEP_SNAPSHOTS = 30
 
-# Spatial grid: cell edge in degrees, and the factor of the coarse grid that takes
-# polygons spanning more than MAX_FINE_CELLS fine cells on either axis.
+# Grid of the district unions: cell edge in degrees.
 GRID_CELL = 0.02
-COARSE_FACTOR = 32
-MAX_FINE_CELLS = 8
 
 # District anchors: a grid cell holding more shapes of one district than this is
 # split into CELL_SPLIT x CELL_SPLIT sub-cells before its union is computed.

@@ -10,6 +10,7 @@ import difflib
 import json
 import math
 import re
+import struct
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ REPAIR_TYPE = T.StructType([
 def _repair_one(blob):
     try:
         shape = G.decode_wkb(blob)
-    except (ValueError, IndexError, Exception):
+    except (ValueError, IndexError, struct.error):  # no WKB polygon
         return None, ("null" if blob is None else "dropped"), None, None, None, None
     fixed, status = G.repair(shape)
     if fixed is None:
@@ -51,31 +52,15 @@ def _repair_geometry(geom: pd.Series) -> pd.DataFrame:
 repair_geometry_udf = _repair_geometry.asNondeterministic()
 
 
-EDGES_TYPE = T.StructType([
-    T.StructField("xmin", T.DoubleType()),
-    T.StructField("ymin", T.DoubleType()),
-    T.StructField("xmax", T.DoubleType()),
-    T.StructField("ymax", T.DoubleType()),
-    T.StructField("ex1", T.ArrayType(T.DoubleType())),
-    T.StructField("ey1", T.ArrayType(T.DoubleType())),
-    T.StructField("ex2", T.ArrayType(T.DoubleType())),
-    T.StructField("ey2", T.ArrayType(T.DoubleType())),
-])
+BOUNDS_TYPE = T.StructType([T.StructField(c, T.DoubleType()) for c in ("xmin", "ymin", "xmax", "ymax")])
 
 
-@F.pandas_udf(EDGES_TYPE)
-def _edges(geom: pd.Series) -> pd.DataFrame:
-    rows = []
-    for g in geom:
-        if g is None:
-            rows.append((None, None, None, None, [], [], [], []))
-        else:
-            shape = G.decode_wkb(g)
-            rows.append((*G.bounds(shape), *G.edges(shape)))
-    return pd.DataFrame(rows, columns=[f.name for f in EDGES_TYPE.fields])
+@F.pandas_udf(BOUNDS_TYPE)
+def _bounds(geom: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([G.bounds(G.decode_wkb(g)) for g in geom], columns=BOUNDS_TYPE.names)
 
 
-edges_udf = _edges.asNondeterministic()
+bounds_udf = _bounds.asNondeterministic()
 
 
 @F.pandas_udf(T.StringType())

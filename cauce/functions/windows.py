@@ -83,8 +83,9 @@ def name_windows(names: DataFrame) -> Callable[[Column], Column]:
     the few that only share a hash."""
     spark = names.sparkSession
     ship_package(spark)
-    sizes = sorted(r[0] for r in names.select(F.length("name")).distinct().collect() if r[0])
-    bits = max(10, int(16 * max(names.count(), 1)).bit_length())
+    each = names.groupBy(F.length("name").alias("size")).count().collect()
+    sizes = sorted(r["size"] for r in each if r["size"])
+    bits = max(10, (16 * sum(r["count"] for r in each)).bit_length())
 
     @F.arrow_udf("array<long>")
     def places(batch: pa.Array) -> pa.Array:

@@ -1,25 +1,29 @@
 """Point-in-polygon join and per-district geometry summaries.
 
 Catalyst has no spatial index, so the theta join "polygon strictly contains
-point" is rewritten as an equi-join on grid cells: each polygon is replicated to
-every cell its bounding box touches, each point falls in exactly one cell per
-grid level, and the exact test runs only on pairs sharing a cell. Polygons that
-would cover too many fine cells go to a coarser grid instead, so replication
-stays bounded. The exact even-odd ray cast runs in the JVM with higher-order
-functions over an edge array computed once per polygon.
+point" is rewritten as an equi-join on the cells of a linear quadtree. A polygon
+is cut into cells of a size that suits it, at most 25 however large it is, and a
+point lies in one cell of each size. Points in a cell wholly inside a polygon need
+no further test; for the others, an even-odd ray cast runs in the JVM over the few
+edges that matter in that cell.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cauce import config
 from cauce.functions import geometry as G
-from cauce.functions.udfs import edges_udf
-from cauce.session import ship_package
+from cauce.functions import quadtree
+from cauce.functions.udfs import bounds_udf
+from cauce.session import materialize, ship_package
 
 
 def coverage_flag(lat: Column, lon: Column, lat_box=config.COVERAGE_LAT,
@@ -41,18 +45,11 @@ def in_coverage(requests: DataFrame) -> DataFrame:
                       coverage_flag(F.col("lat"), F.col("lon")).alias("in_coverage"))
 
 
-def polygon_edges(outages: DataFrame) -> DataFrame:
-    """Outages with geometry plus bounds and an edge array (one Python pass each)."""
-    ship_package(outages.sparkSession)
-    e = edges_udf(F.col("geometry"))
-    polys = outages.filter(F.col("geometry").isNotNull()).withColumn("_e", e)
-    return polys.select(
-        "*",
-        F.col("_e.xmin").alias("xmin"), F.col("_e.ymin").alias("ymin"),
-        F.col("_e.xmax").alias("xmax"), F.col("_e.ymax").alias("ymax"),
-        F.arrays_zip(F.col("_e.ex1").alias("x1"), F.col("_e.ey1").alias("y1"),
-                     F.col("_e.ex2").alias("x2"), F.col("_e.ey2").alias("y2")).alias("edges"),
-    ).drop("_e")
+def with_bounds(shapes: DataFrame) -> DataFrame:
+    """Rows with a geometry, and its bounds."""
+    ship_package(shapes.sparkSession)
+    polys = shapes.filter(F.col("geometry").isNotNull()).withColumn("_b", bounds_udf(F.col("geometry")))
+    return polys.select("*", "_b.*").drop("_b")
 
 
 def strictly_inside(x: Column, y: Column, edges: Column) -> Column:
@@ -71,53 +68,64 @@ def _cell(v: Column, size: Column) -> Column:
     return F.floor(v / size)
 
 
-def polygon_cells(polys: DataFrame, cell: float = config.GRID_CELL,
-                  coarse: int = config.COARSE_FACTOR,
-                  max_cells: int = config.MAX_FINE_CELLS) -> DataFrame:
-    """One row per (polygon, grid level, cell its bounds touch)."""
-    fine = F.lit(cell)
-    nx = _cell(F.col("xmax"), fine) - _cell(F.col("xmin"), fine)
-    ny = _cell(F.col("ymax"), fine) - _cell(F.col("ymin"), fine)
-    level = F.when((nx >= max_cells) | (ny >= max_cells), 1).otherwise(0)
-    size = F.when(level == 0, fine).otherwise(F.lit(cell * coarse))
-    with_level = polys.withColumn("_level", level).withColumn("_size", size)
-    return (with_level
-            .withColumn("_cx", F.explode(F.sequence(_cell(F.col("xmin"), F.col("_size")),
-                                                    _cell(F.col("xmax"), F.col("_size")))))
-            .withColumn("_cy", F.explode(F.sequence(_cell(F.col("ymin"), F.col("_size")),
-                                                    _cell(F.col("ymax"), F.col("_size")))))
-            .drop("_size"))
-
-
-def point_cells(points: DataFrame, x: str, y: str, cell: float = config.GRID_CELL,
-                coarse: int = config.COARSE_FACTOR) -> DataFrame:
-    """One row per point and grid level, with its cell at that level."""
-    levels = F.array(
-        F.struct(F.lit(0).alias("l"), _cell(F.col(x), F.lit(cell)).alias("cx"),
-                 _cell(F.col(y), F.lit(cell)).alias("cy")),
-        F.struct(F.lit(1).alias("l"), _cell(F.col(x), F.lit(cell * coarse)).alias("cx"),
-                 _cell(F.col(y), F.lit(cell * coarse)).alias("cy")))
-    return (points.withColumn("_pc", F.explode(levels))
-            .select("*", F.col("_pc.l").alias("_level"), F.col("_pc.cx").alias("_cx"),
-                    F.col("_pc.cy").alias("_cy")).drop("_pc"))
-
-
-def contains_join(points: DataFrame, polys: DataFrame, x: str = "x", y: str = "y",
-                  cell: float = config.GRID_CELL) -> DataFrame:
+_CELLS = [T.StructField("cell", T.LongType()), T.StructField("whole", T.BooleanType()),
+          T.StructField("edges", T.ArrayType(T.StructType([T.StructField(c, T.DoubleType()) for c in ("x1", "y1", "x2", "y2")])))]
+
+
+def polygon_cells(table: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per polygon and cell that it covers: the ``keep`` columns, the cell's name,
+    whether it lies wholly inside the polygon, and else the edges that decide there."""
+    ship_package(table.sparkSession)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, names, whole, edges = [], [], [], []
+            for k, blob in enumerate(batch.column("geometry").to_pylist()):
+                found = quadtree.cover(np.array(G.edges(G.decode_wkb(blob))).T)
+                owner += [k] * len(found[0])
+                names.append(found[0])
+                whole.append(found[1])
+                edges += found[2]
+            ends = np.cumsum([0, *map(len, edges)])
+            flat = np.concatenate([np.empty((0, 4)), *edges])
+            rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(c) for c in flat.T.copy()], ["x1", "y1", "x2", "y2"]))
+            yield pa.record_batch([*(batch.column(c).take(pa.array(owner, pa.int64())) for c in keep),
+                                   pa.array(np.concatenate([np.empty(0, np.int64), *names])),
+                                   pa.array(np.concatenate([np.empty(0, bool), *whole])), rows],
+                                  names=[*keep, "cell", "whole", "edges"])
+
+    shapes = table.filter(F.col("geometry").isNotNull()).select(*keep, "geometry")
+    return shapes.mapInArrow(cut, T.StructType([*shapes.schema.fields[:-1], *_CELLS]))
+
+
+def _spread_bits(c: Column) -> Column:
+    """The bits of a number below 2^32 with a zero before each, as cell names have them."""
+    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                        (2, 0x3333333333333333), (1, 0x5555555555555555)):
+        c = c.bitwiseOR(F.shiftleft(c, shift)).bitwiseAND(F.lit(mask))
+    return c
+
+
+def point_cells(x: Column, y: Column, levels: list[int]) -> Column:
+    """The names of the cells around a point, one for each of the levels."""
+    size = 360 / (1 << quadtree.DEPTH)
+    cx, cy = (_cell(v + 180, F.lit(size)).cast("long") for v in (x, y))
+    smallest = _spread_bits(cx).bitwiseOR(F.shiftleft(_spread_bits(cy), 1)).bitwiseOR(F.lit(1 << 2 * quadtree.DEPTH))
+    return F.array(*(F.shiftright(smallest, 2 * (quadtree.DEPTH - level)) for level in levels)).cast("array<long>")
+
+
+def contains_join(points: DataFrame, cells: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Every (point row, polygon row) pair where the polygon strictly contains the point.
 
-    ``polys`` comes from :func:`polygon_edges`. Output carries both sides' columns
-    except the edge array and grid keys.
+    ``cells`` comes from :func:`polygon_cells`. Output carries both sides' columns except
+    those that describe cells. Points only look into cells of sizes that some polygon has.
     """
-    pc = point_cells(points, x, y, cell)
-    gc = polygon_cells(polys, cell)
-    keys = ["_level", "_cx", "_cy"]
-    pairs = pc.join(gc, keys)
-    pairs = pairs.filter(
-        (F.col("xmin") < F.col(x)) & (F.col(x) < F.col("xmax"))
-        & (F.col("ymin") < F.col(y)) & (F.col(y) < F.col("ymax"))
-        & strictly_inside(F.col(x), F.col(y), F.col("edges")))
-    return pairs.drop(*keys, "edges")
+    cells = materialize(cells)
+    levels = [r[0] // 2 for r in cells.select(F.length(F.bin("cell")).alias("n")).distinct().collect()]  # at most 25
+    on_globe = F.col(x).between(-180, 180) & F.col(y).between(-180, 180)
+    pairs = points.filter(on_globe).withColumn("cell", F.explode(point_cells(F.col(x), F.col(y), levels))).join(cells, "cell")
+    return pairs.filter(F.col("whole") | strictly_inside(F.col(x), F.col(y), F.col("edges"))).drop("cell", "whole", "edges")
 
 
 def point_requests(requests: DataFrame) -> DataFrame:
@@ -132,9 +140,7 @@ def point_requests(requests: DataFrame) -> DataFrame:
 
 def locate_points(requests: DataFrame, outages: DataFrame) -> DataFrame:
     """(request_id, objectid) for every outage polygon strictly containing the point."""
-    polys = polygon_edges(outages).select(
-        "objectid", "district_key", "start_at", "xmin", "ymin", "xmax", "ymax", "edges")
-    hits = contains_join(point_requests(requests), polys)
+    hits = contains_join(point_requests(requests), polygon_cells(outages, ["objectid", "district_key", "start_at"]))
     return hits.select("request_id", "objectid", "district_key", "start_at")
 
 
@@ -197,7 +203,7 @@ def district_anchor(outages: DataFrame, cell: float = config.GRID_CELL,
     ship_package(outages.sparkSession)
     shapes = (outages.filter(F.col("geometry").isNotNull())
               .select("district_key", "geometry").dropDuplicates())
-    polys = polygon_edges(shapes)
+    polys = with_bounds(shapes)
     size = F.lit(cell)
     cells = (polys
              .withColumn("_cx", F.explode(F.sequence(_cell(F.col("xmin"), size),
@@ -232,8 +238,7 @@ def district_anchor(outages: DataFrame, cell: float = config.GRID_CELL,
     # Is the centroid strictly inside one of the district's polygons?
     inside = contains_join(
         per_district.select("district_key", F.col("cx").alias("x"), F.col("cy").alias("y")),
-        polys.select(F.col("district_key").alias("_dk"), "xmin", "ymin", "xmax", "ymax",
-                     "edges"))
+        polygon_cells(shapes.withColumnRenamed("district_key", "_dk"), ["_dk"]))
     inside = (inside.filter(F.col("_dk") == F.col("district_key"))
               .select("district_key").distinct().withColumn("_in", F.lit(True)))
     out = per_district.join(inside, "district_key", "left")
@@ -253,9 +258,7 @@ def locate_coordinates(coords: DataFrame, outages: DataFrame, key: str = "messag
     flagged = coords.withColumn("in_coverage", coverage_flag(F.col("lat"), F.col("lon")))
     pts = flagged.filter(F.col("in_coverage")).select(
         key, F.col("lon").alias("x"), F.col("lat").alias("y"))
-    polys = polygon_edges(outages).select("objectid", "district_key", "xmin", "ymin",
-                                          "xmax", "ymax", "edges")
-    stats = modal_district(contains_join(pts, polys), key)
+    stats = modal_district(contains_join(pts, polygon_cells(outages, ["objectid", "district_key"])), key)
     j = flagged.join(stats, key, "left")
     return j.select(
         key, "lat", "lon", "in_coverage",

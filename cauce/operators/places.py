@@ -79,9 +79,10 @@ def similar(texts: DataFrame, known: DataFrame, cutoff: float = config.NAME_CUTO
     t, o = F.col("t"), F.col("option")
     asked = materialize(texts.select("t").filter(t != "").distinct())
     options = materialize(known.select("option").filter(o != "").distinct())
-    letters = options.select(F.explode(F.split("option", "")).alias("c")).groupBy("c").count().collect()  # one alphabet
+    letters = (options.select(F.explode(F.split("option", "")).alias("c"), F.length("option").alias("size"))
+               .groupBy("c").agg(F.count("*").alias("count"), F.max("size").alias("size")).collect())  # one alphabet
     rank = {r["c"]: k for k, r in enumerate(sorted(letters, key=lambda r: (r["count"], r["c"])))}
-    longest = options.agg(F.max(F.length("option"))).first()[0] or 0
+    longest = max((r["size"] for r in letters), default=0)
     holds = (asked.select("t", F.explode(name_windows(options.withColumnRenamed("option", "name"))(t)).alias("option"))
              .join(options, "option").select("t", "option"))
     starts = F.explode(F.sequence(F.lit(1), F.length(o))).alias("_at")

@@ -27,12 +27,13 @@ def test_connections(spark):
     assert got == [1200.0, None, None, None, None, 1000.0, None]
 
 
-def test_grid_join_equals_brute_force(spark):
+def test_cell_join_equals_brute_force(spark):
     rnd = random.Random(3)
     polys, pts = [], []
     for i in range(60):
         x0, y0 = rnd.uniform(-77.2, -76.8), rnd.uniform(-12.2, -11.8)
-        w, h = rnd.uniform(0.001, 0.2), rnd.uniform(0.001, 0.2)
+        w, h = rnd.choice([(0.3, 0.2), (0.0001, 0.2), (0.02, 0.03), (1e-5, 1e-5), (40, 9)])
+        x0, y0 = (x0 - w / 2, y0 - h / 2) if w > 1 else (x0, y0)
         if i % 3 == 0:
             ring = [(x0, y0), (x0 + w, y0), (x0, y0 + h), (x0, y0)]
         else:
@@ -40,12 +41,15 @@ def test_grid_join_equals_brute_force(spark):
         polys.append((i, "D%d" % (i % 4), G.encode_wkb([[ring]])))
     for j in range(300):
         pts.append((j, rnd.uniform(-77.25, -76.75), rnd.uniform(-12.25, -11.75)))
+    for i, _, wkb in polys[::2]:  # near, on and between the corners of small and large shapes
+        (ax, ay), (bx, by) = G.decode_wkb(wkb)[0][0][:2]
+        pts += [(1000 + 3 * i, ax + (bx - ax) / 3, ay + (by - ay) / 3), (1001 + 3 * i, ax + abs(bx - ax) * 0.4, ay + 4e-6), (1002 + 3 * i, bx, by)]
     # a point exactly on a polygon vertex never matches
     pts.append((999, polys[1][2] and G.decode_wkb(polys[1][2])[0][0][0][0],
                 G.decode_wkb(polys[1][2])[0][0][0][1]))
     pdf = spark.createDataFrame(polys, "objectid long, district_key string, geometry binary")
     qdf = spark.createDataFrame(pts, "request_id long, x double, y double")
-    got = {(r[0], r[1]) for r in geo.contains_join(qdf, geo.polygon_edges(pdf)).select(
+    got = {(r[0], r[1]) for r in geo.contains_join(qdf, geo.polygon_cells(pdf, ["objectid"])).select(
         "request_id", "objectid").collect()}
     want = set()
     for j, x, y in pts:
