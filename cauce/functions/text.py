@@ -61,7 +61,7 @@ def _fold_tables() -> tuple[str, str, str, str, str]:
             dst.append(base)
         elif not base:
             drop.append(ch)
-        elif not 0xAC00 <= cp <= 0xD7A3:  # Korean syllables stay whole, which keeps the table small
+        elif not 0xAC00 <= cp <= 0xD7A3:  # Korean syllables follow a rule instead
             several[ch] = base
     # translate deletes matching characters that have no counterpart, so the
     # characters to drop go last.
@@ -74,9 +74,21 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_WS, "")
 
 
+def _korean_letters(ch: Column) -> Column:
+    """The two or three letters of a composed Korean syllable: syllables are numbered by 19
+    first letters, 21 vowels and 27 last letters or none."""
+    n = F.conv(F.hex(F.encode(ch, "UTF-16BE")), 16, 10).cast("int") - 0xAC00
+    letter = lambda code: F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+    last = F.when(n % 28 == 0, "").otherwise(letter(n % 28 + 0x11A7))
+    return F.concat(letter(F.floor(n / 588) + 0x1100), letter(F.floor(n % 588 / 28) + 0x1161), last)
+
+
 def fold(c: Column) -> Column:
     """NFKD with combining marks removed."""
     src, dst, marks, odd, several = _fold_tables()
+    korean = "[\\x{AC00}-\\x{D7A3}]"
+    c = F.when(c.rlike(korean), F.array_join(F.transform(
+        F.split(c, ""), lambda ch: F.when(ch.rlike(korean), _korean_letters(ch)).otherwise(ch)), "")).otherwise(c)
     # Few texts hold a character that folds to several, such as a ligature.
     parts = F.from_json(F.lit(several), "map<string,string>")
     spelt = F.when(c.rlike(odd), F.array_join(F.transform(

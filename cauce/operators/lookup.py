@@ -102,7 +102,9 @@ def status_counts(locations: DataFrame, matches: DataFrame, as_of) -> DataFrame:
         F.count_if(status.is_unplanned_active(as_of)).alias("unplanned_active"),
         F.count_if(status.is_planned_in_progress(as_of)).alias("planned_in_progress"),
         F.count_if(status.is_upcoming_in_month(as_of)).alias("upcoming_in_month"))
-    j = locations.join(per_key, "mkey", "left")
+    # Requests without a place skip the join: their null keys would all meet in one task.
+    placed = locations.filter(F.col("mkey").isNotNull()).join(per_key, "mkey", "left")
+    j = placed.unionByName(locations.filter(F.col("mkey").isNull()), allowMissingColumns=True)
     located = F.col("outcome") == LOCATED
 
     def keep(c):

@@ -1,4 +1,4 @@
-"""GeoPackage and zipped-Shapefile exports, decoded in parallel across files, and
+"""GeoPackage and Shapefile exports, decoded in parallel across files, and
 the drop-folder reader that picks the newest export by extension.
 
 The ``binaryFile`` source lists and ships each file to one task; the task
@@ -141,44 +141,50 @@ def _read_shp(data: bytes) -> list[bytes | None]:
     return out
 
 
-def decode_shapefile_zip(content: bytes) -> list[tuple[dict, bytes | None]]:
+def decode_shapefile(shp: bytes, dbf: bytes) -> list[tuple[dict, bytes | None]]:
+    return list(zip(_read_dbf(dbf), _read_shp(shp)))
+
+
+def _unzipped(content: bytes) -> tuple[bytes, bytes]:
+    """The shapes and the attributes inside a zipped Shapefile."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        names = zf.namelist()
-        shp = next(n for n in names if n.lower().endswith(".shp"))
-        dbf = next(n for n in names if n.lower().endswith(".dbf"))
-        geoms = _read_shp(zf.read(shp))
-        recs = _read_dbf(zf.read(dbf))
-    return list(zip(recs, geoms))
+        names = {os.path.splitext(n)[1].lower(): n for n in zf.namelist()}
+        return zf.read(names[".shp"]), zf.read(names[".dbf"])
 
 
 def _decode_files(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for path, content in zip(pdf["path"], pdf["content"]):
-        low = path.lower()
-        if low.endswith(".gpkg"):
-            rows = decode_gpkg(bytes(content))
-        elif low.endswith(".shp.zip") or low.endswith(".zip"):
-            rows = decode_shapefile_zip(bytes(content))
-        else:
-            raise ValueError(f"{path}: not a GeoPackage or zipped Shapefile")
-        name = os.path.basename(path)
-        for rec, wkb in rows:
-            out.append((name, json.dumps(rec, default=str, ensure_ascii=False), wkb))
-    return pd.DataFrame(out, columns=["source_file", "record", "geometry"])
-
-
-def read_vector_files(spark: SparkSession, path: str, columns: list[str],
+    """Decode one export: a file, or a Shapefile's ``.shp`` with the ``.dbf`` beside it."""
+    files = {path: bytes(content) for path, content in zip(pdf["path"], pdf["content"])}
+    path = next((p for p in files if not p.lower().endswith(".dbf")), None)
+    if path is None:  # attributes without shapes are no export
+        return pd.DataFrame([], columns=["source_file", "record", "geometry"])
+    low = path.lower()
+    if low.endswith(".gpkg"):
+        rows = decode_gpkg(files[path])
+    elif low.endswith(".zip"):
+        rows = decode_shapefile(*_unzipped(files[path]))
+    else:
+        sidecar = next((p for p in files if p != path), None)
+        if sidecar is None:
+            raise ValueError(f"{path}: its .dbf file is missing")
+        rows = decode_shapefile(files[path], files[sidecar])
+    name = os.path.basename(path)
+    return pd.DataFrame([(name, json.dumps(rec, default=str, ensure_ascii=False), wkb) for rec, wkb in rows],
+                        columns=["source_file", "record", "geometry"])
+
+
+def read_vector_files(spark: SparkSession, path: str | list[str], columns: list[str],
                       types: dict[str, str] | None = None) -> DataFrame:
-    """Every GeoPackage and zipped Shapefile under ``path`` as one table.
+    """Every GeoPackage and Shapefile, zipped or with its sidecar files, under ``path`` as
+    one table.
 
     Attribute names are matched to ``columns``, in a Shapefile by their ``short_names``. ``types`` casts columns from text.
     """
     ship_package(spark)
     files = (spark.read.format("binaryFile")
-             .option("pathGlobFilter", "*.{gpkg,GPKG,shp.zip,SHP.ZIP}").load(path)
-             .select("path", "content"))
-    files = files.repartition(F.col("path"))
-    decoded = files.groupBy("path").applyInPandas(_decode_files, _ROWS_TYPE)
+             .option("pathGlobFilter", "*.{gpkg,GPKG,shp.zip,SHP.ZIP,shp,SHP,dbf,DBF}").load(path)
+             .select("path", "content", F.regexp_replace("path", r"(?i)\.(shp|dbf)$", "").alias("export")))
+    decoded = files.groupBy("export").applyInPandas(_decode_files, _ROWS_TYPE)
     rec = F.from_json(F.col("record"), T.MapType(T.StringType(), T.StringType()))
     fields = [F.coalesce(rec.getItem(c), rec.getItem(short)).alias(c)
               for c, short in short_names(columns).items()]
@@ -220,6 +226,8 @@ def read_latest_drop(spark: SparkSession, folder: str, columns: list[str],
         df = readers.read_geojson(spark, path, columns)
     elif low.endswith(".gpkg"):
         df = read_vector_files(spark, path, columns).drop("source_file")
+    elif low.endswith(".shp"):
+        df = read_vector_files(spark, [path, path[:-4] + ".[dD][bB][fF]"], columns).drop("source_file")
     else:
         raise ValueError(f"{path}: format not supported by this reader")
     for c, t in (types or {}).items():

@@ -2,6 +2,7 @@
 
 import math
 import os
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,13 @@ def test_characters_that_fold_to_several(spark):
     assert [r[0] for r in frame.select(fold(F.col("t"))).collect()] == ["fin No 1⁄2 Nandu", None]
 
 
+def test_composed_and_decomposed_korean_names_are_alike(spark):
+    names = ["서울 강남구", "값", "가힣 A", "Ñ서"]
+    rows = [(unicodedata.normalize(form, n),) for n in names for form in ("NFC", "NFD")]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(fold(F.col("t"))).collect()]
+    assert got[::2] == got[1::2] == ["".join(c for c in unicodedata.normalize("NFKD", n) if not unicodedata.combining(c)) for n in names]
+
+
 def test_quoted_empty_text_is_not_null(spark, tmp_path):
     (tmp_path / "export.csv").write_text('a,b,c\n"",,x\n" y ",2,\n')
     assert [tuple(r)[:3] for r in readers.read_csv_source(spark, str(tmp_path)).collect()] == [("", None, "x"), (" y ", "2", None)]
