@@ -85,3 +85,12 @@ def rolling_extract(raw: DataFrame, runs: DataFrame) -> DataFrame:
         F.coalesce(end_utc >= F.col("fetched_at"), F.lit(False))
         | F.coalesce(start_utc >= window_start, F.lit(False)))
     return clean_columns(kept)
+
+
+def in_window(prepared: DataFrame, runs: DataFrame) -> DataFrame:
+    """The prepared rows that each run's rolling window would export."""
+    window = runs.select("run_id", "fetched_at", "window_days")
+    fetched = F.col("fetched_at") - _hours()  # prepared times are Lima wall clock
+    kept = F.coalesce(F.col("end_at") >= fetched, F.lit(False)) | F.coalesce(
+        F.col("start_at") >= fetched - F.make_dt_interval(F.col("window_days")), F.lit(False))
+    return prepared.join(window, "run_id").filter(kept).select(*prepared.columns)

@@ -247,11 +247,16 @@ def tanker_mentions(spark, folder, as_of=REPORT_AS_OF):
     return lookup.tanker_mentions(locations, m, as_of)
 
 
-def map_layers(spark, folder, as_of=REPORT_AS_OF, k=50):
+def map_layers(spark, folder, as_of=REPORT_AS_OF, k=50, path=None):
+    """The features of every request's map, also written as one FeatureCollection per
+    request to ``path`` (a job folder by default)."""
     from cauce.operators import geo, lookup
+    from cauce.session import job_dir
 
     outages, locations, m = _lookup_inputs(spark, folder, as_of)
-    return lookup.map_layers(locations, m, geo.district_anchor(outages), as_of, k)
+    layers = materialize(lookup.map_layers(locations, m, geo.district_anchor(outages), as_of, k))
+    lookup.write_feature_collections(layers, path or job_dir(spark, "maps"))
+    return layers
 
 
 # ---------------------------------------------------------------- messages
@@ -452,17 +457,19 @@ def write_clean(spark, folder, path=None):
 
 def run_snapshots(spark, folder):
     """Rows of every 'ok' run's snapshot: windowed, cleaned, tagged with the run."""
+    return _snapshots(prepare_outages(spark, folder), tables.extract_runs(spark, folder))
+
+
+def _snapshots(prepared, runs):
     from pyspark.sql import functions as F
 
-    runs = tables.extract_runs(spark, folder)
-    ok = runs.filter(F.col("status") == "ok").select("run_id")
-    rows = merge.rolling_extract(tables.outage_raw(spark, folder), runs).join(ok, "run_id")
+    rows = merge.in_window(prepared, runs.filter(F.col("status") == "ok"))
     return rows.select(F.col("run_id").alias("snapshot_run_id"), *clean.CLEAN_COLUMNS)
 
 
 def refresh_publish_snapshot(spark, folder, root=None):
-    """The refresh job: publish every 'ok' run's snapshot (newest 30 kept) with its
-    profile, and return the rows of all snapshots before retention."""
+    """The refresh job: publish every 'ok' run's snapshot (newest 30 kept) with the profile
+    of all its rows, and return the rows of all snapshots before retention."""
     from pyspark.sql import functions as F
 
     from cauce.operators import profile
@@ -471,9 +478,9 @@ def refresh_publish_snapshot(spark, folder, root=None):
 
     root = root or job_dir(spark, "store")
     runs = tables.extract_runs(spark, folder)
-    snaps = materialize(run_snapshots(spark, folder))
-    prof = profile.ingest_profile(snaps.drop("snapshot_run_id"),
-                                  runs.filter(F.col("status") == "ok"))
+    prepared = materialize(prepare_outages(spark, folder))
+    snaps = _snapshots(prepared, runs)
+    prof = profile.ingest_profile(prepared, runs.filter(F.col("status") == "ok"))
     store.write_snapshots(snaps, prof, runs, root)
     return snaps
 

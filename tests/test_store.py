@@ -79,3 +79,21 @@ def test_one_damaged_file_among_several(spark, damage, dated):
     damage(os.path.join(newest, parts[-1]))
     back = store.read_snapshot(spark, root)
     assert {r[0] for r in back.select("snapshot_run_id").collect()} == {1} and back.count() == 4000
+
+
+def test_expired_versions_are_deleted(spark, tmp_path):
+    table = spark.range(3).select(*[F.col("id").alias(c) for c in CLEAN_COLUMNS])
+    for run_id in range(1, 6):
+        store.publish_snapshot(table, None, str(tmp_path), f"260101_000{run_id}", run_id, keep=3)
+    assert sorted(p.name for p in tmp_path.glob("v=*")) == [f"v=260101_000{k}_{k}" for k in (3, 4, 5)]
+
+
+def test_profile_counts_rows_outside_the_window(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "odd")
+    snaps = jobs.refresh_publish_snapshot(spark, folder, str(tmp_path))
+    raw = {r[0]: r[1] for r in tables.outage_raw(spark, folder).groupBy("run_id").count().collect()}
+    got = {r["run_id"]: r["clean_rows"] for r in spark.read.json(f"{tmp_path}/profiles").collect()}
+    assert got and all(n == raw.get(run, 0) for run, n in got.items())
+    want = jobs.rolling_extract(spark, folder)
+    ok = tables.extract_runs(spark, folder).where("status = 'ok'").select("run_id")
+    assert sorted(map(str, snaps.drop("snapshot_run_id").collect())) == sorted(map(str, want.join(ok, "run_id", "left_semi").select(*CLEAN_COLUMNS).collect()))
