@@ -10,7 +10,6 @@ cross, so each slab's covered set is a list of trapezoids.
 
 from __future__ import annotations
 
-import json
 import math
 import struct
 from collections import defaultdict
@@ -108,11 +107,6 @@ def from_geojson(geom: dict | None) -> Shape | None:
     raise ValueError(f"unsupported GeoJSON geometry {kind}")
 
 
-def feature_json(shape: Shape, properties: dict) -> str:
-    return json.dumps({"type": "Feature", "geometry": to_geojson(shape),
-                       "properties": properties}, ensure_ascii=False)
-
-
 # ----------------------------------------------------------------------------
 # Rings and segments
 # ----------------------------------------------------------------------------
@@ -302,18 +296,6 @@ def trapezoid_stats(traps) -> tuple[float, float, float]:
     return area, mx, my
 
 
-def widest_span_point(traps) -> tuple[float, float] | None:
-    """A point strictly inside the covered set: middle of the widest span."""
-    best = None
-    for xa, xb, a_lo, a_hi, b_lo, b_hi in traps:
-        xm = (xa + xb) / 2.0
-        lo, hi = (a_lo + b_lo) / 2.0, (a_hi + b_hi) / 2.0
-        w = hi - lo
-        if w > 0 and (best is None or w > best[0]):
-            best = (w, xm, (lo + hi) / 2.0)
-    return None if best is None else (best[1], best[2])
-
-
 def _boundary_rings(traps) -> list[Ring]:
     """Dissolve trapezoids into boundary rings with the covered set on the left."""
     edges: dict[tuple, int] = defaultdict(int)

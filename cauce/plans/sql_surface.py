@@ -9,7 +9,6 @@ can write ``SELECT * FROM request_status(30000000001)`` or
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cauce.operators import lookup, status
 
@@ -61,16 +60,3 @@ def register(spark: SparkSession, outages: DataFrame, requests: DataFrame, as_of
     for name, body in FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{body}")
     return sorted(FUNCTIONS)
-
-
-def registered_catalog(spark: SparkSession, names: list[str]) -> DataFrame:
-    """The registered functions with a sample call's row count each: a check that
-    every function resolves against its views."""
-    rows = []
-    for n in names:
-        arg = "'ambas'" if n == "city_overview" else "NULL"
-        rows.append(spark.sql(f"SELECT '{n}' AS function, count(*) AS rows FROM {n}({arg})"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("function", F.col("rows").cast("bigint").alias("rows"))
