@@ -24,7 +24,7 @@ def test_measures_and_verdicts(spark):
              *(" ".join(f"w{draw.randint(0, 999)}" for _ in range(50)) for _ in range(20))]
     docs = spark.createDataFrame([(i, t, draw.choice(["s", "t", None]), True) for i, t in enumerate(texts)],
                                  "doc_id long, text string, source string, kept boolean")
-    rows = {r.doc_id: r for r in quality.judge_quality(docs, most_failing=1.0).collect()}
+    rows = {r.doc_id: r for r in quality.judge_quality(docs, most_failing=1.0, outlying=1000.0).collect()}
     for i, text in enumerate(texts):
         r, want = rows[i], plain_measures(text)
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want, repr(text)
@@ -32,14 +32,49 @@ def test_measures_and_verdicts(spark):
         assert r.kept == (not r.base_failed)
 
 
+GOOD = " ".join(f"word{i}" for i in range(30))
+
+
+def judged(spark, rows):
+    return {r.doc_id: r for r in quality.judge_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+
+
 def test_bad_hosts_take_their_documents_along(spark):
-    good = " ".join(f"word{i}" for i in range(30))
-    rows = [(i, "bad" if i % 10 else good, "junk") for i in range(200)] + [(1000 + i, good, f"host{i % 5}") for i in range(200)]
+    rows = [(i, "bad" if i % 10 else GOOD, "junk") for i in range(200)] + [(1000 + i, GOOD, f"host{i % 20}") for i in range(400)]
     rows.append((2000, "bad", "small"))
-    got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert not got[0].kept and not got[0].base_failed and got[0].host_rate > 0.5
-    assert got[1000].kept
-    assert 0 < got[2000].host_rate < 1
+    rows.append((2001, GOOD, None))
+    got = judged(spark, rows)
+    assert not got[0].base_failed and not got[0].kept and "words" in got[0].host_failed
+    assert got[1000].kept and got[1000].host_failed == []
+    assert got[2001].kept
+
+
+def test_a_host_that_stands_out_by_one_rule(spark):
+    # Every third text of one host holds symbols; of the others, one in forty does.
+    rows = [(100 * h + i, GOOD + (" # # # # # #" if i % (3 if h == 7 else 40) == 0 else ""), f"host{h}")
+            for h in range(20) for i in range(80)]
+    got = judged(spark, rows)
+    assert {d // 100 for d, r in got.items() if not r.kept} == {7}
+    assert got[701].host_failed == ["symbols"] and not got[701].base_failed
+
+
+def test_hosts_that_are_alike_all_stay(spark):
+    rows = [(100 * h + i, "bad" if (i + h) % 13 == 0 else GOOD, f"host{h}") for h in range(20) for i in range(100)]
+    assert all(r.kept != r.base_failed for r in judged(spark, rows).values())
+
+
+def test_rates_equal_a_plain_calculation(spark):
+    sizes = {"a": (40, 4), "b": (10, 5), "c": (2, 0), None: (100, 8)}
+    rows = [(s, i < k) for s, (n, k) in sizes.items() for i in range(n)]
+    got = {r.source: r for r in quality.host_rates(spark.createDataFrame(rows, "source string, words boolean")).collect()}
+    rates = [k / n for n, k in sizes.values()]
+    mean = sum(rates) / 4
+    var = sum((r - mean) ** 2 for r in rates) / 3
+    between = max(var - mean * (1 - mean) * sum(1 / n for n, _ in sizes.values()) / 4, mean * (1 - mean) / 10_000)
+    weight = max(mean * (1 - mean) / between - 1, 1.0)
+    for s, (n, k) in sizes.items():
+        assert abs(got[s].host_rate - (k + mean * weight) / (n + weight)) < 1e-12
 
 
 def test_empty_table(spark):
