@@ -1,5 +1,6 @@
 """Cases in which rows or text were once lost. All rows are made up for the tests."""
 
+import itertools
 import math
 import os
 import unicodedata
@@ -42,6 +43,12 @@ def test_characters_that_fold_to_several(spark):
     assert [r[0] for r in frame.select(fold(F.col("t"))).collect()] == ["fin No 1⁄2 Nandu", None]
 
 
+def test_short_paths_of_folding_lose_nothing(spark):
+    texts = ["".join(p) for p in itertools.product(["a", "Ñ", "ß", "½", "e\u0301", "ﬁ", "각", " "], repeat=3)]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(fold(F.col("t"))).collect()]
+    assert got == ["".join(c for c in unicodedata.normalize("NFKD", t) if not unicodedata.combining(c)) for t in texts]
+
+
 def test_composed_and_decomposed_korean_names_are_alike(spark):
     names = ["서울 강남구", "값", "가힣 A", "Ñ서"]
     rows = [(unicodedata.normalize(form, n),) for n in names for form in ("NFC", "NFD")]
