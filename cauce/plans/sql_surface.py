@@ -48,7 +48,7 @@ FUNCTIONS = {
 
 def register(spark: SparkSession, outages: DataFrame, requests: DataFrame, as_of) -> list[str]:
     """Register views of one reporting instant and the table functions over them."""
-    locations, m = lookup.locate(requests, outages, as_of=as_of)
+    locations, m = lookup.locate_at(requests, outages, as_of)
     counts = lookup.status_counts(locations, m, as_of)
     outages.createOrReplaceTempView("cauce_outages")
     locations.createOrReplaceTempView("cauce_locations")

@@ -32,3 +32,29 @@ def test_pairs_and_counts_equal_brute_force(spark):
         for r in modal:
             seen = Counter(d for (j, _), d in want.items() if j == r.request_id and d)
             assert r.district == min(seen, key=lambda d: (-seen[d], d), default=None)
+
+
+def test_first_shapes_around_points_without_all_pairs(spark):
+    rnd = random.Random(6)
+    shapes, points = [], [(j, rnd.uniform(-77.1, -76.9), rnd.uniform(-12.1, -11.9)) for j in range(40)]
+    for i in range(150):
+        x, y, w = rnd.uniform(-77.1, -76.9), rnd.uniform(-12.1, -11.9), rnd.uniform(0.02, 0.2)
+        ring = [(x - w, y - w), (x + w, y - w), (x + w, y + w), (x - w, y + w), (x - w, y - w)]
+        shapes.append((i, rnd.choice("AB"), rnd.randint(0, 9), rnd.choice("pqrs"), G.encode_wkb([[ring]])))
+    polygons = spark.createDataFrame(shapes, "objectid long, kind string, start long, told string, geometry binary")
+    asked = spark.createDataFrame(points, "request_id long, x double, y double")
+    for most, distinct in ((20_000, None), (20_000, "told"), (30, None), (30, "told")):
+        got = tiles.first_within(asked, polygons, "request_id", "kind", ["start", "objectid"], 3, distinct, most=most).collect()
+        pairs = 0
+        for j, x, y in points:
+            for kind in "AB":
+                around = sorted((s[2], s[0], s[3]) for s in shapes if s[1] == kind and G.point_in_shape(x, y, G.decode_wkb(s[4])))
+                pairs += len(around)
+                if distinct:
+                    around = [a for n, a in enumerate(around) if a[2] not in [b[2] for b in around[:n]]]
+                found = sorted((r.start, r.objectid, r.told) for r in got if (r.request_id, r.kind) == (j, kind))
+                if distinct:
+                    found = [a for n, a in enumerate(found) if a[2] not in [b[2] for b in found[:n]]]
+                assert found[:3] == around[:3]
+                assert most == 30 or len(found) <= 3
+        assert len(got) < pairs
