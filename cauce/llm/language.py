@@ -25,7 +25,8 @@ _BEFORE = b"\n" * ORDER
 UNKNOWN = "und"
 #: Share of held-out texts whose code length counts as usual.
 USUAL_SHARE = 0.999
-_STEP = 1 << 20
+#: Bytes whose code lengths are looked up at once; each takes four bytes of memory a language.
+_STEP = 1 << 17
 
 
 @dataclass
@@ -58,10 +59,13 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                        "gram": grams.astype(np.int64), "n": counts.astype(np.int64)})
 
 
-def fit_language_trees(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ContextTrees | None:
+def fit_language_trees(docs: DataFrame, sample_docs: int | None = SAMPLE_DOCS) -> ContextTrees | None:
     """Learn byte statistics per language from the rows of (doc_id, text, lang) that have
     both a text and a language.
 
+    With ``sample_docs`` None, every row is counted. A context must then be seen more often, in
+    proportion to the rows, so that the trees stay as small as those of a sample.
+
     The statistics come from a sample of about ``sample_docs`` whole documents of each
     language, chosen by a hash of doc_id and text, and are frozen afterwards. Returns None
     when there is nothing to learn from.
@@ -71,19 +75,25 @@ def fit_language_trees(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Conte
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return None
-    draw = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 30))
-    chosen = [(F.col("lang") == lang) & (draw < min(1.0, sample_docs / n) * (1 << 30)) for lang, n in sizes.items()]
-    wanted = chosen[0]
-    for more in chosen[1:]:
-        wanted = wanted | more
-    grams = (known.where(wanted).mapInArrow(_count_grams, "lang string, gram long, n long")
+    least = LEAST_CONTEXT
+    if sample_docs is None:
+        least *= max(1.0, sum(sizes.values()) / (SAMPLE_DOCS * len(sizes)))
+    else:
+        draw = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 30))
+        chosen = [(F.col("lang") == lang) & (draw < min(1.0, sample_docs / n) * (1 << 30)) for lang, n in sizes.items()]
+        wanted = chosen[0]
+        for more in chosen[1:]:
+            wanted = wanted | more
+        known = known.where(wanted)
+    grams = (known.mapInArrow(_count_grams, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     if grams.empty:
         return None
-    return _build_trees(sorted(sizes), grams["lang"].to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy())
+    return _build_trees(sorted(sizes), grams["lang"].to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy(), least)
 
 
-def _build_trees(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> ContextTrees:
+def _build_trees(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray,
+                 least: float = LEAST_CONTEXT) -> ContextTrees:
     which = np.searchsorted(languages, lang.astype(str))
     parts = [(gram >> 8 * k) & 255 for k in range(ORDER + 1)]  # the symbol, then the bytes before it, nearest first
     symbol = np.zeros(256, np.int32)
@@ -102,7 +112,7 @@ def _build_trees(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np
             pair = at * width + parts[depth]
             total = np.bincount(np.unique(pair, return_inverse=True)[1], weights=n)
             pairs, inverse = np.unique(pair, return_inverse=True)
-            keep = total >= LEAST_CONTEXT
+            keep = total >= least
             number = np.where(keep, np.cumsum(keep) - 1, -1)
             links.append((pairs[keep] // width, pairs[keep] % width))
             inside = number[inverse] >= 0
@@ -187,24 +197,22 @@ def predict_language(docs: DataFrame, trees: ContextTrees | None, keep: tuple[st
     return ready.mapInArrow(predict, schema)
 
 
-def known_language(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+def known_language(docs: DataFrame) -> DataFrame:
     """Keep the rows whose text is in a learned language, with all their columns.
 
-    The statistics come from four fifths of the rows that have a ``lang``. A text is
+    The statistics count four fifths of the rows that have a ``lang``, all of them. A text is
     rejected if it has no letter, or if its best tree needs more bits a byte than both the
-    plain bytes take and a quarter above what nearly all of the remaining fifth need, of
-    which about ``sample_docs`` are scored. Where nothing can be learned, any text with a
-    letter is kept.
+    plain bytes take and a quarter above what nearly all of the remaining fifth need. Where
+    nothing can be learned, any text with a letter is kept.
     """
     written = docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     draw = F.xxhash64("text", F.lit(1))
-    trees = fit_language_trees(labelled.where(F.pmod(draw, F.lit(5)) != 0), sample_docs)
+    trees = fit_language_trees(labelled.where(F.pmod(draw, F.lit(5)) != 0), None)
     if trees is None:
         return written
     held_out = labelled.where(F.pmod(draw, F.lit(5)) == 0)
-    share = min(1.0, sample_docs / max(held_out.count(), 1))
-    scored = predict_language(held_out.where(F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1 << 30)) < share * (1 << 30)), trees)
+    scored = predict_language(held_out, trees)
     usual = scored.agg(F.percentile_approx("bits_per_byte", USUAL_SHARE)).first()[0] or 0.0
     shared, limit = docs.sparkSession.sparkContext.broadcast(trees), max(8.0, 1.25 * usual)
 

@@ -53,6 +53,15 @@ def test_filter_rejects_texts_in_no_language(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [r[0] for r in rows]
 
 
+def test_filter_counts_every_row(spark, monkeypatch):
+    seen, build = [], language._build_trees
+    monkeypatch.setattr(language, "_build_trees", lambda names, lang, gram, n, *rest: seen.append(n.sum()) or build(names, lang, gram, n, *rest))
+    docs = made_up_docs(spark, 9000)[1]
+    language.known_language(docs)
+    learned = docs.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) != 0)
+    assert len(seen) == 1 and seen[0] >= learned.agg(F.sum(F.octet_length("text"))).first()[0]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "word", None)], "doc_id long, text string, lang string")
     trees = language.fit_language_trees(docs)
