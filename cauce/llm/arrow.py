@@ -32,6 +32,12 @@ def texts_as_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(kind).to_pylist()]
 
 
+def each_row(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch one at a time, for rows that are too large to unpack all at once."""
+    for k in range(batch.num_rows):
+        yield batch.slice(k, 1).to_pylist()[0]
+
+
 def with_fields(schema: StructType, **kinds: DataType) -> StructType:
     """A copy of a schema with more fields at its end."""
     return StructType([*schema.fields, *(StructField(name, kind) for name, kind in kinds.items())])

@@ -27,6 +27,8 @@ UNKNOWN = "und"
 USUAL_SHARE = 0.999
 #: Bytes whose code lengths are looked up at once; each takes four bytes of memory a language.
 _STEP = 1 << 17
+#: Contexts whose code lengths are computed at once, which bounds the memory of fitting.
+_NODES = 1 << 10
 
 
 @dataclass
@@ -86,10 +88,10 @@ def fit_language_trees(docs: DataFrame, sample_docs: int | None = SAMPLE_DOCS) -
             wanted = wanted | more
         known = known.where(wanted)
     grams = (known.mapInArrow(_count_grams, "lang string, gram long, n long")
-             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    if grams.empty:
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())  # columns take far less memory than rows
+    if not len(grams):
         return None
-    return _build_trees(sorted(sizes), grams["lang"].to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy(), least)
+    return _build_trees(sorted(sizes), *(grams.column(c).to_numpy() for c in ("lang", "gram", "n")), least)
 
 
 def _build_trees(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray,
@@ -104,36 +106,42 @@ def _build_trees(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np
 
     # Level by level: the statistics of each context, and its code lengths from those of
     # the context that is one byte shorter.
-    shorter = np.full((1, width, count), 1.0 / 256)
+    parents, shorter = np.zeros(1, np.int64), np.full((1, width, count), 1.0 / 256)
     at = np.zeros(len(gram), np.int64)  # the node of each gram's context so far, within its level
     levels, links = [], []
     for depth in range(ORDER + 1):
         if depth:
-            pair = at * width + parts[depth]
-            total = np.bincount(np.unique(pair, return_inverse=True)[1], weights=n)
-            pairs, inverse = np.unique(pair, return_inverse=True)
-            keep = total >= least
+            pairs, inverse = np.unique(at * width + parts[depth], return_inverse=True)
+            keep = np.bincount(inverse, weights=n) >= least
             number = np.where(keep, np.cumsum(keep) - 1, -1)
-            links.append((pairs[keep] // width, pairs[keep] % width))
+            if not keep.any():
+                break
+            parents = pairs[keep] // width
+            links.append((parents, pairs[keep] % width))
             inside = number[inverse] >= 0
             parts, which, n, at = [p[inside] for p in parts], which[inside], n[inside], number[inverse][inside]
-            shorter = levels[-1][links[-1][0]]
-        nodes = len(shorter)
-        if not nodes:
-            links.pop()
-            break
-        found = np.bincount((at * width + parts[0]) * count + which, weights=n, minlength=nodes * width * count)
-        found = found.reshape(nodes, width, count)
-        total, kinds = found.sum(1, keepdims=True), (found > 0).sum(1, keepdims=True)
-        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-        levels.append(np.where(found > 0, found / np.maximum(total + kinds, 1), escape * shorter))
+        order = np.argsort(at, kind="stable")
+        parts, which, n, at = [p[order] for p in parts], which[order], n[order], at[order]
+        bits, chances = [], []
+        for a in range(0, len(parents), _NODES):
+            above = parents[a:a + _NODES]
+            some = slice(*np.searchsorted(at, (a, a + len(above))))
+            place = ((at[some] - a) * width + parts[0][some]) * count + which[some]
+            found = np.bincount(place, weights=n[some], minlength=len(above) * width * count).reshape(-1, width, count)
+            total, kinds = found.sum(1, keepdims=True), (found > 0).sum(1, keepdims=True)
+            escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
+            chance = np.where(found > 0, found / np.maximum(total + kinds, 1), escape * shorter[above])
+            bits.append(-np.log2(chance).astype(np.float32))
+            if depth < ORDER:
+                chances.append(chance)
+        levels.append(np.concatenate(bits))
+        shorter = np.concatenate(chances) if chances else None
 
     first = np.cumsum([0, *map(len, levels)])
     child = np.full((first[-1] + 1, width), first[-1], np.int32)
     for depth, (parent, by) in enumerate(links):
         child[first[depth] + parent, by] = first[depth + 1] + np.arange(len(parent))
-    bits = -np.log2(np.concatenate(levels)).astype(np.float32)
-    return ContextTrees(languages, symbol, child, bits)
+    return ContextTrees(languages, symbol, child, np.concatenate(levels))
 
 
 def code_lengths(texts: list[bytes], trees: ContextTrees) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cauce.llm.arrow import slices, texts_as_bytes
+from cauce.llm.arrow import each_row, slices, texts_as_bytes
 from cauce.llm.suffixes import sort_suffixes
 from cauce.session import job_dir, ship_package
 
@@ -186,7 +186,7 @@ def _look_up(found: DataFrame, lots: int, *kinds: str) -> DataFrame:
     for each, so a passage that most documents share makes no lot much larger."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, kind, raw in ((row["block"], kind, row[kind]) for row in batch.to_pylist() for kind in kinds):
+            for block, kind, raw in ((row["block"], kind, row[kind]) for row in each_row(batch) for kind in kinds):
                 pairs = np.frombuffer(raw, PAIR)
                 lot = (pairs["key"] % np.uint64(lots)).astype(np.int64)
                 by = np.argsort(lot, kind="stable")
@@ -246,7 +246,7 @@ def _first_keys(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     """The stretches that share an anchor, to be looked up."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in each_row(batch):
                 place = np.frombuffer(row["place"], "<u4").astype(np.int64)
                 core, whole = _Stretches.at(*_texts(_unpacked(row["rows"])), place, REACH, length).keys()
                 yield _row(row["block"], None, place[:0], {"core": core, "whole": whole})
@@ -258,7 +258,7 @@ def _narrow(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     into FINE ones."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in each_row(batch):
                 data, ends = _texts(_unpacked(row["rows"]))
                 now = _Stretches.at(data, ends, np.frombuffer(row["place"], "<u4").astype(np.int64), REACH, length)
                 repeated, look = now.judge(row["told_core"], row["told_whole"])
@@ -276,7 +276,7 @@ def _sort_rest(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     repeat within the block; each different string gives a key for the other blocks."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in each_row(batch):
                 data, ends = _texts(_unpacked(row["rows"]))
                 now = _Stretches.at(data, ends, np.frombuffer(row["found"], "<u4").astype(np.int64), FINE, length)
                 repeated, look = now.judge(row["told_core"], row["told_whole"])
@@ -331,7 +331,7 @@ def _cut_repeats(docs: DataFrame, length: int, finish: Callable[[pa.RecordBatch,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in each_row(batch):
                 rows = _unpacked(row["rows"])
                 texts = [np.frombuffer(t, np.uint8) for t in texts_as_bytes(rows.column("text"))]
                 ends = np.cumsum([len(t) for t in texts])

@@ -140,20 +140,20 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
 
 def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one row of each group that ``near_duplicates`` finds, with all its columns: one
-    with the group's smallest doc_id. The documents are written once with their
-    fingerprints, under the shared checkpoint folder, and read from there."""
+    with the group's smallest doc_id. The documents are written once with their fingerprints
+    and a number for each row, under the shared checkpoint folder, and read from there, so the
+    rows to keep are chosen without their texts."""
     spark, columns = docs.sparkSession, docs.columns
     mark = "fingerprint"
     while any(c.lower().startswith(mark) for c in columns):
         mark = f"_{mark}"
-    path = job_dir(spark, "fingerprinted")
-    with_fingerprints(docs, shingle, mark).write.parquet(path)
+    path, row = job_dir(spark, "fingerprinted"), f"{mark} row"
+    with_fingerprints(docs, shingle, mark).withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     marked = spark.read.parquet(path)
-    prints = marked.select("doc_id", F.col(mark).alias("fingerprint"))
+    prints = marked.select("doc_id", F.col(mark).alias("fingerprint"), F.col(row).alias("row"))
     groups = group_fingerprints(prints, max_bits).select("fingerprint", "group")
-    # One (doc_id, fingerprint) stands for each group; rows that repeat it are copies.
-    first = (prints.distinct().join(groups, "fingerprint").groupBy("group")
-             .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint")).alias("first"))
-             .select(F.col("first.doc_id").alias(f"{mark} id"), F.col("first.fingerprint").alias(f"{mark} of first")))
-    kept = marked.join(first, F.col("doc_id").eqNullSafe(F.col(f"{mark} id")) & (F.col(mark) == F.col(f"{mark} of first")))
-    return kept.dropDuplicates([f"{mark} id", f"{mark} of first"]).select(*columns)
+    least = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint", "row")
+    first = (prints.groupBy("fingerprint").agg(F.min(least).alias("first")).join(groups, "fingerprint")
+             .groupBy("group").agg(F.min("first").alias("first")).select(F.col("first.row").alias(row)))
+    # Hashing the short side lets the texts stream past it; a merge join would sort them.
+    return marked.join(first.hint("shuffle_hash"), row, "left_semi").select(*columns)

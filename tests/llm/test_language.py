@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -69,3 +70,13 @@ def test_nothing_to_learn_from(spark):
     assert [tuple(r)[:3] for r in language.predict_language(docs, trees).collect()] == [(1, "und", 0.0)]
     assert language.known_language(docs).count() == 1
     assert language.known_language(docs.limit(0)).count() == 0
+
+
+def test_fitting_takes_little_more_memory_than_the_trees():
+    gram = np.array([a << 24 | b << 16 | c << 8 | d for a in (40, 41) for b in range(100) for c in range(100) for d in (40, 41)])
+    lang = np.array(["aa", "bb"] * (len(gram) // 2), object)
+    tracemalloc.start()
+    trees = language._build_trees(["aa", "bb"], lang, gram, np.full(len(gram), 8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * trees.bits.nbytes

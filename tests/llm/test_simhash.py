@@ -89,3 +89,12 @@ def test_components_of_random_links(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).collect() == [] == simhash.without_near_duplicates(docs).collect()
+
+
+def test_rows_to_keep_are_chosen_without_their_texts(spark, capsys):
+    docs = spark.createDataFrame([(1, "one text"), (1, "one text"), (2, "another text")], "doc_id long, text string")
+    kept = simhash.without_near_duplicates(docs)
+    kept.explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert not [line for line in plan if "Aggregate" in line and "text#" in line]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
